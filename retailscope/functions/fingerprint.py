@@ -10,12 +10,19 @@ never per row.
 
 from __future__ import annotations
 
+import functools
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+# Python workers may not have this package installed: ship the UDF code with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Multiplicative constants of FarmHash (k0, k1, k2).
 K0 = np.uint64(0xC3A5C85C97CB3127)
 K1 = np.uint64(0xB492B66FBE98F273)
@@ -181,12 +188,17 @@ def fingerprint64_values(values) -> pd.Series:
     return result
 
 
-@pandas_udf("long")
-def _fingerprint64_udf(ids: pd.Series) -> pd.Series:
+def _fingerprint64_batch(ids: pd.Series) -> pd.Series:
     return fingerprint64_values(ids)
 
 
+@functools.cache
+def _fingerprint64_udf():
+    # Built on first use: a pandas UDF needs an active Spark session.
+    return pandas_udf(_fingerprint64_batch, "long")
+
+
 def fingerprint64(col) -> Column:
     """Column of signed 64-bit FarmHash fingerprints of a string column."""
     c = F.col(col) if isinstance(col, str) else col
-    return _fingerprint64_udf(c)
+    return _fingerprint64_udf()(c)
