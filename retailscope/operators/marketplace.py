@@ -102,8 +102,11 @@ def drop_redelivered(offers: DataFrame) -> DataFrame:
     return offers.select(*SUBMISSION_COLUMNS).distinct()
 
 
-def parse_submissions(submissions: DataFrame, period_hours: int = 3) -> DataFrame:
-    """Typed offers from submissions with a price pair (a narrow, shuffle-free projection)."""
+def parse_submissions(submissions: DataFrame, period_hours: int = 3, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed offers from submissions with a price pair (a narrow, shuffle-free projection).
+
+    Columns named in ``keep`` are carried through after the parsed ones.
+    """
     last, discounted = _price_parts(F.col("price_pair"))
     l1, l2, l3 = _levels(F.col("category_path"))
     discount = (
@@ -123,6 +126,7 @@ def parse_submissions(submissions: DataFrame, period_hours: int = 3) -> DataFram
         hour_floor(ts).alias("hour_bucket"),
         day_floor(ts).alias("day_bucket"),
         period_label(ts, period_hours).alias("period"),
+        *[F.col(c) for c in keep],
     )
 
 

@@ -10,6 +10,7 @@ of the whole job.
 
 from __future__ import annotations
 
+import tempfile
 import threading
 import uuid
 
@@ -17,19 +18,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_SUBDIR = "retailscope"
 
+_built_lock = threading.RLock()
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder, from ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder, from ``spark.checkpoint.dir``.
+
+    A local-mode session without the setting (a laptop or a test) gets a
+    fresh folder of its own, recorded in the session. On a cluster the
+    setting is required: a machine-local folder is not visible to executors.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder to write their tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs need a shared folder to write their tables"
+            )
+        app = spark.sparkContext.applicationId
+        with _built_lock:
+            if app not in _local_roots:
+                _local_roots[app] = tempfile.mkdtemp(prefix="retailscope-")
+            root = _local_roots[app]
     return root.rstrip("/")
 
 
+_local_roots: dict[str, str] = {}
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder that no other run uses, under the shared folder."""
     return f"{shared_root(spark)}/{OUTPUT_SUBDIR}/{job}/{uuid.uuid4().hex}"
@@ -48,7 +63,6 @@ def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-_built_lock = threading.Lock()
 _built: dict[tuple[str, str, str], str] = {}
 
 
