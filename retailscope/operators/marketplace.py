@@ -154,7 +154,7 @@ def offer_profile(offers: DataFrame) -> DataFrame:
     ).withColumn("day_range", F.datediff(F.to_date("last_seen"), F.to_date("first_seen")))
 
 
-def merchant_activity(parsed: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def merchant_activity(parsed: DataFrame, approximate: bool = False, rsd: float = 0.015) -> DataFrame:
     """Per-merchant submissions, distinct SKUs, periods and days, mean prices, discount and stock.
 
     With ``approximate`` the three distinct counts come from HyperLogLog++

@@ -63,7 +63,7 @@ def unnamed_merchant_sales(order_lines: DataFrame, merchants: DataFrame, k: int
     return agg.orderBy(F.col("total_sales").desc_nulls_last(), F.col("merchant_id").asc_nulls_last()).limit(k)
 
 
-def region_order_counts(order_customers: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def region_order_counts(order_customers: DataFrame, approximate: bool = False, rsd: float = 0.015) -> DataFrame:
     """Distinct orders and customers per region (NULL a region), sorted by region.
 
     With ``approximate`` the counts come from HyperLogLog++ sketches with
