@@ -203,3 +203,48 @@ def funnel_distribution_text(distribution: DataFrame) -> DataFrame:
     return distribution.select(
         "journey", *[percent_text(c).alias(c) for c in ("session_pct", "user_pct", "member_pct")]
     ).orderBy("journey")
+
+
+PAGE_VIEW_CHECKS = (
+    "redelivered_view", "blank_page", "untrimmed_page", "case_variant_page",
+    "empty_member", "missing_visitor", "missing_session", "late_view",
+)
+
+# A view loaded more than this many hours after it happened is late.
+LATE_VIEW_HOURS = 1
+
+
+def page_view_quarantine(views: DataFrame, late_hours: int = LATE_VIEW_HOURS) -> DataFrame:
+    """Raw page views behind each defect the funnel guards against, tagged by check.
+
+    One row per counted unit: a view failing several checks appears once per
+    check, and for a redelivered event id the extra copies are the units.
+    """
+    page = F.col("page")
+    trimmed = F.trim(page)
+    checks = {
+        "blank_page": page.isNull() | (trimmed == ""),
+        "untrimmed_page": page.isNotNull() & (page != trimmed),
+        "case_variant_page": page.isNotNull() & (page == trimmed) & (page != F.lower(page)),
+        "empty_member": F.col("member_id") == "",
+        "missing_visitor": F.col("anonymous_id").isNull(),
+        "missing_session": F.col("session_id").isNull(),
+        "late_view": F.col("loaded_at") > F.col("event_time") + F.make_dt_interval(F.lit(0), F.lit(late_hours)),
+    }
+    record = F.to_json(F.struct(*[F.col(c) for c in views.columns]))
+    tags = F.filter(
+        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks.items()]),
+        lambda x: x.isNotNull(),
+    )
+    row_checks = views.select(F.explode(tags).alias("check"), record.alias("record"))
+    copies = views.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    ).where(F.col("copies") > 1)
+    extra = copies.select(
+        F.lit("redelivered_view").alias("check"),
+        F.to_json(F.struct("event_id", "copies", "first_loaded_at", "last_loaded_at")).alias("record"),
+        F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("_copy"),
+    ).drop("_copy")
+    return row_checks.unionByName(extra)

@@ -320,7 +320,7 @@ def merchant_price_gaps_all(parsed: DataFrame) -> DataFrame:
         "merchant_name", "sku",
         (F.col("merchant_mean") - competitor).alias("gap"),
         safe_ratio(F.col("merchant_mean"), competitor).alias("ratio"),
-        (F.col("merchant_mean") < competitor).alias("cheaper"),
+        (safe_ratio(F.col("merchant_mean"), competitor) < 1).alias("cheaper"),
     )
     agg = rows.groupBy("merchant_name").agg(
         F.count(F.lit(1)).alias("cells"),

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from retailscope.operators import funnel as FN
-from retailscope.sources.storage import built_once, read_written, write_table
+from retailscope.operators.quality import check_counts
+from retailscope.sources.storage import built_once, new_run_dir, read_written, write_table
 from retailscope.sources.tables import PAGE_VIEWS, read_table
 
 EVENTS_DIR = "funnel_events"
@@ -62,3 +63,10 @@ def journey_distribution_text(spark: SparkSession, source_dir: str) -> DataFrame
 
 def journey_distribution_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     return FN.funnel_distribution(FN.classify_paths(session_paths(spark, source_dir)), by=("channel",))
+
+
+def page_view_quality_checks(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count the page-view defects the funnel guards against; quarantine the rows behind them."""
+    target = out_dir or new_run_dir(spark, "page_view_quality_checks")
+    write_table(FN.page_view_quarantine(read_table(spark, source_dir, "page_views")), target, partition_by=("check",))
+    return check_counts(spark.read.parquet(target), FN.PAGE_VIEW_CHECKS)
