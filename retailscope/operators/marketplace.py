@@ -45,6 +45,7 @@ from retailscope.functions.labels import (
     tier_rank,
 )
 from retailscope.functions.numbers import PRICE, dround, parse_decimal, parse_integer, pct, safe_ratio
+from retailscope.functions.sketches import DEFAULT_LG_K, approx_distinct
 
 DEFAULT_FOCAL = "Merchant A"
 
@@ -154,15 +155,17 @@ def offer_profile(offers: DataFrame) -> DataFrame:
     ).withColumn("day_range", F.datediff(F.to_date("last_seen"), F.to_date("first_seen")))
 
 
-def merchant_activity(parsed: DataFrame, approximate: bool = False, rsd: float = 0.015) -> DataFrame:
+def merchant_activity(parsed: DataFrame, approximate: bool = False, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Per-merchant submissions, distinct SKUs, periods and days, mean prices, discount and stock.
 
-    With ``approximate`` the three distinct counts come from HyperLogLog++
-    sketches: one pass instead of expanding every row per distinct count.
+    With ``approximate`` the three distinct counts come from HyperLogLog
+    sketches (one compact sketch per merchant) instead of expanding every row
+    once per distinct count.
     """
+    types = dict(parsed.dtypes)
 
     def distinct(column: str):
-        return F.approx_count_distinct(column, rsd) if approximate else F.count_distinct(column)
+        return approx_distinct(column, types[column], lg_k) if approximate else F.count_distinct(column)
 
     agg = parsed.groupBy("merchant_name").agg(
         F.count(F.lit(1)).alias("submissions"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailscope.functions.numbers import parse_comma_decimal
+from retailscope.functions.sketches import DEFAULT_LG_K, approx_distinct
 from retailscope.operators.joins import broadcast_if_small
 from retailscope.operators.sales import AMOUNT_COLUMNS, DEFAULT_REGION_REPAIRS, unreadable_amount_reason
 
@@ -63,16 +64,16 @@ def unnamed_merchant_sales(order_lines: DataFrame, merchants: DataFrame, k: int
     return agg.orderBy(F.col("total_sales").desc_nulls_last(), F.col("merchant_id").asc_nulls_last()).limit(k)
 
 
-def region_order_counts(order_customers: DataFrame, approximate: bool = False, rsd: float = 0.015) -> DataFrame:
+def region_order_counts(order_customers: DataFrame, approximate: bool = False, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Distinct orders and customers per region (NULL a region), sorted by region.
 
-    With ``approximate`` the counts come from HyperLogLog++ sketches with
-    relative standard deviation ``rsd``: one pass, no distinct shuffle.
+    With ``approximate`` the counts come from HyperLogLog sketches: one
+    compact sketch per region, no distinct shuffle of the ids.
     """
     if approximate:
         aggs = [
-            F.approx_count_distinct("order_id", rsd).alias("order_count"),
-            F.approx_count_distinct("customer_id", rsd).alias("customer_count"),
+            approx_distinct("order_id", lg_k=lg_k).alias("order_count"),
+            approx_distinct("customer_id", lg_k=lg_k).alias("customer_count"),
         ]
     else:
         aggs = [F.count_distinct("order_id").alias("order_count"), F.count_distinct("customer_id").alias("customer_count")]

@@ -1,9 +1,11 @@
 """Streaming jobs: run an ingestion stream over a folder of raw tables until it is consumed.
 
-Each job starts (or, given the same ``out_dir``, resumes) a Structured
-Streaming query with an available-now trigger, waits for it, and returns the
-table it maintains. Without ``out_dir`` a fresh folder under the shared
-folder is used.
+Each job starts, or resumes from its checkpoint, a Structured Streaming query
+with an available-now trigger, waits until the feed is consumed, and returns
+the table it maintains. Without ``out_dir`` the job keeps one folder per
+application and source under the shared folder, so a later run processes
+only new files. The funnel events and session paths are maintained by one
+query and read from its tables.
 """
 
 from __future__ import annotations
@@ -11,32 +13,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailscope.operators.marketplace import offers_as_doubles
-from retailscope.sources.storage import new_run_dir
+from retailscope.sources.storage import stream_dir
 from retailscope.streaming import offers as OS
 from retailscope.streaming import page_views as PS
 
 
 def page_views_dedup_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each page view once (its first-arrived copy), from the page-view stream."""
-    target = out_dir or new_run_dir(spark, "page_views_dedup_stream")
+    target = out_dir or stream_dir(spark, "page_views_dedup_stream", source_dir)
     return PS.read_views_table(spark, PS.ingest_page_views(spark, source_dir, target))
 
 
 def funnel_events_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The funnel events table as maintained from the page-view stream."""
-    target = out_dir or new_run_dir(spark, "funnel_stream")
+    target = out_dir or stream_dir(spark, "funnel_stream", source_dir)
     PS.maintain_funnel(spark, source_dir, target)
     return PS.current_funnel_events(spark, target)
 
 
 def session_paths_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The session paths table as maintained from the page-view stream."""
-    target = out_dir or new_run_dir(spark, "funnel_stream")
+    target = out_dir or stream_dir(spark, "funnel_stream", source_dir)
     PS.maintain_funnel(spark, source_dir, target)
     return PS.current_session_paths(spark, target)
 
 
 def offers_parse_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parsed offers, each submission once, from the marketplace feed stream."""
-    target = out_dir or new_run_dir(spark, "offers_parse_stream")
+    target = out_dir or stream_dir(spark, "offers_parse_stream", source_dir)
     return offers_as_doubles(OS.read_offers_table(spark, OS.ingest_offers(spark, source_dir, target)))

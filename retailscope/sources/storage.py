@@ -82,3 +82,19 @@ def built_once(spark: SparkSession, job: str, source_dir: str, build) -> str:
             build(path)
             _built[key] = path
         return path
+
+
+_stream_dirs: dict[tuple[str, str, str], str] = {}
+
+
+def stream_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """The folder of a streaming job (its checkpoint and tables) for this application and source.
+
+    Every run of the job in the same application resumes from that folder's
+    checkpoint and processes only what arrived since.
+    """
+    key = (spark.sparkContext.applicationId, job, source_dir)
+    with _built_lock:
+        if key not in _stream_dirs:
+            _stream_dirs[key] = new_run_dir(spark, job)
+        return _stream_dirs[key]

@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from retailscope.operators import marketplace as M
 from retailscope.sources.tables import OFFERS
-from retailscope.streaming.page_views import CHECKPOINT_DIR, _run, _table_exists, read_stream
+from retailscope.streaming.page_views import CHECKPOINT_DIR, _run, read_if_present, read_stream
 
 OFFERS_DIR = "offers"
 # Raw texts kept beside the parsed values: with the parsed columns they identify a submission.
@@ -35,9 +35,10 @@ def append_new_offers(batch: DataFrame, table: str, period_hours: int = 3) -> No
     spark = batch.sparkSession
     submissions = M.drop_redelivered(batch).where(F.col("price_pair").isNotNull())
     submissions = submissions.withColumn("offered_date", F.to_date("offered_at"))
-    if _table_exists(spark, table):
+    stored = read_if_present(spark, table, STORED_OFFERS)
+    if stored is not None:
         key = (*M.SUBMISSION_COLUMNS, "offered_date")
-        stored = spark.read.schema(STORED_OFFERS).parquet(table).select(*[F.col(c).alias(f"_o_{c}") for c in key])
+        stored = stored.select(*[F.col(c).alias(f"_o_{c}") for c in key])
         cond = [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in key]
         submissions = submissions.join(stored, cond, "left_anti")
     parsed = M.parse_submissions(submissions, period_hours, keep=(*RAW_KEPT, "offered_date"))

@@ -24,9 +24,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from retailscope.operators import funnel as FN
 from retailscope.operators.joins import broadcast_if_small
@@ -60,20 +61,21 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, schema: StructT
     return reader.parquet(stream_source(source_dir, name))
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The table at ``path``, or None before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
 
 
 def append_new_views(batch: DataFrame, table: str) -> DataFrame:
     """Append the batch's views that the table does not hold yet; returns the batch's first copies."""
     spark = batch.sparkSession
     first = FN.dedup_views(batch).withColumn("event_date", F.to_date("event_time"))
-    if _table_exists(spark, table):
-        stored = spark.read.schema(STORED_VIEWS).parquet(table).select("event_id", "event_date")
-        fresh = first.join(stored, ["event_id", "event_date"], "left_anti")
+    stored = read_if_present(spark, table, STORED_VIEWS)
+    if stored is not None:
+        fresh = first.join(stored.select("event_id", "event_date"), ["event_id", "event_date"], "left_anti")
     else:
         fresh = first
     fresh.select(*STORED_VIEWS.fieldNames()).write.mode("append").partitionBy("event_date").parquet(table)
@@ -99,9 +101,6 @@ def ingest_page_views(spark: SparkSession, source_dir: str, out_dir: str, max_fi
     return table
 
 
-VERSION = StructField("batch_id", LongType())
-
-
 def _write_version(df: DataFrame, table: str, batch_id: int) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -114,6 +113,15 @@ def refresh_sessions(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Store the batch's new views, then rewrite the events and paths of every session it touched."""
     spark = batch.sparkSession
     views_table = f"{out_dir}/{VIEWS_DIR}"
+    # The batch feeds two writes; keep it for the duration of this batch only.
+    batch = batch.persist()
+    try:
+        _refresh(spark, batch, batch_id, out_dir, views_table)
+    finally:
+        batch.unpersist()
+
+
+def _refresh(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str, views_table: str) -> None:
     first = append_new_views(batch, views_table)
     touched = first.where(FN.page_step("page").isNotNull()).select(F.col("session_id").alias("_s")).distinct()
     stored = read_views_table(spark, views_table)
