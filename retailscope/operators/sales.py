@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 
 from retailscope.functions.dates import month_start
 from retailscope.functions.labels import lookup
-from retailscope.functions.numbers import MONEY, is_plain_decimal, comma_to_point, money, parse_comma_decimal
+from retailscope.functions.numbers import MONEY, money, parse_comma_decimal
 from retailscope.operators.joins import broadcast_if_small
 
 AMOUNT_COLUMNS = ("sales_raw", "return_raw", "cancel_raw")
@@ -81,6 +81,20 @@ def repair_regions(order_customers: DataFrame, mapping: dict[str, str] | None =
     return repair_values(order_customers, "region", DEFAULT_REGION_REPAIRS if mapping is None else mapping)
 
 
+def _parsed_amounts(order_lines: DataFrame) -> DataFrame:
+    """Raw lines with each amount text parsed once into ``_<name>`` (NULL when unreadable)."""
+    return order_lines.select("*", *[parse_comma_decimal(name).alias(f"_{name}") for name in AMOUNT_COLUMNS])
+
+
+def _reason():
+    reason = None
+    for name in AMOUNT_COLUMNS:
+        bad = F.col(name).isNotNull() & F.col(f"_{name}").isNull()
+        label = F.lit(f"unparseable {name}")
+        reason = F.when(bad, label) if reason is None else reason.when(bad, label)
+    return reason
+
+
 def unreadable_amount_reason():
     """Why a raw line cannot enter the fact, or NULL when every amount reads.
 
@@ -89,11 +103,7 @@ def unreadable_amount_reason():
     """
     reason = None
     for name in AMOUNT_COLUMNS:
-        raw = F.col(name)
-        bad = raw.isNotNull() & (
-            ~F.coalesce(is_plain_decimal(comma_to_point(raw)), F.lit(False))
-            | parse_comma_decimal(raw).isNull()
-        )
+        bad = F.col(name).isNotNull() & parse_comma_decimal(name).isNull()
         label = F.lit(f"unparseable {name}")
         reason = F.when(bad, label) if reason is None else reason.when(bad, label)
     return reason
@@ -107,13 +117,14 @@ def clean_lines(order_lines: DataFrame) -> DataFrame:
     third decimal collapse. The lines are hash-partitioned by ``order_id``
     first: the distinct and the customer join then share one shuffle.
     """
-    valid = order_lines.where(unreadable_amount_reason().isNull())
+    parsed = _parsed_amounts(order_lines)
+    valid = parsed.where(_reason().isNull())
     typed = valid.select(
         "category", "order_id", "sku", "item_category_id", "merchant_id", "updated_at",
-        money(parse_comma_decimal("sales_raw")).alias("sales"),
+        money("_sales_raw").alias("sales"),
         "pieces",
-        money(F.abs(parse_comma_decimal("return_raw"))).alias("returns"),
-        money(F.abs(parse_comma_decimal("cancel_raw"))).alias("cancels"),
+        money(F.abs("_return_raw")).alias("returns"),
+        money(F.abs("_cancel_raw")).alias("cancels"),
     )
     return typed.repartition("order_id").distinct()
 
