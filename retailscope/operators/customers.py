@@ -26,13 +26,15 @@ def repeat_customers(fact: DataFrame, year: int = 2018, min_orders: int = 2) ->
 
 def yearly_repeat_customers(fact: DataFrame, min_orders: int = 2) -> DataFrame:
     """Active and repeat customers in every year."""
+    # The NULL customer stays in as a group so that a year with rows keeps its row.
     per_customer = (
-        fact.where(F.col("customer_id").isNotNull() & F.col("year").isNotNull())
+        fact.where(F.col("year").isNotNull())
         .groupBy("year", "customer_id").agg(F.count_distinct("order_id").alias("orders"))
     )
+    known = F.col("customer_id").isNotNull()
     return per_customer.groupBy("year").agg(
-        F.count(F.lit(1)).alias("active_customers"),
-        F.count_if(F.col("orders") >= min_orders).alias("repeat_customers"),
+        F.count("customer_id").alias("active_customers"),
+        F.count_if(known & (F.col("orders") >= min_orders)).alias("repeat_customers"),
     )
 
 
@@ -138,6 +140,12 @@ def customer_type_trend(fact: DataFrame, lookback_months: int = 2) -> DataFrame:
         F.count(F.lit(1)).alias("total_customers"),
         F.count_if(is_new).alias("new_customers"),
     )
+    # Months present without any known customer still get a row, with zero counts.
+    agg = months_present.join(agg, "as_of_month", "left").select(
+        "as_of_month",
+        F.coalesce("total_customers", F.lit(0)).alias("total_customers"),
+        F.coalesce("new_customers", F.lit(0)).alias("new_customers"),
+    )
     return agg.select(
         "as_of_month", "total_customers", "new_customers",
         (F.col("total_customers") - F.col("new_customers")).alias("existing_customers"),
