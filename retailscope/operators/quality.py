@@ -104,17 +104,25 @@ def sales_quarantine(
     """
     repairs = DEFAULT_REGION_REPAIRS if region_repairs is None else region_repairs
     lines = order_lines.select(*RAW_LINE_COLUMNS)
-    negative = _tagged(negative_returns(lines), "negative_return", "order_lines")
+    # Row-level checks of the lines in one pass: each line is tagged with the checks it fails.
+    reason = unreadable_amount_reason()
+    line_checks = {
+        "negative_return": F.coalesce(parse_comma_decimal("return_raw") < 0, F.lit(False)),
+        "unparseable_amount": reason.isNotNull(),
+    }
+    tags = F.filter(
+        F.array(*[F.when(cond, F.lit(name)) for name, cond in line_checks.items()]), lambda x: x.isNotNull()
+    )
+    record = F.to_json(F.struct(*RAW_LINE_COLUMNS, reason.alias("reason")))
+    tagged_lines = lines.select(
+        F.explode(tags).alias("check"), F.lit("order_lines").alias("source_table"), record.alias("record")
+    )
     misspelt = _tagged(order_customers.where(F.col("region").isin(list(repairs))), "misspelt_region", "order_customers")
     unnamed = _tagged(unnamed_merchant_rows(lines, merchants).drop("_sales"), "unnamed_merchant", "order_lines")
     copies = lines.groupBy(*RAW_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     extra = copies.select(*RAW_LINE_COLUMNS, "copies", F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("copy"))
     repeated = _tagged(extra, "repeated_line", "order_lines")
-    unparseable = _tagged(
-        lines.withColumn("reason", unreadable_amount_reason()).where(F.col("reason").isNotNull()),
-        "unparseable_amount", "order_lines",
-    )
-    return negative.unionByName(misspelt).unionByName(unnamed).unionByName(repeated).unionByName(unparseable)
+    return tagged_lines.unionByName(misspelt).unionByName(unnamed).unionByName(repeated)
 
 
 def check_counts(quarantine: DataFrame, checks: Iterable[str]) -> DataFrame:

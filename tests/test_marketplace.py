@@ -53,3 +53,15 @@ def test_results_survive_repartitioning(spark, medium_dir):
     a = sorted(map(tuple, M.price_position(parsed).collect()))
     b = sorted(map(tuple, M.price_position(parsed.repartition(11, "merchant_name")).collect()))
     assert a == b
+
+
+def test_approximate_activity_within_five_percent(spark, medium_dir):
+    parsed = marketplace_jobs.parsed_offers(spark, medium_dir)
+    exact = {r.merchant_name: r for r in M.merchant_activity(parsed).collect()}
+    approx = {r.merchant_name: r for r in M.merchant_activity(parsed, approximate=True).collect()}
+    assert exact.keys() == approx.keys()
+    for name, e in exact.items():
+        a = approx[name]
+        assert (a.submissions, a.avg_last_price, a.total_stock) == (e.submissions, e.avg_last_price, e.total_stock)
+        for col in ("sku_count", "periods_active", "days_active"):
+            assert 0 <= a[col] and abs(a[col] - e[col]) <= 0.05 * e[col]
