@@ -29,17 +29,18 @@ from retailscope.functions.numbers import dround
 CONTROL, VARIANT = "control", "variant"
 
 
-def arm_of(visitor) -> Column:
-    """``control`` for an even fingerprint, ``variant`` for an odd one; NULL id, NULL arm."""
+def arm_of(visitor, arms: tuple[str, str] = (CONTROL, VARIANT)) -> Column:
+    """The first arm for an even fingerprint, the second for an odd one; NULL id, NULL arm."""
     v = F.col(visitor) if isinstance(visitor, str) else visitor
     parity = F.pmod(fingerprint64(v), F.lit(2))
-    return F.when(v.isNotNull(), F.when(parity == 0, F.lit(CONTROL)).otherwise(F.lit(VARIANT)))
+    even, odd = arms
+    return F.when(v.isNotNull(), F.when(parity == 0, F.lit(even)).otherwise(F.lit(odd)))
 
 
-def assign_arms(views: DataFrame, id_col: str = "anonymous_id") -> DataFrame:
-    """One row per distinct non-NULL visitor id with its arm."""
+def assign_arms(views: DataFrame, id_col: str = "anonymous_id", arms: tuple[str, str] = (CONTROL, VARIANT)) -> DataFrame:
+    """One row per distinct non-NULL visitor id with its arm, hashed once per id."""
     ids = views.where(F.col(id_col).isNotNull()).select(id_col).distinct()
-    return ids.select(id_col, arm_of(id_col).alias("arm"))
+    return ids.select(id_col, arm_of(id_col, arms).alias("arm"))
 
 
 def visitor_flags(views: DataFrame, exposure: str = "onboarding", goal: str = "home") -> DataFrame:

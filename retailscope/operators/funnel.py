@@ -48,10 +48,10 @@ def dedup_views(views: DataFrame) -> DataFrame:
     return first.select("event_id", *[F.col(f"v.{c}").alias(c) for c in rest], F.col("v.loaded_at").alias("loaded_at"))
 
 
-def page_step(page) -> "F.Column":
-    """Funnel step of a page: lower-cased, not trimmed, looked up; NULL for other pages."""
+def page_step(page, steps: dict[str, str] | None = None) -> "F.Column":
+    """Funnel step of a page: lower-cased, not trimmed, looked up in ``steps``; NULL for other pages."""
     p = F.col(page) if isinstance(page, str) else page
-    return lookup(F.lower(p), PAGE_STEPS)
+    return lookup(F.lower(p), PAGE_STEPS if steps is None else steps)
 
 
 def _hot_keys(df: DataFrame, keys: list[str], limit: int) -> DataFrame:
@@ -110,12 +110,17 @@ def number_sessions(
 
 def funnel_events(
     views: DataFrame,
+    steps: dict[str, str] | None = None,
     hot_session_events: int = HOT_SESSION_EVENTS,
     bucket_seconds: int = HOT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Deduplicated views mapped to funnel steps, other pages dropped, then numbered per session."""
-    steps = dedup_views(views).withColumn("step", page_step("page")).where(F.col("step").isNotNull())
-    numbered = number_sessions(steps.drop("page", "loaded_at"), hot_session_events, bucket_seconds)
+    """Deduplicated views mapped to funnel steps, other pages dropped, then numbered per session.
+
+    ``steps`` maps lower-cased page names to steps (the home, onboarding and
+    address-selection pages by default).
+    """
+    stepped = dedup_views(views).withColumn("step", page_step("page", steps)).where(F.col("step").isNotNull())
+    numbered = number_sessions(stepped.drop("page", "loaded_at"), hot_session_events, bucket_seconds)
     return numbered.select(*EVENT_COLUMNS)
 
 
@@ -144,15 +149,15 @@ def session_paths(
     return cold.unionByName(hot_paths)
 
 
-def journey_label(path) -> "F.Column":
-    """Named entry journey of a whole path, else ``OTHER``."""
+def journey_label(path, journeys: dict[str, str] | None = None) -> "F.Column":
+    """Named entry journey of a whole path (whole-string match), else ``OTHER``."""
     p = F.col(path) if isinstance(path, str) else path
-    return lookup(p, JOURNEYS, OTHER_JOURNEY)
+    return lookup(p, JOURNEYS if journeys is None else journeys, OTHER_JOURNEY)
 
 
-def classify_paths(paths: DataFrame) -> DataFrame:
+def classify_paths(paths: DataFrame, journeys: dict[str, str] | None = None) -> DataFrame:
     """Each path row with its journey label."""
-    return paths.withColumn("journey", journey_label("path"))
+    return paths.withColumn("journey", journey_label("path", journeys))
 
 
 def _member():
