@@ -149,7 +149,8 @@ def sales_fact(
     amount is NULL. The merchant name falls back to the merchant id.
     """
     lines = clean_lines(order_lines)
-    customers = order_customers.select("order_id", "customer_id", "region").distinct()
+    # Hash-partitioned by order id like the lines: the distinct and the join share one shuffle.
+    customers = order_customers.select("order_id", "customer_id", "region").repartition("order_id").distinct()
     brand_rows = broadcast_if_small(brands.select("sku", "brand").distinct())
     merchant_rows = broadcast_if_small(merchants.select("merchant_id", "merchant_name").distinct())
     category_rows = broadcast_if_small(

@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from retailscope.operators import marketplace as M
 from retailscope.sources.tables import OFFERS
-from retailscope.streaming.page_views import CHECKPOINT_DIR, _run, read_if_present, read_stream
+from retailscope.streaming.page_views import CHECKPOINT_DIR, _run, read_if_present, read_stream, stored_on_batch_dates
 
 OFFERS_DIR = "offers"
 # Raw texts kept beside the parsed values: with the parsed columns they identify a submission.
@@ -38,6 +38,7 @@ def append_new_offers(batch: DataFrame, table: str, period_hours: int = 3) -> No
     stored = read_if_present(spark, table, STORED_OFFERS)
     if stored is not None:
         key = (*M.SUBMISSION_COLUMNS, "offered_date")
+        stored = stored_on_batch_dates(stored, submissions, "offered_date", list(M.SUBMISSION_COLUMNS))
         stored = stored.select(*[F.col(c).alias(f"_o_{c}") for c in key])
         cond = [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in key]
         submissions = submissions.join(stored, cond, "left_anti")

@@ -69,13 +69,24 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
         return None
 
 
+def stored_on_batch_dates(stored: DataFrame, batch: DataFrame, date_col: str, columns: list[str]) -> DataFrame:
+    """The stored rows of the dates present in the batch.
+
+    A semi join with the batch's distinct dates lets Spark prune the stored
+    table's date partitions at run time, so a micro-batch reads only the days
+    it touches. The dates of one batch number at most the days it spans.
+    """
+    dates = F.broadcast(batch.select(date_col).distinct())
+    return stored.select(*columns, date_col).join(dates, date_col, "left_semi")
+
+
 def append_new_views(batch: DataFrame, table: str) -> DataFrame:
     """Append the batch's views that the table does not hold yet; returns the batch's first copies."""
     spark = batch.sparkSession
     first = FN.dedup_views(batch).withColumn("event_date", F.to_date("event_time"))
     stored = read_if_present(spark, table, STORED_VIEWS)
     if stored is not None:
-        fresh = first.join(stored.select("event_id", "event_date"), ["event_id", "event_date"], "left_anti")
+        fresh = first.join(stored_on_batch_dates(stored, first, "event_date", ["event_id"]), ["event_id", "event_date"], "left_anti")
     else:
         fresh = first
     fresh.select(*STORED_VIEWS.fieldNames()).write.mode("append").partitionBy("event_date").parquet(table)
