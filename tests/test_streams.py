@@ -27,17 +27,33 @@ def _split_by_arrival(spark, source_dir, name, parts, landing):
     return folder
 
 
-def _landing_dir(spark, source_dir, name, parts):
+def _landing_dir(spark, source_dir, name, parts, land_first=None):
+    """A landing folder with the table split into arrival-ordered files.
+
+    With ``land_first`` only that many files land now; the returned callback
+    lands the rest, as files arriving while the stream is stopped.
+    """
     landing = tempfile.mkdtemp(prefix="landing-")
     folder = _split_by_arrival(spark, source_dir, name, parts, landing)
     # The file source watches one folder: gather the part files in it.
     flat = os.path.join(landing, "flat", name)
     os.makedirs(flat)
+    files = []
     for i, sub in enumerate(sorted(os.listdir(folder))):
         for f in sorted(os.listdir(os.path.join(folder, sub))):
             if f.endswith(".parquet"):
-                os.link(os.path.join(folder, sub, f), os.path.join(flat, f"{i:03d}-{f}"))
-    return os.path.join(landing, "flat")
+                files.append((os.path.join(folder, sub, f), os.path.join(flat, f"{i:03d}-{f}")))
+    now = files if land_first is None else files[:land_first]
+    for src, dst in now:
+        os.link(src, dst)
+
+    def land_rest():
+        for src, dst in files[len(now):]:
+            os.link(src, dst)
+
+    if land_first is None:
+        return os.path.join(landing, "flat")
+    return os.path.join(landing, "flat"), land_rest
 
 
 def test_dedup_stream_equals_batch_with_restart(spark, medium_dir):
@@ -52,10 +68,12 @@ def test_dedup_stream_equals_batch_with_restart(spark, medium_dir):
     assert_same_rows(got.collect(), expected.select(*got.columns).collect())
 
 
-def test_funnel_stream_equals_batch(spark, medium_dir):
-    source = _landing_dir(spark, medium_dir, "page_views", 3)
+def test_funnel_stream_equals_batch_after_stop_and_restart(spark, medium_dir):
+    source, land_rest = _landing_dir(spark, medium_dir, "page_views", 4, land_first=2)
     out = tempfile.mkdtemp(prefix="stream-")
     PS.maintain_funnel(spark, source, out, max_files_per_trigger=1)
+    land_rest()  # files arrive while the stream is stopped; late views among them renumber sessions
+    PS.maintain_funnel(spark, source, out, max_files_per_trigger=1)
     events = PS.current_funnel_events(spark, out)
     expected = FN.funnel_events(read_table(spark, medium_dir, "page_views"))
     assert_same_rows(events.collect(), expected.collect())
