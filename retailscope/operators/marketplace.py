@@ -323,7 +323,8 @@ def merchant_price_gaps_all(parsed: DataFrame) -> DataFrame:
         "merchant_name", "sku",
         (F.col("merchant_mean") - competitor).alias("gap"),
         safe_ratio(F.col("merchant_mean"), competitor).alias("ratio"),
-        (safe_ratio(F.col("merchant_mean"), competitor) < 1).alias("cheaper"),
+        # Rounded like the band comparisons, so float noise cannot make an equal price cheaper.
+        (F.round(safe_ratio(F.col("merchant_mean"), competitor), BAND_DIGITS) < 1).alias("cheaper"),
     )
     agg = rows.groupBy("merchant_name").agg(
         F.count(F.lit(1)).alias("cells"),
