@@ -94,3 +94,12 @@ def test_quality_checks_always_list_every_check(spark, medium_dir):
     assert counts["negative_return"] == sales_jobs.negative_returns(spark, medium_dir).count()
     lines = spark.read.parquet(f"{medium_dir}/order_lines.parquet")
     assert counts["repeated_line"] == lines.count() - lines.distinct().count()
+
+
+def test_region_repair_is_idempotent_and_keeps_rows(spark, medium_dir):
+    raw = spark.read.schema(ORDER_CUSTOMERS).parquet(f"{medium_dir}/order_customers.parquet")
+    once = repair_regions(raw)
+    twice = repair_regions(once)
+    assert once.count() == raw.count()
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+    assert once.where(F.col("region") == "Kıy").count() == 0
