@@ -14,10 +14,9 @@ Because step 2 reads the table it writes, a batch that is re-run after a
 failure appends nothing twice; together with the stream checkpoint this gives
 exactly-once output across stops and restarts.
 
-``maintain_funnel`` additionally keeps the funnel events and session paths
-current: every batch recomputes the sessions it touched from the
-deduplicated table and writes them as a new version; readers take each
-session's latest version. A late view therefore renumbers its session.
+The funnel events and session paths are defined over the deduplicated table:
+ingestion stays proportional to each micro-batch, the funnel tables are
+current after every batch, and a late view renumbers its session.
 """
 
 from __future__ import annotations
@@ -30,12 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from retailscope.operators import funnel as FN
-from retailscope.operators.joins import broadcast_if_small
 from retailscope.sources.tables import PAGE_VIEWS, table_path
 
 VIEWS_DIR = "views"
-EVENTS_DIR = "funnel_events"
-PATHS_DIR = "session_paths"
 CHECKPOINT_DIR = "_checkpoint"
 
 STORED_VIEWS = StructType(PAGE_VIEWS.fields + [StructField("event_date", DateType())])
@@ -112,56 +108,24 @@ def ingest_page_views(spark: SparkSession, source_dir: str, out_dir: str, max_fi
     return table
 
 
-def _write_version(df: DataFrame, table: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(table)
-    )
-
-
-def refresh_sessions(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Store the batch's new views, then rewrite the events and paths of every session it touched."""
-    spark = batch.sparkSession
-    views_table = f"{out_dir}/{VIEWS_DIR}"
-    # The batch feeds two writes; keep it for the duration of this batch only.
-    batch = batch.persist()
-    try:
-        _refresh(spark, batch, batch_id, out_dir, views_table)
-    finally:
-        batch.unpersist()
-
-
-def _refresh(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str, views_table: str) -> None:
-    first = append_new_views(batch, views_table)
-    touched = first.where(FN.page_step("page").isNotNull()).select(F.col("session_id").alias("_s")).distinct()
-    stored = read_views_table(spark, views_table)
-    session_views = stored.join(broadcast_if_small(touched), F.col("session_id").eqNullSafe(F.col("_s")), "left_semi")
-    events = FN.funnel_events(session_views)
-    _write_version(events, f"{out_dir}/{EVENTS_DIR}", batch_id)
-    written = spark.read.parquet(f"{out_dir}/{EVENTS_DIR}").where(F.col("batch_id") == batch_id).select(*FN.EVENT_COLUMNS)
-    _write_version(FN.session_paths(written), f"{out_dir}/{PATHS_DIR}", batch_id)
-
-
 def maintain_funnel(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> str:
-    """Run (or resume) the funnel maintenance until the feed is consumed; returns ``out_dir``."""
-    stream = read_stream(spark, source_dir, "page_views", PAGE_VIEWS, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: refresh_sessions(batch, batch_id, out_dir))
-    _run(writer, f"{out_dir}/{CHECKPOINT_DIR}")
-    return out_dir
+    """Run (or resume) the ingestion behind the funnel tables until the feed is consumed; returns ``out_dir``.
 
-
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """Rows of each session's latest version (NULL session is one session)."""
-    latest = versions.groupBy("session_id").agg(F.max("batch_id").alias("_latest"))
-    latest = latest.select(F.col("session_id").alias("_s"), "_latest")
-    cond = F.col("session_id").eqNullSafe(F.col("_s")) & (F.col("batch_id") == F.col("_latest"))
-    return versions.join(latest, cond, "left_semi")
+    Each micro-batch only appends its new views (work proportional to the
+    batch, reading only the batch's dates of the stored table). The funnel
+    events and session paths are defined over the stored views and read with
+    :func:`current_funnel_events` and :func:`current_session_paths`, so they
+    are current after every batch, and a late view renumbers its session.
+    """
+    ingest_page_views(spark, source_dir, out_dir, max_files_per_trigger)
+    return out_dir
 
 
 def current_funnel_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_versions(spark.read.parquet(f"{out_dir}/{EVENTS_DIR}")).select(*FN.EVENT_COLUMNS)
+    """The funnel events over every view ingested so far."""
+    return FN.funnel_events(read_views_table(spark, f"{out_dir}/{VIEWS_DIR}"))
 
 
 def current_session_paths(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_versions(spark.read.parquet(f"{out_dir}/{PATHS_DIR}")).select(*FN.PATH_KEYS, "path")
+    """The session paths over every view ingested so far."""
+    return FN.session_paths(current_funnel_events(spark, out_dir))
