@@ -21,10 +21,12 @@ READOUT_SCHEMA = StructType([
 
 
 def assign_arms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stable experiment arm of every visitor from the FarmHash fingerprint of its id."""
     return X.assign_arms(read_table(spark, source_dir, "page_views"))
 
 
 def ab_completion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goal completion per experiment arm among visitors exposed to onboarding."""
     return X.ab_completion(read_table(spark, source_dir, "page_views"))
 
 

@@ -49,6 +49,7 @@ def session_paths(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def classify_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each session path with its named entry journey, or OTHER."""
     return FN.classify_paths(session_paths(spark, source_dir))
 
 
@@ -58,10 +59,12 @@ def funnel_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def journey_distribution_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Journey shares printed as percent text, as a dashboard shows them."""
     return FN.funnel_distribution_text(funnel_build(spark, source_dir))
 
 
 def journey_distribution_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Journey shares computed separately for each app channel."""
     return FN.funnel_distribution(FN.classify_paths(session_paths(spark, source_dir)), by=("channel",))
 
 

@@ -34,6 +34,7 @@ def marketplace_view_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def offer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size and time span of the raw marketplace feed."""
     return M.offer_profile(read_table(spark, source_dir, "offers"))
 
 
@@ -45,18 +46,22 @@ def offer_quality_checks(spark: SparkSession, source_dir: str, out_dir: str | No
 
 
 def merchant_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-merchant submissions, SKUs, periods, days, mean prices, discount and stock."""
     return M.merchant_activity(parsed_offers(spark, source_dir))
 
 
 def approx_merchant_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchant activity with distinct counts from HLL sketches."""
     return M.merchant_activity(parsed_offers(spark, source_dir), approximate=True)
 
 
 def period_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per 3-hour period: active merchants and the focal merchant's submissions."""
     return M.period_activity(parsed_offers(spark, source_dir))
 
 
 def period_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per period and SKU: the focal merchant's mean price and its competitors' mean."""
     idx = M.period_price_index(parsed_offers(spark, source_dir))
     return idx.select(
         "period", "sku", "merchant_count",
@@ -66,22 +71,27 @@ def period_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_price_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cells where the focal merchant's price sits furthest above its competitors."""
     return M.top_price_gaps(parsed_offers(spark, source_dir))
 
 
 def price_strategy_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the focal merchant's contested cells spread over the pricing bands."""
     return M.price_strategy_distribution(parsed_offers(spark, source_dir))
 
 
 def category_price_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean focal price gap per top two category levels."""
     return M.category_price_gaps(parsed_offers(spark, source_dir))
 
 
 def merchant_price_gaps_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price gap against competitors for every merchant taken as the focal one."""
     return M.merchant_price_gaps_all(parsed_offers(spark, source_dir))
 
 
 def period_stock_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per period and SKU: the focal merchant's share of the offered stock."""
     cells = M.period_stock_share(parsed_offers(spark, source_dir))
     return cells.select(
         "period", "sku", "merchant_count",
@@ -92,20 +102,25 @@ def period_stock_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sku_stock_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SKUs where the focal merchant holds the largest mean stock share."""
     return M.sku_stock_share(parsed_offers(spark, source_dir))
 
 
 def stock_position_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the focal merchant's SKUs spread over five stock-share tiers."""
     return M.stock_position_portfolio(parsed_offers(spark, source_dir))
 
 
 def merchant_stock_share_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock share for every merchant taken as the focal one."""
     return M.merchant_stock_share_all(parsed_offers(spark, source_dir))
 
 
 def price_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The focal merchant's mean price per contested SKU against cheapest and mean."""
     return M.price_position(parsed_offers(spark, source_dir))
 
 
 def daily_sku_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily price spread of every SKU across its merchants."""
     return M.daily_sku_prices(parsed_offers(spark, source_dir))

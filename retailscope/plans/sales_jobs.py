@@ -86,14 +86,17 @@ def region_repair(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def region_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders and customers per region of the repaired order-to-customer table."""
     return quality.region_order_counts(repaired_order_customers(spark, source_dir))
 
 
 def approx_region_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Region order and customer counts from HLL sketches, for a quick scan."""
     return quality.region_order_counts(repaired_order_customers(spark, source_dir), approximate=True)
 
 
 def negative_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order lines whose return amount is negative, for inspection."""
     return quality.negative_returns(read_table(spark, source_dir, "order_lines"))
 
 
@@ -104,6 +107,7 @@ def order_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unnamed_merchant_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchant ids that sell without a usable name, by unrounded sales."""
     return quality.unnamed_merchant_sales(
         read_table(spark, source_dir, "order_lines"), read_table(spark, source_dir, "merchants")
     )
@@ -126,89 +130,111 @@ def sales_quality_checks(spark: SparkSession, source_dir: str, out_dir: str | No
 
 
 def gross_net_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Region and category groups where returns and cancellations cut gross sales most."""
     return sales_reports.gross_net_gap(sales_fact_table(spark, source_dir))
 
 
 def merchant_cancel_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchant names ranked by mean cancelled amount per line, with cancel rate."""
     return sales_reports.merchant_cancel_rates(sales_fact_table(spark, source_dir))
 
 
 def seasonal_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean cancelled amount per region in winter and other months, for computers."""
     return sales_reports.seasonal_cancellations(sales_fact_table(spark, source_dir))
 
 
 def merchant_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main merchant's sales, cancellations and returns by region and category."""
     return sales_reports.merchant_drilldown(sales_fact_table(spark, source_dir))
 
 
 def merchant_drilldown_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, cancellations and returns by region and category for every merchant."""
     return sales_reports.merchant_drilldown_all(sales_fact_table(spark, source_dir))
 
 
 def monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly net sales of pet-shop lines in 2018 with growth on the previous month."""
     return sales_reports.monthly_growth(sales_fact_table(spark, source_dir))
 
 
 def category_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly net sales and growth for every category."""
     return sales_reports.category_monthly_growth(sales_fact_table(spark, source_dir))
 
 
 def top_sku_customer_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers who bought one of the top mother-and-baby SKUs by pieces."""
     return sales_reports.top_sku_customer_reach(sales_fact_table(spark, source_dir))
 
 
 def top_skus_by_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top SKUs of every category by pieces, with the customers each reached."""
     return sales_reports.top_skus_by_pieces(sales_fact_table(spark, source_dir))
 
 
 def brand_monthly_assortment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct SKUs, lines and gross sales per month and brand."""
     return sales_reports.brand_monthly_assortment(sales_fact_table(spark, source_dir))
 
 
 def broad_assortment_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months of 2019 in which some brand sold more than 20 distinct SKUs."""
     return sales_reports.broad_assortment_months(sales_fact_table(spark, source_dir))
 
 
 def top_region_per_item_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each computer item category, the region with most distinct orders."""
     return sales_reports.top_region_per_item_category(sales_fact_table(spark, source_dir))
 
 
 def top_brands_per_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top three brands of each region by gross sales."""
     return sales_reports.top_brands_per_region(sales_fact_table(spark, source_dir))
 
 
 def sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline sales, order and customer figures per year and quarter."""
     return sales_reports.sales_kpis(sales_fact_table(spark, source_dir), by=("year", "quarter"))
 
 
 def sales_kpis_by_month_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline sales, order and customer figures per month and region."""
     return sales_reports.sales_kpis(sales_fact_table(spark, source_dir), by=("year_month", "region"))
 
 
 def category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-category figures with share of net sales and return and cancel rates."""
     return sales_reports.category_performance(sales_fact_table(spark, source_dir))
 
 
 def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with at least two distinct orders in 2018."""
     return customers.repeat_customers(sales_fact_table(spark, source_dir))
 
 
 def yearly_repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active and repeat customers in every year."""
     return customers.yearly_repeat_customers(sales_fact_table(spark, source_dir))
 
 
 def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One lifetime row per customer: first and last purchase, orders, lines, net sales."""
     return customers.customer_summary(sales_fact_table(spark, source_dir))
 
 
 def lapsed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose last purchase is exactly two calendar months before the latest date."""
     return customers.lapsed_customers(sales_fact_table(spark, source_dir))
 
 
 def new_vs_existing_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recently active customers split into new and existing, with a total row."""
     return customers.new_vs_existing_customers(sales_fact_table(spark, source_dir))
 
 
 def customer_type_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New and existing active customers for every month taken as the latest."""
     return customers.customer_type_trend(sales_fact_table(spark, source_dir))
 
