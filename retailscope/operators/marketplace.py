@@ -199,14 +199,13 @@ def period_activity(parsed: DataFrame, focal: str = DEFAULT_FOCAL) -> DataFrame:
     ).orderBy("period_date", "period_label")
 
 
-def _cells(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Offers hash-partitioned by the first two cell keys (period and sku or day and sku)."""
-    return parsed.repartition(*keys[:2])
-
-
 def merchant_means(parsed: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Mean ``value`` per cell and merchant (a NULL name is a merchant), as an exact decimal."""
-    return _cells(parsed, keys).groupBy(*keys, "merchant_name").agg(
+    """Mean ``value`` per cell and merchant (a NULL name is a merchant), as an exact decimal.
+
+    The mean is combined on the map side before the shuffle, so a popular SKU
+    sends one partial sum per task and merchant, never its raw submissions.
+    """
+    return parsed.groupBy(*keys, "merchant_name").agg(
         F.avg(F.col(value).cast(MEAN)).alias("merchant_mean")
     )
 
@@ -446,7 +445,7 @@ def price_position(parsed: DataFrame, focal: str = DEFAULT_FOCAL) -> DataFrame:
     name takes part, the focal merchant included). Values are rounded to 6
     decimals before comparing.
     """
-    means = parsed.repartition("sku").groupBy("sku", "merchant_name").agg(
+    means = parsed.groupBy("sku", "merchant_name").agg(
         F.avg(F.col("last_price").cast(MEAN)).alias("merchant_mean")
     )
     name = F.col("merchant_name")

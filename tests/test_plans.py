@@ -43,7 +43,14 @@ def test_partition_pruning_and_pushdown(spark, small_dir, capsys):
     assert "ReadSchema: struct<category:string,net_sales:decimal(22,2),year_month:date>" in plan
 
 
-def test_cell_reports_shuffle_offers_once(spark, small_dir, capsys):
-    marketplace_jobs.period_price_index(spark, small_dir).explain(mode="formatted")
-    plan = capsys.readouterr().out.split("\n\n")[0]
-    assert plan.count("Exchange") == 1
+@pytest.mark.parametrize("name", ["period_price_index", "period_stock_share", "price_position", "merchant_price_gaps_all"])
+def test_offer_reports_combine_before_each_shuffle(spark, small_dir, capsys, name):
+    """Every exchange in a cell report moves partial aggregates, never raw submissions."""
+    getattr(marketplace_jobs, name)(spark, small_dir).explain(mode="formatted")
+    tree = capsys.readouterr().out.split("\n\n")[0].splitlines()
+    exchanges = [i for i, line in enumerate(tree) if "Exchange" in line and "BroadcastExchange" not in line]
+    assert exchanges
+    for i in exchanges:
+        # Below each exchange, past projections and filters, sits an aggregate, never the scan.
+        below = next(line for line in tree[i + 1:] if "Project" not in line and "Filter" not in line)
+        assert "HashAggregate" in below, (name, tree[i], below)
