@@ -210,6 +210,44 @@ def funnel_distribution_text(distribution: DataFrame) -> DataFrame:
     ).orderBy("journey")
 
 
+# Steps whose reach after onboarding is reported, in report order.
+CONVERSION_STEPS = ("address_selection", "home", "onboarding")
+ONBOARDING_STEP = "onboarding"
+
+
+def step_conversion(
+    events: DataFrame, after: str = ONBOARDING_STEP, steps: tuple[str, ...] = CONVERSION_STEPS
+) -> DataFrame:
+    """Per channel: of the sessions that reach ``after``, the share that reach each step later.
+
+    A session is counted per channel it has events in (a NULL session id is
+    one session, a NULL channel a channel). A step is reached after
+    ``after`` when its last occurrence comes after the first ``after`` event,
+    by event sequence, so ``after`` itself counts when it repeats. One
+    grouped aggregate per session (combined map-side), then one per channel;
+    channels without a session reaching ``after`` give no rows.
+    """
+    step, seq = F.col("step"), F.col("event_sequence")
+    per_session = events.groupBy("channel", "session_id").agg(
+        F.min(F.when(step == after, seq)).alias("_first"),
+        *[F.max(F.when(step == s, seq)).alias(f"_last{i}") for i, s in enumerate(steps)],
+    )
+    first = F.col("_first")
+    per_channel = per_session.groupBy("channel").agg(
+        F.count(first).alias("sessions"),
+        *[F.count_if(F.col(f"_last{i}") > first).alias(f"_reached{i}") for i in range(len(steps))],
+    ).where(F.col("sessions") > 0)
+    rows = F.array(*[
+        F.struct(F.lit(s).alias("step"), F.col(f"_reached{i}").alias("reached_sessions"), F.lit(i).alias("_ord"))
+        for i, s in enumerate(steps)
+    ])
+    out = per_channel.select("channel", "sessions", F.inline(rows))
+    return out.select(
+        "channel", "step", F.col("sessions").alias("onboarded_sessions"), "reached_sessions",
+        dround(pct("reached_sessions", "sessions"), 2).alias("reach_pct"),
+    ).orderBy(F.col("channel").asc_nulls_last(), F.col("_ord"))
+
+
 PAGE_VIEW_CHECKS = (
     "redelivered_view", "blank_page", "untrimmed_page", "case_variant_page",
     "empty_member", "missing_visitor", "missing_session", "late_view",

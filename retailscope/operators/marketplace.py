@@ -8,9 +8,9 @@ and SKU.
 
 Prices stay exact decimals until output; means are decimal averages, so a
 competitor mean that equals the focal price compares as equal. Per-cell work
-is done after hash-partitioning the offers by (period, sku) once: the
-per-merchant means and the per-cell aggregates then reuse that partitioning
-instead of shuffling twice.
+starts with per-merchant means, combined on the map side before the shuffle,
+so a popular SKU or a merchant on half of all SKUs sends partial sums, not its
+raw submissions; the per-cell aggregates then shuffle only those means.
 """
 
 from __future__ import annotations
@@ -473,6 +473,41 @@ def price_position(parsed: DataFrame, focal: str = DEFAULT_FOCAL) -> DataFrame:
     ).orderBy(F.col("sku_count").desc(), "price_position")
 
 
+def merchant_price_position_all(parsed: DataFrame) -> DataFrame:
+    """:func:`price_position` for every named merchant taken in turn as the focal one.
+
+    Each merchant's all-time mean price on a SKU is compared with the minimum
+    and the mean of all merchants' means on that SKU (a NULL name takes part),
+    on SKUs with two or more named merchants. The SKU figures are a window
+    over the SKU's merchant means (one row per merchant), so no pairs of
+    merchants are formed. ``pct`` is the share of the merchant's contested SKUs.
+    """
+    means = parsed.groupBy("sku", "merchant_name").agg(F.avg(F.col("last_price").cast(MEAN)).alias("merchant_mean"))
+    name = F.col("merchant_name")
+    per_sku = Window.partitionBy("sku")
+    with_sku = means.select(
+        "sku", "merchant_name", "merchant_mean",
+        F.count(F.when(name.isNotNull(), F.lit(1))).over(per_sku).alias("merchants"),
+        F.min("merchant_mean").over(per_sku).alias("min_price"),
+        F.avg("merchant_mean").over(per_sku).alias("avg_price"),
+    ).where(name.isNotNull() & (F.col("merchants") >= 2))
+    f = F.round(F.col("merchant_mean"), BAND_DIGITS)
+    lo = F.round(F.col("min_price"), BAND_DIGITS)
+    mean = F.round(F.col("avg_price"), BAND_DIGITS)
+    position = (
+        F.when(f == lo, F.lit(POSITION_CHEAPEST))
+        .when(f < mean, F.lit(POSITION_BELOW))
+        .when(f == mean, F.lit(POSITION_AVERAGE))
+        .otherwise(F.lit(POSITION_ABOVE))
+    )
+    agg = with_sku.groupBy("merchant_name", position.alias("price_position")).agg(F.count(F.lit(1)).alias("sku_count"))
+    # At most four rows per merchant: the merchant total is a window over a small result.
+    total = F.sum("sku_count").over(Window.partitionBy("merchant_name"))
+    return agg.select(
+        "merchant_name", "price_position", "sku_count", dround(pct("sku_count", total), 2).alias("pct")
+    ).orderBy("merchant_name", F.col("sku_count").desc(), "price_position")
+
+
 def daily_sku_prices(parsed: DataFrame, focal: str = DEFAULT_FOCAL) -> DataFrame:
     """Daily spread of every SKU's price across its merchants."""
     keys = ["day_bucket", "sku"]

@@ -266,6 +266,37 @@ def category_performance(fact: DataFrame) -> DataFrame:
     )
 
 
+def category_rates_by_month(fact: DataFrame) -> DataFrame:
+    """Per category and month: gross sales, returns, cancels and their rates on gross sales.
+
+    ``return_rate_change`` and ``cancel_rate_change`` are the rate minus the
+    rate of the category's previous month with data, in points (NULL for its
+    first month or when either rate is NULL). Rates use unrounded sums; a
+    NULL category is a group of its own.
+    """
+    agg = fact.groupBy("category", "year_month").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("sales").alias("gross_sales"),
+        F.sum("returns").alias("returns"),
+        F.sum("cancels").alias("cancels"),
+    )
+    # About 40 months per category after aggregation: the window sorts a small result.
+    w = Window.partitionBy("category").orderBy("year_month")
+    rates = agg.select(
+        "*",
+        pct("returns", "gross_sales").alias("_return_rate"),
+        pct("cancels", "gross_sales").alias("_cancel_rate"),
+    )
+    return rates.select(
+        "category", "year_month", "line_count",
+        *[_r2(c).alias(c) for c in ("gross_sales", "returns", "cancels")],
+        _r2("_return_rate").alias("return_rate_pct"),
+        _r2("_cancel_rate").alias("cancel_rate_pct"),
+        _r2(F.col("_return_rate") - F.lag("_return_rate").over(w)).alias("return_rate_change"),
+        _r2(F.col("_cancel_rate") - F.lag("_cancel_rate").over(w)).alias("cancel_rate_change"),
+    ).orderBy(F.col("category").asc_nulls_last(), "year_month")
+
+
 def semi_join_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` appears in ``ids``; a small id set is broadcast after a size check."""
     return df.join(broadcast_if_small(ids.select(key).distinct()), key, "left_semi")

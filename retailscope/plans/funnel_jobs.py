@@ -68,6 +68,11 @@ def journey_distribution_by_channel(spark: SparkSession, source_dir: str) -> Dat
     return FN.funnel_distribution(FN.classify_paths(session_paths(spark, source_dir)), by=("channel",))
 
 
+def funnel_step_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of onboarded sessions reaching each funnel step afterwards, per channel."""
+    return FN.step_conversion(funnel_events(spark, source_dir))
+
+
 def page_view_quality_checks(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the page-view defects the funnel guards against; quarantine the rows behind them."""
     target = out_dir or new_run_dir(spark, "page_view_quality_checks")

@@ -121,6 +121,11 @@ def price_position(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.price_position(parsed_offers(spark, source_dir))
 
 
+def merchant_price_position_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price position of every merchant, each taken in turn as the focal one."""
+    return M.merchant_price_position_all(parsed_offers(spark, source_dir))
+
+
 def daily_sku_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily price spread of every SKU across its merchants."""
     return M.daily_sku_prices(parsed_offers(spark, source_dir))

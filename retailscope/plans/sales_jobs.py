@@ -209,6 +209,11 @@ def category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_reports.category_performance(sales_fact_table(spark, source_dir))
 
 
+def category_return_rates_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly return and cancel rates per category, with the change from the previous month."""
+    return sales_reports.category_rates_by_month(sales_fact_table(spark, source_dir))
+
+
 def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers with at least two distinct orders in 2018."""
     return customers.repeat_customers(sales_fact_table(spark, source_dir))

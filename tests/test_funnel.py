@@ -97,3 +97,29 @@ def test_distribution_survives_repartitioning(spark):
     assert a == b
     assert abs(sum(r.session_pct for r in a) - 100) < 0.05
     assert F is not None
+
+
+def test_step_conversion_on_small_events(spark):
+    t = dt.datetime(2024, 2, 10, 12)
+
+    def ev(i, session, channel, step, seq):
+        return (i, "v1", session, None, channel, step, t + dt.timedelta(seconds=seq), seq)
+
+    rows = [
+        ev(1, "s1", "ios", "onboarding", 1), ev(2, "s1", "ios", "home", 2),
+        ev(3, "s2", "ios", "home", 1), ev(4, "s2", "ios", "onboarding", 2),             # home only before onboarding
+        ev(5, "s3", "ios", "onboarding", 1), ev(6, "s3", "ios", "address_selection", 2),
+        ev(7, "s3", "ios", "onboarding", 3), ev(8, "s3", "ios", "home", 4),
+        ev(9, "s4", "web", "home", 1),                                                  # never onboarded
+        ev(10, None, "web", "onboarding", 1), ev(11, None, "web", "home", 2),           # the NULL session is one session
+        ev(12, "s5", None, "onboarding", 1),                                            # a NULL channel is a channel
+        ev(13, "s6", "ios", "onboarding", 1), ev(14, "s6", "web", "home", 2),           # counted per channel
+    ]
+    schema = "event_id bigint, anonymous_id string, session_id string, member_id string, channel string, " \
+             "step string, event_time timestamp_ntz, event_sequence int"
+    got = [tuple(r) for r in FN.step_conversion(spark.createDataFrame(rows, schema)).collect()]
+    assert got == [
+        ("ios", "address_selection", 4, 1, 25.0), ("ios", "home", 4, 2, 50.0), ("ios", "onboarding", 4, 1, 25.0),
+        ("web", "address_selection", 1, 0, 0.0), ("web", "home", 1, 1, 100.0), ("web", "onboarding", 1, 0, 0.0),
+        (None, "address_selection", 1, 0, 0.0), (None, "home", 1, 0, 0.0), (None, "onboarding", 1, 0, 0.0),
+    ]

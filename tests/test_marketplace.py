@@ -65,3 +65,42 @@ def test_approximate_activity_within_five_percent(spark, medium_dir):
         assert (a.submissions, a.avg_last_price, a.total_stock) == (e.submissions, e.avg_last_price, e.total_stock)
         for col in ("sku_count", "periods_active", "days_active"):
             assert 0 <= a[col] and abs(a[col] - e[col]) <= 0.05 * e[col]
+
+
+def test_every_merchant_price_position_on_small_rows(spark):
+    t = dt.datetime(2024, 3, 2, 10)
+
+    def offer(merchant, sku, pair):
+        return (merchant, sku, "b", "a:b:c", pair, "1", "in 2 days", t, t)
+
+    rows = [
+        offer("Merchant A", "s1", "10.00;9.00"), offer("Merchant B", "s1", "12.00;12.00"), offer("Merchant C", "s1", "14.00"),
+        offer("Merchant A", "s2", "5.00"), offer("Merchant B", "s2", "5.00"),          # a tie: both cheapest
+        offer("Merchant A", "s3", "7.00"), offer(None, "s3", "9.00"),                  # one named merchant: not contested
+        offer("Merchant A", "s4", "n/a;n/a"), offer("Merchant B", "s4", "3.00"), offer("Merchant D", "s4", "6.00"),
+        offer(None, "s5", "1.00"), offer("Merchant A", "s5", "2.00"), offer("Merchant B", "s5", "4.00"),
+    ]
+    parsed = M.parse_offers(spark.createDataFrame(rows, OFFERS))
+    got = [tuple(r) for r in M.merchant_price_position_all(parsed).collect()]
+    # A NULL mean price falls through every comparison to above_average, as in the focal report;
+    # the unnamed merchant's mean takes part in the SKU's minimum and mean.
+    assert got == [
+        ("Merchant A", "cheapest", 2, 50.0), ("Merchant A", "above_average", 1, 25.0),
+        ("Merchant A", "below_average", 1, 25.0),
+        ("Merchant B", "cheapest", 2, 50.0), ("Merchant B", "above_average", 1, 25.0), ("Merchant B", "average", 1, 25.0),
+        ("Merchant C", "above_average", 1, 100.0),
+        ("Merchant D", "above_average", 1, 100.0),
+    ]
+    for name in ("Merchant A", "Merchant B", "Merchant C", "Merchant D"):
+        focal = sorted(tuple(r) for r in M.price_position(parsed, name).collect())
+        assert focal == sorted(r[1:] for r in got if r[0] == name)
+
+
+def test_every_merchant_price_position_matches_the_focal_report(spark, medium_dir):
+    parsed = marketplace_jobs.parsed_offers(spark, medium_dir)
+    everyone = [tuple(r) for r in M.merchant_price_position_all(parsed).collect()]
+    names = sorted({r[0] for r in everyone})
+    assert len(names) > 1
+    for name in names:
+        focal = sorted(tuple(r) for r in M.price_position(parsed, name).collect())
+        assert focal == sorted(r[1:] for r in everyone if r[0] == name), name

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 
 from pyspark.sql import functions as F
 
@@ -103,3 +104,27 @@ def test_region_repair_is_idempotent_and_keeps_rows(spark, medium_dir):
     assert once.count() == raw.count()
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
     assert once.where(F.col("region") == "Kıy").count() == 0
+
+
+def test_category_rates_by_month_on_small_rows(spark):
+    schema = "category string, year_month date, sales decimal(20,2), returns decimal(20,2), cancels decimal(20,2)"
+    m = dt.date
+
+    def d(x):
+        return None if x is None else decimal.Decimal(x)
+
+    rows = [
+        ("Books", m(2019, 1, 1), d("100"), d("10"), d("0")), ("Books", m(2019, 1, 1), d("100"), d("0"), d("20")),
+        ("Books", m(2019, 3, 1), d("50"), d("5"), d("5")),     # February has no lines: compared with January
+        ("Books", m(2019, 4, 1), d("0"), d("0"), d("0")),      # no gross sales: no rate, no change
+        ("Books", m(2019, 5, 1), d("10"), d("1"), d("0")),     # previous month has no rate: no change
+        (None, m(2019, 1, 1), d("3"), None, d("1")),           # a NULL category is a group
+    ]
+    got = [tuple(r) for r in sales_reports.category_rates_by_month(spark.createDataFrame(rows, schema)).collect()]
+    assert got == [
+        ("Books", m(2019, 1, 1), 2, 200.0, 10.0, 20.0, 5.0, 10.0, None, None),
+        ("Books", m(2019, 3, 1), 1, 50.0, 5.0, 5.0, 10.0, 10.0, 5.0, 0.0),
+        ("Books", m(2019, 4, 1), 1, 0.0, 0.0, 0.0, None, None, None, None),
+        ("Books", m(2019, 5, 1), 1, 10.0, 1.0, 0.0, 10.0, 0.0, None, None),
+        (None, m(2019, 1, 1), 1, 3.0, None, 1.0, None, 33.33, None, None),
+    ]
