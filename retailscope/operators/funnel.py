@@ -113,13 +113,17 @@ def funnel_events(
     steps: dict[str, str] | None = None,
     hot_session_events: int = HOT_SESSION_EVENTS,
     bucket_seconds: int = HOT_BUCKET_SECONDS,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """Deduplicated views mapped to funnel steps, other pages dropped, then numbered per session.
 
     ``steps`` maps lower-cased page names to steps (the home, onboarding and
-    address-selection pages by default).
+    address-selection pages by default). With ``deduplicated`` the views are
+    known to hold each event id once (a store kept by the ingestion stream),
+    and the deduplicating shuffle is skipped.
     """
-    stepped = dedup_views(views).withColumn("step", page_step("page", steps)).where(F.col("step").isNotNull())
+    unique = views if deduplicated else dedup_views(views)
+    stepped = unique.withColumn("step", page_step("page", steps)).where(F.col("step").isNotNull())
     numbered = number_sessions(stepped.drop("page", "loaded_at"), hot_session_events, bucket_seconds)
     return numbered.select(*EVENT_COLUMNS)
 

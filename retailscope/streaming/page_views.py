@@ -122,8 +122,8 @@ def maintain_funnel(spark: SparkSession, source_dir: str, out_dir: str, max_file
 
 
 def current_funnel_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The funnel events over every view ingested so far."""
-    return FN.funnel_events(read_views_table(spark, f"{out_dir}/{VIEWS_DIR}"))
+    """The funnel events over every view ingested so far (the store holds each event id once)."""
+    return FN.funnel_events(read_views_table(spark, f"{out_dir}/{VIEWS_DIR}"), deduplicated=True)
 
 
 def current_session_paths(spark: SparkSession, out_dir: str) -> DataFrame:
