@@ -114,8 +114,9 @@ def clean_lines(order_lines: DataFrame) -> DataFrame:
 
     Returns and cancellations are taken as absolute values; sales keep their
     sign. Deduplication follows rounding, so near copies that differ only in a
-    third decimal collapse. The lines are hash-partitioned by ``order_id``
-    first: the distinct and the customer join then share one shuffle.
+    third decimal collapse. The distinct is combined on the map side before
+    its shuffle, so even a line stored millions of times leaves each task as
+    one row.
     """
     parsed = _parsed_amounts(order_lines)
     valid = parsed.where(_reason().isNull())
@@ -126,7 +127,7 @@ def clean_lines(order_lines: DataFrame) -> DataFrame:
         money(F.abs("_return_raw")).alias("returns"),
         money(F.abs("_cancel_raw")).alias("cancels"),
     )
-    return typed.repartition("order_id").distinct()
+    return typed.distinct()
 
 
 def invalid_lines(order_lines: DataFrame) -> DataFrame:
@@ -149,8 +150,9 @@ def sales_fact(
     amount is NULL. The merchant name falls back to the merchant id.
     """
     lines = clean_lines(order_lines)
-    # Hash-partitioned by order id like the lines: the distinct and the join share one shuffle.
-    customers = order_customers.select("order_id", "customer_id", "region").repartition("order_id").distinct()
+    # Copies are combined map-side; the join then shuffles both sides by order id, where
+    # adaptive execution splits an order id that turns out to be hot.
+    customers = order_customers.select("order_id", "customer_id", "region").distinct()
     brand_rows = broadcast_if_small(brands.select("sku", "brand").distinct())
     merchant_rows = broadcast_if_small(merchants.select("merchant_id", "merchant_name").distinct())
     category_rows = broadcast_if_small(

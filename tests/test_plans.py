@@ -54,3 +54,21 @@ def test_offer_reports_combine_before_each_shuffle(spark, small_dir, capsys, nam
         # Below each exchange, past projections and filters, sits an aggregate, never the scan.
         below = next(line for line in tree[i + 1:] if "Project" not in line and "Filter" not in line)
         assert "HashAggregate" in below, (name, tree[i], below)
+
+
+def test_sales_fact_combines_copies_before_each_shuffle(spark, small_dir, capsys):
+    """Repeated lines and customer rows are deduplicated map-side before any exchange."""
+    from retailscope.operators.sales import repair_regions, sales_fact
+    from retailscope.sources.tables import read_sales_inputs
+
+    inputs = read_sales_inputs(spark, small_dir)
+    sales_fact(
+        inputs["order_lines"], repair_regions(inputs["order_customers"]), inputs["brands"],
+        inputs["merchants"], inputs["item_categories"],
+    ).explain(mode="formatted")
+    tree = capsys.readouterr().out.split("\n\n")[0].splitlines()
+    exchanges = [i for i, line in enumerate(tree) if "Exchange" in line and "BroadcastExchange" not in line]
+    assert exchanges
+    for i in exchanges:
+        below = next(line for line in tree[i + 1:] if "Project" not in line and "Filter" not in line)
+        assert "HashAggregate" in below, (tree[i], below)
