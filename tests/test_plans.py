@@ -72,3 +72,14 @@ def test_sales_fact_combines_copies_before_each_shuffle(spark, small_dir, capsys
     for i in exchanges:
         below = next(line for line in tree[i + 1:] if "Project" not in line and "Filter" not in line)
         assert "HashAggregate" in below, (tree[i], below)
+
+
+@pytest.mark.parametrize("name", ["top_skus_by_pieces", "top_brands_per_region", "top_region_per_item_category"])
+def test_top_n_per_group_is_cut_before_the_shuffle(spark, small_dir, capsys, name):
+    """A partial group limit keeps only each task's top rows per group before they are shuffled."""
+    getattr(sales_jobs, name)(spark, small_dir).explain()
+    plan = capsys.readouterr().out.splitlines()
+    partial = [i for i, line in enumerate(plan) if "WindowGroupLimit" in line and "Partial" in line]
+    final = [i for i, line in enumerate(plan) if "WindowGroupLimit" in line and "Final" in line]
+    assert partial and final and final[0] < partial[0]
+    assert any("Exchange hashpartitioning" in line for line in plan[final[0]:partial[0]])
