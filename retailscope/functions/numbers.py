@@ -60,9 +60,19 @@ def money(amount) -> Column:
     return F.round(_col(amount), 2).cast(MONEY)
 
 
+# A double is first fixed to this many decimals, then rounded as a decimal.
+ROUND_QUANTUM = DecimalType(38, 9)
+
+
 def dround(x, digits: int = 2) -> Column:
-    """Round to ``digits`` decimals, half away from zero, as a double."""
-    return F.round(_col(x).cast("double"), digits)
+    """Round to ``digits`` decimals, half away from zero, as a double.
+
+    The value is fixed to 9 decimals before rounding, so a mean whose double
+    is 88.46499999999999 (exactly 88.465) rounds up, as the decimal it stands
+    for does, and the result does not depend on how an engine rounds binary
+    fractions.
+    """
+    return F.round(_col(x).cast("double").cast(ROUND_QUANTUM), digits).cast("double")
 
 
 def exact_mean(amount) -> Column:
