@@ -105,24 +105,32 @@ def sales_quarantine(
     repairs = DEFAULT_REGION_REPAIRS if region_repairs is None else region_repairs
     lines = order_lines.select(*RAW_LINE_COLUMNS)
     # Row-level checks of the lines in one pass: each line is tagged with the checks it fails.
+    # The merchant check counts joined rows: a line with positive sales counts once per matching
+    # merchant row without a name, or once when no merchant row matches (a NULL id included).
+    nameless = merchants.groupBy("merchant_id").agg(
+        F.count_if(F.col("merchant_name").isNull()).alias("_nameless_rows")
+    )
+    with_merchant = lines.join(broadcast_if_small(nameless), "merchant_id", "left")
+    positive_sales = F.coalesce(parse_comma_decimal("sales_raw") > 0, F.lit(False))
+    unnamed_times = F.when(positive_sales, F.coalesce(F.col("_nameless_rows"), F.lit(1))).otherwise(F.lit(0))
     reason = unreadable_amount_reason()
     line_checks = {
         "negative_return": F.coalesce(parse_comma_decimal("return_raw") < 0, F.lit(False)),
         "unparseable_amount": reason.isNotNull(),
     }
-    tags = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in line_checks.items()]), lambda x: x.isNotNull()
+    tags = F.concat(
+        F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in line_checks.items()]), lambda x: x.isNotNull()),
+        F.array_repeat(F.lit("unnamed_merchant"), unnamed_times.cast("int")),
     )
     record = F.to_json(F.struct(*RAW_LINE_COLUMNS, reason.alias("reason")))
-    tagged_lines = lines.select(
+    tagged_lines = with_merchant.select(
         F.explode(tags).alias("check"), F.lit("order_lines").alias("source_table"), record.alias("record")
     )
     misspelt = _tagged(order_customers.where(F.col("region").isin(list(repairs))), "misspelt_region", "order_customers")
-    unnamed = _tagged(unnamed_merchant_rows(lines, merchants).drop("_sales"), "unnamed_merchant", "order_lines")
     copies = lines.groupBy(*RAW_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     extra = copies.select(*RAW_LINE_COLUMNS, "copies", F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("copy"))
     repeated = _tagged(extra, "repeated_line", "order_lines")
-    return tagged_lines.unionByName(misspelt).unionByName(unnamed).unionByName(repeated)
+    return tagged_lines.unionByName(misspelt).unionByName(repeated)
 
 
 def check_counts(quarantine: DataFrame, checks: Iterable[str]) -> DataFrame:

@@ -128,3 +128,30 @@ def test_category_rates_by_month_on_small_rows(spark):
         ("Books", m(2019, 5, 1), 1, 10.0, 1.0, 0.0, 10.0, 0.0, None, None),
         (None, m(2019, 1, 1), 1, 3.0, None, 1.0, None, 33.33, None, None),
     ]
+
+
+def test_unnamed_merchant_check_counts_joined_rows(spark):
+    t = dt.datetime(2019, 5, 1)
+
+    def line(order, merchant, sales):
+        return (order, "Books", "k1", "ic1", merchant, t, sales, 1, "0", "0")
+
+    lines = spark.createDataFrame([
+        line("o1", "m1", "5,00"),    # two nameless rows for m1: counted twice
+        line("o2", "m2", "5,00"),    # one named and one nameless row: counted once
+        line("o3", "m3", "5,00"),    # named: not counted
+        line("o4", "m9", "5,00"),    # no merchant row: counted once
+        line("o5", None, "5,00"),    # NULL id matches nothing: counted once
+        line("o6", "m1", "0"),       # no positive sales: not counted
+        line("o7", "m1", "1.234,56"),  # unreadable sales: not counted
+    ], ORDER_LINES)
+    merchants = spark.createDataFrame(
+        [("m1", None), ("m1", None), ("m2", "Shop"), ("m2", None), ("m3", "Other")], MERCHANTS
+    )
+    customers_df = spark.createDataFrame([("o1", "c1", "Kıy")], ORDER_CUSTOMERS)
+    quarantine = quality.sales_quarantine(lines, customers_df, merchants)
+    counts = {r.check: r.row_count for r in quality.check_counts(quarantine, quality.SALES_CHECKS).collect()}
+    assert counts == {"negative_return": 0, "misspelt_region": 1, "unnamed_merchant": 5, "repeated_line": 0,
+                      "unparseable_amount": 1}
+    reference = quality.unnamed_merchant_rows(lines, merchants).count()
+    assert reference == 5
