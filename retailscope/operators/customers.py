@@ -8,11 +8,11 @@ them once and passes them to the tasks as a constant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailscope.functions.dates import month_boundaries
-from retailscope.functions.numbers import dround
+from retailscope.functions.numbers import dround, pct
 
 
 def repeat_customers(fact: DataFrame, year: int = 2018, min_orders: int = 2) -> DataFrame:
@@ -151,3 +151,33 @@ def customer_type_trend(fact: DataFrame, lookback_months: int = 2) -> DataFrame:
         (F.col("total_customers") - F.col("new_customers")).alias("existing_customers"),
         dround(F.try_divide(F.col("new_customers") * 100.0, F.col("total_customers").cast("double")), 2).alias("new_pct"),
     )
+
+
+def cohort_retention(fact: DataFrame) -> DataFrame:
+    """Monthly cohort retention: of the customers who first bought in a month, how many buy n months later.
+
+    A customer (non-NULL id) is active in every month with a fact line and
+    belongs to the cohort of its first such month. One row per cohort month and
+    month offset with at least one active customer; offset 0 is the whole
+    cohort, so its ``retention_pct`` is 100.
+
+    The active months of a customer are gathered with a map-side combined set,
+    bounded by the months the data spans, so a customer with a third of all
+    lines still sends at most one small set per task and no second shuffle of
+    the lines is needed.
+    """
+    months = (
+        fact.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id").agg(F.collect_set("year_month").alias("_months"))
+    )
+    cohort = F.array_min("_months")
+    offsets = months.select(cohort.alias("cohort_month"), F.explode("_months").alias("_month"))
+    counts = offsets.groupBy("cohort_month", month_boundaries("_month", "cohort_month").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers")
+    )
+    # About 40 cohorts of about 40 offsets: the cohort size is a window over a small result.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.select(
+        "cohort_month", "months_since", size.alias("cohort_customers"), "active_customers",
+        dround(pct("active_customers", size), 2).alias("retention_pct"),
+    ).orderBy("cohort_month", "months_since")

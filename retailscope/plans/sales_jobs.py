@@ -214,6 +214,11 @@ def category_return_rates_by_month(spark: SparkSession, source_dir: str) -> Data
     return sales_reports.category_rates_by_month(sales_fact_table(spark, source_dir))
 
 
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each first-purchase month's customers who buy again n months later."""
+    return customers.cohort_retention(sales_fact_table(spark, source_dir))
+
+
 def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers with at least two distinct orders in 2018."""
     return customers.repeat_customers(sales_fact_table(spark, source_dir))

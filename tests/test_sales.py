@@ -155,3 +155,19 @@ def test_unnamed_merchant_check_counts_joined_rows(spark):
                       "unparseable_amount": 1}
     reference = quality.unnamed_merchant_rows(lines, merchants).count()
     assert reference == 5
+
+
+def test_cohort_retention_on_small_rows(spark):
+    m = dt.date
+    rows = [
+        ("c1", m(2019, 1, 1)), ("c1", m(2019, 1, 1)), ("c1", m(2019, 3, 1)),   # repeats in a month count once
+        ("c2", m(2019, 1, 1)), ("c2", m(2020, 1, 1)),                          # back after a year
+        ("c3", m(2019, 2, 1)), ("c3", m(2019, 3, 1)),
+        (None, m(2019, 1, 1)),                                                  # no customer: left out
+    ]
+    fact = spark.createDataFrame(rows, "customer_id string, year_month date")
+    got = [tuple(r) for r in customers.cohort_retention(fact).collect()]
+    assert got == [
+        (m(2019, 1, 1), 0, 2, 2, 100.0), (m(2019, 1, 1), 2, 2, 1, 50.0), (m(2019, 1, 1), 12, 2, 1, 50.0),
+        (m(2019, 2, 1), 0, 1, 1, 100.0), (m(2019, 2, 1), 1, 1, 1, 100.0),
+    ]
