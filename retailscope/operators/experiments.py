@@ -43,29 +43,39 @@ def assign_arms(views: DataFrame, id_col: str = "anonymous_id", arms: tuple[str,
     return ids.select(id_col, arm_of(id_col, arms).alias("arm"))
 
 
-def visitor_flags(views: DataFrame, exposure: str = "onboarding", goal: str = "home") -> DataFrame:
-    """Per non-NULL visitor: whether any view is the exposure page and any the goal page.
+def visitor_flags(
+    views: DataFrame, exposure: str = "onboarding", goal: str = "home", by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Per non-NULL visitor (and ``by`` keys): whether any view is the exposure page and any the goal page.
 
     Pages match exactly (case-sensitive, untrimmed); order, sessions and
     repeats do not matter.
     """
     page = F.col("page")
-    return views.where(F.col("anonymous_id").isNotNull()).groupBy("anonymous_id").agg(
+    return views.where(F.col("anonymous_id").isNotNull()).groupBy(*by, "anonymous_id").agg(
         F.max(F.coalesce(page == exposure, F.lit(False))).alias("exposed"),
         F.max(F.coalesce(page == goal, F.lit(False))).alias("completed"),
     )
 
 
-def ab_completion(views: DataFrame, exposure: str = "onboarding", goal: str = "home") -> DataFrame:
-    """Goal completion per arm among exposed visitors, sorted by arm."""
-    exposed = visitor_flags(views, exposure, goal).where(F.col("exposed"))
+def ab_completion(
+    views: DataFrame, exposure: str = "onboarding", goal: str = "home", by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Goal completion per arm among exposed visitors, sorted by arm.
+
+    With ``by`` (for example the channel) visitors are flagged and counted
+    within each key: a visitor seen on two channels counts on each.
+    """
+    exposed = visitor_flags(views, exposure, goal, by).where(F.col("exposed"))
     armed = exposed.withColumn("arm", arm_of("anonymous_id"))
-    agg = armed.groupBy("arm").agg(
+    agg = armed.groupBy(*by, "arm").agg(
         F.count(F.lit(1)).alias("total_users"),
         F.count_if(F.col("completed")).alias("completed_users"),
     )
     rate = F.try_divide(F.col("completed_users") * 100.0, F.col("total_users").cast("double"))
-    return agg.select("arm", "total_users", "completed_users", dround(rate, 2).alias("completion_pct")).orderBy("arm")
+    return agg.select(
+        *by, "arm", "total_users", "completed_users", dround(rate, 2).alias("completion_pct")
+    ).orderBy(*[F.col(k).asc_nulls_last() for k in by], "arm")
 
 
 def _two_sided_p_batch(z: pd.Series) -> pd.Series:
@@ -81,12 +91,13 @@ def _two_sided_p():
     return pandas_udf(_two_sided_p_batch, "double")
 
 
-def ab_significance(readout: DataFrame, alpha: float = 0.05) -> DataFrame:
+def ab_significance(readout: DataFrame, alpha: float = 0.05, by: tuple[str, ...] = ()) -> DataFrame:
     """Pooled two-proportion z-test of variant against control on a per-arm readout.
 
-    One row: both completion rates, their difference in points, z and the
-    two-sided p-value (4 decimals), and whether p < ``alpha``. z, p and the
-    decision are NULL when an arm is empty or the pooled variance is 0.
+    One row (per ``by`` key): both completion rates, their difference in
+    points, z and the two-sided p-value (4 decimals), and whether p < ``alpha``.
+    z, p and the decision are NULL when an arm is empty or the pooled variance
+    is 0.
     """
     arm = F.col("arm")
 
@@ -96,7 +107,9 @@ def ab_significance(readout: DataFrame, alpha: float = 0.05) -> DataFrame:
     def x(a):
         return F.coalesce(F.sum(F.when(arm == a, F.col("completed_users"))), F.lit(0)).cast("double")
 
-    counts = readout.agg(n(CONTROL).alias("nc"), x(CONTROL).alias("xc"), n(VARIANT).alias("nv"), x(VARIANT).alias("xv"))
+    counts = readout.groupBy(*by).agg(
+        n(CONTROL).alias("nc"), x(CONTROL).alias("xc"), n(VARIANT).alias("nv"), x(VARIANT).alias("xv")
+    )
     pc = F.try_divide(F.col("xc"), F.col("nc"))
     pv = F.try_divide(F.col("xv"), F.col("nv"))
     pooled = F.try_divide(F.col("xc") + F.col("xv"), F.col("nc") + F.col("nv"))
@@ -104,9 +117,10 @@ def ab_significance(readout: DataFrame, alpha: float = 0.05) -> DataFrame:
     valid = (F.col("nc") > 0) & (F.col("nv") > 0) & (variance > 0)
     z = F.when(valid, (pv - pc) / F.sqrt(variance))
     with_z = counts.select(
-        (pc * 100).alias("control_rate"), (pv * 100).alias("variant_rate"), z.alias("z")
+        *by, (pc * 100).alias("control_rate"), (pv * 100).alias("variant_rate"), z.alias("z")
     ).withColumn("p", _two_sided_p()(F.col("z")))
     return with_z.select(
+        *by,
         dround("control_rate", 2).alias("control_pct"),
         dround("variant_rate", 2).alias("variant_pct"),
         dround(F.col("variant_rate") - F.col("control_rate"), 2).alias("diff_points"),

@@ -6,6 +6,7 @@ Every job takes ``(spark, source_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from retailscope.operators import experiments as X
@@ -38,6 +39,16 @@ def ab_test_readout(spark: SparkSession, source_dir: str, out_dir: str | None =
     return X.ab_significance(readout)
 
 
+def ab_test_readout_by_channel(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the per-channel, per-arm readout, then test the difference between the arms in each channel."""
+    target = out_dir or new_run_dir(spark, "ab_test_readout_by_channel")
+    by = ("channel",)
+    write_table(X.ab_completion(read_table(spark, source_dir, "page_views"), by=by), f"{target}/readout")
+    schema = StructType([StructField("channel", StringType()), *READOUT_SCHEMA.fields])
+    readout = read_written(spark, f"{target}/readout", schema)
+    return X.ab_significance(readout, by=by).orderBy(F.col("channel").asc_nulls_last())
+
+
 def experiment_decision(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ship, reject or keep testing the onboarding variant, from the significance test."""
     return X.experiment_decision(ab_test_readout(spark, source_dir))

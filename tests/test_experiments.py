@@ -50,3 +50,18 @@ def test_empty_arm_gives_no_test(spark):
     assert row.control_pct == 40.0 and row.variant_pct is None
     assert row.z_score is None and row.p_value is None and row.significant is None
     assert X.experiment_decision(X.ab_significance(readout)).first().decision == X.KEEP_TESTING
+
+
+def test_channel_readout_equals_the_readout_of_each_channel_alone(spark, medium_dir):
+    from pyspark.sql import functions as F
+
+    views = read_table(spark, medium_dir, "page_views")
+    by_channel = X.ab_significance(X.ab_completion(views, by=("channel",)), by=("channel",)).collect()
+    exposed = views.where(F.col("anonymous_id").isNotNull() & (F.col("page") == "onboarding"))
+    channels = [r.channel for r in exposed.select("channel").distinct().collect()]
+    # One row per channel with an exposed visitor; a channel without one has nothing to test.
+    assert sorted(map(str, channels)) == sorted(str(r.channel) for r in by_channel)
+    for row in by_channel:
+        alone = views.where(F.col("channel").eqNullSafe(row.channel))
+        expected = X.ab_significance(X.ab_completion(alone)).first()
+        assert tuple(row)[1:] == tuple(expected), row.channel
