@@ -83,3 +83,14 @@ def test_top_n_per_group_is_cut_before_the_shuffle(spark, small_dir, capsys, nam
     final = [i for i, line in enumerate(plan) if "WindowGroupLimit" in line and "Final" in line]
     assert partial and final and final[0] < partial[0]
     assert any("Exchange hashpartitioning" in line for line in plan[final[0]:partial[0]])
+
+
+@pytest.mark.parametrize("module,name", [(sales_jobs, "cohort_retention"), (funnel_jobs, "funnel_step_conversion")])
+def test_first_shuffle_moves_partial_aggregates(spark, small_dir, capsys, module, name):
+    """The exchange nearest the scan carries per-task partial aggregates (sets, counts), not raw rows."""
+    getattr(module, name)(spark, small_dir).explain(mode="formatted")
+    tree = capsys.readouterr().out.split("\n\n")[0].splitlines()
+    exchanges = [i for i, line in enumerate(tree) if "Exchange" in line and "BroadcastExchange" not in line]
+    deepest = exchanges[-1]
+    below = next(line for line in tree[deepest + 1:] if "Project" not in line and "Filter" not in line)
+    assert "HashAggregate" in below, (name, below)
