@@ -6,10 +6,10 @@ page) with the operator's decision and digests of its output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailscope.llm import decontaminate, mixing, near_duplicates, shards
+from retailscope.llm import decontaminate, language, mixing, near_duplicates, passages, repetition, shards
 from retailscope.sources.tables import table_path
 
 
@@ -47,3 +47,26 @@ def near_duplicates_by_simhash(spark: SparkSession, source_dir: str) -> DataFram
     """The near-duplicate group of each document, from fingerprints that differ in at most two bits."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, source_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _held_out(parts: int) -> Column:
+    """True for the documents that models don't learn from, one in ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == 0
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, source_dir, "documents")
+    found = language.identify_languages(docs, language.train(docs, ~_held_out(5)))
+    return found.select("doc_id", _held_out(5).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of each document left after removing passages that an earlier document has."""
+    found = passages.remove_repeated_passages(_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality counts of each document and whether its repeated passages let it stay."""
+    return repetition.quality_counts(_table(spark, source_dir, "documents"))

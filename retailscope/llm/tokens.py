@@ -8,6 +8,7 @@ space and ``\\t`` to ``\\r``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -129,3 +130,14 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
     np.cumsum(hashes * _powers(WORD_BASE, len(hashes)), out=sums[1:])
     return mix((sums[width:] - sums[:-width]) * _powers(pow(WORD_BASE, -1, _WRAP), n))
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of each take at most ``max_bytes``, unless one text alone takes more."""
+    for batch in batches:
+        offsets = text_bytes(batch.column(column))[1]
+        at = 0
+        while at < len(batch):
+            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + max_bytes, side="right")) - 1)
+            yield batch.slice(at, to - at)
+            at = to
