@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailscope.llm import decontaminate, language, mixing, near_duplicates, passages, repetition, shards
+from retailscope.llm import archives, decontaminate, language, mixing, near_duplicates, passages, repetition, shards
 from retailscope.sources.tables import table_path
 
 
@@ -70,3 +70,9 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality counts of each document and whether its repeated passages let it stay."""
     return repetition.quality_counts(_table(spark, source_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages to WARC packages and list the records read back from them."""
+    records = archives.read_archives(archives.write_archives(_table(spark, source_dir, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
