@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailscope.llm import archives, decontaminate, language, mixing, near_duplicates, passages, repetition, shards
+from retailscope.llm import archives, decontaminate, language, line_dedup, mixing, near_duplicates, passages, repetition, shards
 from retailscope.sources.tables import table_path
 
 
@@ -76,3 +76,10 @@ def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all pages to WARC packages and list the records read back from them."""
     records = archives.read_archives(archives.write_archives(_table(spark, source_dir, "pages")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def shared_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of each document left after dropping long lines that at least five documents share."""
+    docs = _table(spark, source_dir, "documents")
+    found = line_dedup.drop_repeated_lines(docs, line_dedup.new_index(docs))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
