@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailscope.llm import archives, decontaminate, language, line_dedup, mixing, near_duplicates, passages, repetition, shards
+from retailscope.llm import archives, decontaminate, language, language_model, line_dedup, mixing, near_duplicates, passages, repetition, shards
 from retailscope.sources.tables import table_path
 
 
@@ -83,3 +83,12 @@ def shared_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents")
     found = line_dedup.drop_repeated_lines(docs, line_dedup.new_index(docs))
     return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of each document, learned from nine tenths of them."""
+    docs = _table(spark, source_dir, "documents")
+    model = language_model.train(docs.where(~_held_out(10)))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", _held_out(10).alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
