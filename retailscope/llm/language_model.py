@@ -31,7 +31,10 @@ END = np.uint64(0x5851F42D4C957F2D)
 START = np.uint64(0x14057B7EF767814F)
 
 #: Bytes of training text for which one pair file is made.
-RANGE_BYTES = 24 << 20
+RANGE_BYTES = 12 << 20
+
+#: Bytes of text whose pairs are counted, or looked up, at a time.
+BATCH_BYTES = 6 << 20
 
 #: Words that begin more than one in this many pairs have their pairs spread over all files.
 FREQUENT = 4096
@@ -207,7 +210,7 @@ def train(docs: DataFrame) -> PairModel:
     folder = new_run_dir(docs.sparkSession, "language_model")
 
     def distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", 12 << 20):
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             tokens, before, _ = _tokens(batch.column("text"))
             keys, first, counts = np.unique(_pair_keys(before, tokens), return_index=True, return_counts=True)
             tokens, before = tokens[first], before[first]
@@ -285,7 +288,7 @@ def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
     """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", 12 << 20):
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             columns = [batch.column("doc_id"), *map(pa.array, model.score(batch.column("text")))]
             yield pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
