@@ -17,8 +17,8 @@ from retailscope.sources.tables import table_path
 
 def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents whose doc_id is in ``wanted``; those without an id only if ``wanted`` has a null too."""
-    wanted = wanted.select(F.col("doc_id").alias("wanted_id")).distinct()
-    return docs.join(wanted, F.expr("doc_id <=> wanted_id"), "left_semi")
+    wanted = wanted.select("doc_id").distinct()
+    return docs.alias("d").join(wanted.alias("w"), F.expr("d.doc_id <=> w.doc_id"), "left_semi")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,11 +40,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that each source comes near its target number of words."""
-    mixed = mixing.mix_sources(docs).select(
-        F.col("doc_id").alias("mixed_id"), F.expr("if(size = 0, 1, round(taken / size))").cast("int").alias("copies")
-    )
-    mixed = mixed.groupBy("mixed_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    return docs.join(mixed, F.expr("doc_id <=> mixed_id")).withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(*docs.columns)
+    copies = F.expr("if(size = 0, 1, round(taken / size))").cast("int")
+    mixed = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max(copies).alias("copies")).where("copies > 0")
+    repeated = docs.alias("d").join(mixed.alias("m"), F.expr("d.doc_id <=> m.doc_id"))
+    return repeated.select(F.explode(F.expr("array_repeat(struct(d.*), m.copies)")).alias("row")).select("row.*")
 
 
 def put_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

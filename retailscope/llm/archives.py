@@ -105,7 +105,7 @@ def write_package(path: str, pages: Iterator[tuple[int | None, str | None, bytes
                 size += len(payload)
                 if size >= PACKAGE_BYTES:
                     break
-        with package.open(INDEX_MEMBER, "w") as member:
+        with package.open(INDEX_MEMBER, "w", force_zip64=True) as member:
             member.write("\n".join(index).encode())
     return len(index)
 
@@ -193,9 +193,9 @@ def write_archives(pages: DataFrame) -> DataFrame:
             records = write_package(path, (x for part in ([row], rows) for x in part))
             yield pa.record_batch([pa.array([path]), pa.array([records], pa.int64())], ["path", "records"])
 
-    marked = pages.withColumn("digest_", F.sha1(payload)).join(
-        revisits.withColumnRenamed("digest", "revisit_digest"), F.expr("page_id <=> revisit_id AND digest_ = revisit_digest"), "left"
-    )
+    revisits = revisits.withColumnRenamed("digest", "revisit_digest")
+    marked = pages.select("page_id", "url", "html", F.sha1(payload).alias("digest"))
+    marked = marked.join(revisits, F.expr("page_id <=> revisit_id AND digest = revisit_digest"), "left")
     return kept_table(marked.select("page_id", "url", "html", "owner").mapInArrow(write, "path string, records long"), "archive_list")
 
 

@@ -85,17 +85,17 @@ def assign_shards(docs: DataFrame, n_shards: int = 24) -> DataFrame:
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus ``OVERHEAD``),
     ``text_crc32``, ``shard`` from 0 and ``slot``, which counts from 0 in each
-    shard without gaps. A null text counts as no bytes and has checksum 0.
+    shard without gaps. A null text counts as an empty one.
     Every row gets a place, also one that repeats another or has no doc_id.
     With fewer groups than shards, some shards stay empty; an empty table gives
     an empty result.
     """
-    text = F.col("text")
+    text = F.coalesce("text", F.lit(""))
     rows = kept_table(
         docs.select(
             "doc_id",
-            (F.coalesce(F.octet_length(text), F.lit(0)) + OVERHEAD).cast("long").alias("size"),
-            F.coalesce(F.crc32(text), F.lit(0).cast("long")).alias("text_crc32"),
+            (F.octet_length(text) + OVERHEAD).cast("long").alias("size"),
+            F.crc32(text).alias("text_crc32"),
             F.shiftrightunsigned(F.xxhash64(text), 64 - GROUP_BITS).alias("group"),
             F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part"),
         ),
