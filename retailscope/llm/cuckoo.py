@@ -38,6 +38,8 @@ class CuckooFilter:
 
     def add(self, keys: np.ndarray) -> bool:
         """Add distinct keys; False if the table is too full, and then it must be built anew."""
+        if np.count_nonzero(self.table) + len(keys) > 0.95 * self.table.size:
+            return False
         buckets, marks = self._places(keys)
         for turn in range(_ROUNDS):
             if not len(buckets):

@@ -26,7 +26,7 @@ MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 
 #: Lines that a shard is made for.
-SHARD_LINES = 1_000_000
+SHARD_LINES = 250_000
 
 _STRIPPED = " \t\n\x0b\x0c\r"
 _SHARDS = "shard int, filter binary, lines binary, documents binary, last binary"
