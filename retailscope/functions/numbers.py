@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A whole number with optional sign.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
 
 # Wide enough for any amount in the feeds, with room for extra decimals.
 PARSE_TYPE = DecimalType(38, 10)
 # Money after rounding to cents.
 MONEY = DecimalType(20, 2)
-# Prices keep six decimals.
-PRICE = DecimalType(24, 6)
+# Prices keep twelve decimals, more than any feed writes.
+PRICE = DecimalType(30, 12)
 
 
 def _col(c) -> Column:

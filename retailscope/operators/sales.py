@@ -83,7 +83,7 @@ def repair_regions(order_customers: DataFrame, mapping: dict[str, str] | None =
 
 def _parsed_amounts(order_lines: DataFrame) -> DataFrame:
     """Raw lines with each amount text parsed once into ``_<name>`` (NULL when unreadable)."""
-    return order_lines.select("*", *[parse_comma_decimal(name).alias(f"_{name}") for name in AMOUNT_COLUMNS])
+    return order_lines.select("*", *[parse_comma_decimal(name, MONEY).alias(f"_{name}") for name in AMOUNT_COLUMNS])
 
 
 def _reason():
@@ -154,7 +154,9 @@ def sales_fact(
     # adaptive execution splits an order id that turns out to be hot.
     customers = order_customers.select("order_id", "customer_id", "region").distinct()
     brand_rows = broadcast_if_small(brands.select("sku", "brand").distinct())
-    merchant_rows = broadcast_if_small(merchants.select("merchant_id", "merchant_name").distinct())
+    # the id fills in for a missing name first, so a merchant also stored under its id isn't doubled
+    names = F.coalesce("merchant_name", "merchant_id").alias("merchant_name")
+    merchant_rows = broadcast_if_small(merchants.select("merchant_id", names).distinct())
     category_rows = broadcast_if_small(
         item_categories.select("item_category_id", "item_category_name").distinct()
     )

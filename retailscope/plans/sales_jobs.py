@@ -62,8 +62,12 @@ def sales_fact_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repaired_order_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The order-to-customer table after the region repair, as written by the fact build."""
-    return read_written(spark, f"{_built_dir(spark, source_dir)}/{REPAIRED_CUSTOMERS_DIR}", ORDER_CUSTOMERS)
+    """The order-to-customer table after the region repair, written as a new table."""
+
+    def build(out: str) -> None:
+        write_table(repair_regions(read_table(spark, source_dir, "order_customers")), out)
+
+    return read_written(spark, built_once(spark, REPAIRED_CUSTOMERS_DIR, source_dir, build), ORDER_CUSTOMERS)
 
 
 def invalid_line_table(spark: SparkSession, source_dir: str) -> DataFrame:

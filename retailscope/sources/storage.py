@@ -15,6 +15,7 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_SUBDIR = "retailscope"
 
@@ -63,18 +64,26 @@ def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-_built: dict[tuple[str, str, str], str] = {}
+_built: dict[tuple[str, str, str, str], str] = {}
+
+
+def source_state(spark: SparkSession, source_dir: str) -> str:
+    """Changes when any file of the folder is added, removed or rewritten. Lists the files without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_dir)
+    parts = F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))
+    return str(files.agg(F.count("*"), parts).first())
 
 
 def built_once(spark: SparkSession, job: str, source_dir: str, build) -> str:
-    """Run ``build(run_dir)`` once per application and source folder.
+    """Run ``build(run_dir)`` once per application and state of the source folder.
 
     Several reports read the same derived table (the sales fact, the parsed
     offers, the funnel events). Within one Spark application the table is
     written once to the shared folder and every later report reads it, the
-    way a scheduled pipeline materialises a table for its consumers.
+    way a scheduled pipeline materialises a table for its consumers. When the
+    source's files have changed, the table is built anew.
     """
-    key = (spark.sparkContext.applicationId, job, source_dir)
+    key = (spark.sparkContext.applicationId, job, source_dir, source_state(spark, source_dir))
     with _built_lock:
         path = _built.get(key)
         if path is None:
