@@ -181,3 +181,84 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
         "cohort_month", "months_since", size.alias("cohort_customers"), "active_customers",
         dround(pct("active_customers", size), 2).alias("retention_pct"),
     ).orderBy("cohort_month", "months_since")
+
+
+def cohort_retention_by_region(fact: DataFrame) -> DataFrame:
+    """:func:`cohort_retention` split by the region of each customer's first order.
+
+    The first order is that of the earliest line, ties by order id and then by
+    region, a NULL region last. Later orders from elsewhere stay with it.
+    """
+    first = F.min(F.struct("updated_at", "order_id", F.col("region").isNull().alias("unknown"), "region"))
+    months = (
+        fact.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id").agg(F.collect_set("year_month").alias("months"), first.alias("first"))
+    )
+    active = months.select(F.array_min("months").alias("cohort_month"), "first.region", F.explode("months").alias("month"))
+    counts = active.groupBy("cohort_month", "region", month_boundaries("month", "cohort_month").alias("months_later")).agg(
+        F.count(F.lit(1)).alias("active_customers")
+    )
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month", "region"))  # all are active in month 0
+    return counts.select(
+        "cohort_month", "region", "months_later", size.alias("cohort_size"), "active_customers",
+        dround(pct("active_customers", size), 2).alias("retention_pct"),
+    )
+
+
+def customer_measures(fact: DataFrame) -> DataFrame:
+    """Days since the last purchase, orders and net sales (exact) of every known customer."""
+    day = F.to_date("updated_at")
+    latest = fact.select(F.max(day)).scalar()
+    per_customer = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max(day).alias("last_day"), F.count_distinct("order_id").alias("order_count"), F.sum("net_sales").alias("net_sales")
+    )
+    return per_customer.select("customer_id", F.datediff(latest, "last_day").alias("recency_days"), "order_count", "net_sales")
+
+
+# Values are ranked in ranges of this width, each of which holds few distinct amounts in cents.
+RANK_RANGE = 1000
+
+
+def fifth_limits(values: DataFrame) -> DataFrame:
+    """One row with the values that end the lowest one, two, three and four fifths of the column ``value``.
+
+    NULL is the lowest value. Equal values are counted before they are ranked,
+    and each range of values is ranked by itself, so no task holds all of them.
+    """
+    counted = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).withColumn("range", F.floor(F.col("value") / RANK_RANGE))
+    ranges = counted.groupBy("range").agg(F.sum("n").alias("in_range"))
+    ranges = ranges.select(
+        F.col("range").alias("of_range"),
+        (F.sum("in_range").over(Window.orderBy("range")) - F.col("in_range")).alias("before"),
+        F.sum("in_range").over(Window.partitionBy()).alias("total"),
+    )
+    ranked = counted.join(ranges, F.col("range").eqNullSafe(F.col("of_range"))).withColumn(
+        "upto", F.col("before") + F.sum("n").over(Window.partitionBy("range").orderBy("value"))
+    )
+
+    def limit(k: int):
+        nth = F.expr(f"({k} * total + 4) div 5")
+        return F.max(F.when((F.col("upto") - F.col("n") < nth) & (nth <= F.col("upto")), F.col("value")))
+
+    return ranked.agg(F.array(*map(limit, range(1, 5))).alias("limits"))
+
+
+def customer_rfm_scores(measures: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 for recency, frequency and net sales, by the share of customers that are worse.
+
+    ``measures`` is a stored table of :func:`customer_measures`, as it is read
+    several times. A customer worse than whom are k fifths of all gets 1 + k.
+    """
+
+    def score(value):
+        limits = fifth_limits(measures.select(value.alias("value"))).scalar()
+        above = [F.coalesce(value > limits[k], value.isNotNull()).cast("int") for k in range(4)]
+        return F.lit(1) + above[0] + above[1] + above[2] + above[3]
+
+    sales = F.round("net_sales", 2)
+    return measures.select(
+        "customer_id", "recency_days", "order_count", sales.cast("double").alias("net_sales"),
+        score(-F.col("recency_days")).alias("recency_score"),
+        score(F.col("order_count")).alias("frequency_score"),
+        score(sales).alias("monetary_score"),
+    )

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DecimalType,
@@ -75,6 +75,8 @@ PARSED_SCHEMA = StructType([
 
 # Means of prices and stocks keep this many decimals.
 MEAN = DecimalType(38, 12)
+# One merchant's mean price in a cell, with room for sums and products over the cell.
+CELL_MEAN = DecimalType(27, 12)
 
 
 def _levels(path):
@@ -295,41 +297,45 @@ def category_price_gaps(
     ).limit(k)
 
 
-def merchant_price_gaps_all(parsed: DataFrame) -> DataFrame:
-    """Price gap against competitors for every named merchant taken in turn as the focal one.
+def focal_cells(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every named merchant's mean price in each cell that it shares with another named merchant.
 
     Per cell the named merchants' mean prices are summed once (a window over
     the cell, which holds one row per merchant); each merchant's competitor
     mean is then (sum - own) / (count - 1), exact in decimals. No pairs of
-    merchants are formed.
+    merchants are formed. Adds ``focal_price``, ``competitor_price``,
+    ``price_gap``, ``price_ratio`` and ``cheaper``.
     """
-    keys = ["period", "sku"]
-    means = merchant_means(parsed, keys, "last_price")
+    means = merchant_means(parsed, keys, "last_price").withColumn("focal_price", F.col("merchant_mean").cast(CELL_MEAN))
     cell = Window.partitionBy(*keys)
     named = F.col("merchant_name").isNotNull()
-    named_mean = F.when(named, F.col("merchant_mean"))
+    named_mean = F.when(named, F.col("focal_price"))
     with_cell = means.select(
-        *keys, "merchant_name", "merchant_mean",
+        *keys, "merchant_name", "focal_price",
         F.count(F.when(named, F.lit(1))).over(cell).alias("merchant_count"),
-        F.sum(named_mean).over(cell).alias("mean_sum"),
-        F.count(named_mean).over(cell).alias("mean_count"),
-    )
-    focal = with_cell.where(named & F.col("merchant_mean").isNotNull() & (F.col("merchant_count") >= 2))
-    competitor = F.try_divide(
-        F.col("mean_sum") - F.col("merchant_mean"), (F.col("mean_count") - 1).cast(MEAN)
+        (F.sum(named_mean).over(cell) - F.col("focal_price")).alias("others_sum"),
+        (F.count(named_mean).over(cell) - 1).cast(DecimalType(10, 0)).alias("others"),
     )
-    rows = focal.select(
-        "merchant_name", "sku",
-        (F.col("merchant_mean") - competitor).alias("gap"),
-        safe_ratio(F.col("merchant_mean"), competitor).alias("ratio"),
-        # Rounded like the band comparisons, so float noise cannot make an equal price cheaper.
-        (F.round(safe_ratio(F.col("merchant_mean"), competitor), BAND_DIGITS) < 1).alias("cheaper"),
+    focal = with_cell.where(named & F.col("focal_price").isNotNull() & (F.col("merchant_count") >= 2))
+    competitor = F.try_divide(F.col("others_sum"), F.col("others").cast(MEAN))
+    # Sums are compared, not ratios, so a cent counts at any price; a repeating decimal's last digits don't.
+    below = F.signum(F.round(F.col("others_sum") - F.col("focal_price") * F.col("others"), 9))
+    return focal.select(
+        *keys, "merchant_name", "focal_price",
+        competitor.alias("competitor_price"),
+        (F.col("focal_price") - competitor).alias("price_gap"),
+        safe_ratio("focal_price", competitor).alias("price_ratio"),
+        (below * F.signum("others_sum") > 0).alias("cheaper"),
     )
-    agg = rows.groupBy("merchant_name").agg(
+
+
+def merchant_price_gaps_all(parsed: DataFrame) -> DataFrame:
+    """Price gap against competitors for every named merchant taken in turn as the focal one."""
+    agg = focal_cells(parsed, ["period", "sku"]).groupBy("merchant_name").agg(
         F.count(F.lit(1)).alias("cells"),
         F.count_distinct("sku").alias("sku_count"),
-        F.avg("gap").alias("avg_price_gap"),
-        F.avg("ratio").alias("avg_price_ratio"),
+        F.avg("price_gap").alias("avg_price_gap"),
+        F.avg("price_ratio").alias("avg_price_ratio"),
         F.count_if(F.col("cheaper")).alias("cheaper_cells"),
     )
     return agg.select(
@@ -340,6 +346,21 @@ def merchant_price_gaps_all(parsed: DataFrame) -> DataFrame:
     )
 
 
+def merchant_category_price_gaps_all(parsed: DataFrame) -> DataFrame:
+    """:func:`category_price_gaps` for every named merchant taken in turn as the focal one, all categories kept."""
+    cells = focal_cells(parsed, ["period", "sku", "category_l1", "category_l2", "category_l3"])
+    agg = cells.groupBy("merchant_name", "category_l1", "category_l2").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count_distinct("sku").alias("sku_count"),
+        *[F.avg(c).alias(f"avg_{c}") for c in ("focal_price", "competitor_price", "price_gap", "price_ratio")],
+    )
+    return agg.select(
+        "merchant_name", "category_l1", "category_l2", "observations", "sku_count",
+        *[dround(f"avg_{c}", 2).alias(f"avg_{c}") for c in ("focal_price", "competitor_price", "price_gap")],
+        dround("avg_price_ratio", 3).alias("avg_price_ratio"),
+    )
+
+
 def period_stock_share(parsed: DataFrame, focal: str = DEFAULT_FOCAL) -> DataFrame:
     """Per period and SKU: the focal merchant's share of all merchants' mean stock.
 
@@ -438,6 +459,17 @@ def merchant_stock_share_all(parsed: DataFrame, dominant_at: float = 70.0) -> Da
     )
 
 
+def price_class(price: str, lowest: str, mean: str) -> Column:
+    """Where a price stands between the lowest and the mean one, compared at 6 decimals."""
+    own, low, middle = (F.round(F.col(c), BAND_DIGITS) for c in (price, lowest, mean))
+    return (
+        F.when(own == low, F.lit(POSITION_CHEAPEST))
+        .when(own < middle, F.lit(POSITION_BELOW))
+        .when(own == middle, F.lit(POSITION_AVERAGE))
+        .otherwise(F.lit(POSITION_ABOVE))
+    )
+
+
 def price_position(parsed: DataFrame, focal: str = DEFAULT_FOCAL) -> DataFrame:
     """Classify the focal merchant's all-time mean price on each contested SKU.
 
@@ -456,15 +488,7 @@ def price_position(parsed: DataFrame, focal: str = DEFAULT_FOCAL) -> DataFrame:
         F.max(F.when(name == focal, F.col("merchant_mean"))).alias("focal_price"),
         F.count_if(name == focal).alias("_focal_rows"),
     ).where((F.col("merchants") >= 2) & (F.col("_focal_rows") > 0))
-    f = F.round(F.col("focal_price"), BAND_DIGITS)
-    lo = F.round(F.col("min_price"), BAND_DIGITS)
-    mean = F.round(F.col("avg_price"), BAND_DIGITS)
-    position = (
-        F.when(f == lo, F.lit(POSITION_CHEAPEST))
-        .when(f < mean, F.lit(POSITION_BELOW))
-        .when(f == mean, F.lit(POSITION_AVERAGE))
-        .otherwise(F.lit(POSITION_ABOVE))
-    )
+    position = price_class("focal_price", "min_price", "avg_price")
     agg = per_sku.groupBy(position.alias("price_position")).agg(F.count(F.lit(1)).alias("sku_count"))
     # At most four classes: the grand total is a window over a tiny result.
     total = F.sum("sku_count").over(Window.partitionBy())
@@ -491,15 +515,7 @@ def merchant_price_position_all(parsed: DataFrame) -> DataFrame:
         F.min("merchant_mean").over(per_sku).alias("min_price"),
         F.avg("merchant_mean").over(per_sku).alias("avg_price"),
     ).where(name.isNotNull() & (F.col("merchants") >= 2))
-    f = F.round(F.col("merchant_mean"), BAND_DIGITS)
-    lo = F.round(F.col("min_price"), BAND_DIGITS)
-    mean = F.round(F.col("avg_price"), BAND_DIGITS)
-    position = (
-        F.when(f == lo, F.lit(POSITION_CHEAPEST))
-        .when(f < mean, F.lit(POSITION_BELOW))
-        .when(f == mean, F.lit(POSITION_AVERAGE))
-        .otherwise(F.lit(POSITION_ABOVE))
-    )
+    position = price_class("merchant_mean", "min_price", "avg_price")
     agg = with_sku.groupBy("merchant_name", position.alias("price_position")).agg(F.count(F.lit(1)).alias("sku_count"))
     # At most four rows per merchant: the merchant total is a window over a small result.
     total = F.sum("sku_count").over(Window.partitionBy("merchant_name"))
@@ -508,6 +524,36 @@ def merchant_price_position_all(parsed: DataFrame) -> DataFrame:
     ).orderBy("merchant_name", F.col("sku_count").desc(), "price_position")
 
 
+def discounted_price_competition(parsed: DataFrame, focal: str = DEFAULT_FOCAL) -> DataFrame:
+    """The focal merchant's discounted price and discount on each contested SKU, against all merchants.
+
+    Shows beside it where the focal list price stands, so that SKUs on which
+    discounts change the position stand out. Each merchant counts once per
+    SKU, by its all-time means; a NULL name takes part as a merchant.
+    """
+    means = parsed.groupBy("sku", "merchant_name").agg(
+        F.avg(F.col("last_price").cast(MEAN)).alias("list"),
+        F.avg(F.col("discounted_price").cast(MEAN)).alias("discounted"),
+        F.avg("discount_pct").alias("discount"),
+    )
+    is_focal = F.col("merchant_name") == focal
+    per_sku = means.groupBy("sku").agg(
+        F.count("merchant_name").alias("merchant_count"),
+        F.count_if(is_focal).alias("focal_rows"),
+        *[F.max(F.when(is_focal, F.col(c))).alias(f"focal_{c}") for c in ("list", "discounted", "discount")],
+        *[F.min(c).alias(f"min_{c}") for c in ("list", "discounted")],
+        *[F.avg(c).alias(f"avg_{c}") for c in ("list", "discounted", "discount")],
+    )
+    return per_sku.where("merchant_count >= 2 AND focal_rows > 0").select(
+        "sku", "merchant_count",
+        *[F.col(f"{kind}_discounted").cast("double").alias(f"{kind}_discounted_price") for kind in ("focal", "min", "avg")],
+        F.col("focal_discount").alias("focal_discount_pct"),
+        F.col("avg_discount").alias("avg_discount_pct"),
+        price_class("focal_list", "min_list", "avg_list").alias("list_position"),
+        price_class("focal_discounted", "min_discounted", "avg_discounted").alias("discounted_position"),
+    )
+
+
 def daily_sku_prices(parsed: DataFrame, focal: str = DEFAULT_FOCAL) -> DataFrame:
     """Daily spread of every SKU's price across its merchants."""
     keys = ["day_bucket", "sku"]

@@ -78,3 +78,8 @@ def page_view_quality_checks(spark: SparkSession, source_dir: str, out_dir: str
     target = out_dir or new_run_dir(spark, "page_view_quality_checks")
     write_table(FN.page_view_quarantine(read_table(spark, source_dir, "page_views")), target, partition_by=("check",))
     return check_counts(spark.read.parquet(target), FN.PAGE_VIEW_CHECKS)
+
+
+def page_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where visitors go next from each app page, or whether their session ends there."""
+    return FN.page_transitions(read_table(spark, source_dir, "page_views"))

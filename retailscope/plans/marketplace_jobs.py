@@ -129,3 +129,13 @@ def merchant_price_position_all(spark: SparkSession, source_dir: str) -> DataFra
 def daily_sku_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily price spread of every SKU across its merchants."""
     return M.daily_sku_prices(parsed_offers(spark, source_dir))
+
+
+def merchant_category_price_gaps_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean price gap per top two category levels for every merchant taken as the focal one."""
+    return M.merchant_category_price_gaps_all(parsed_offers(spark, source_dir))
+
+
+def discounted_price_competition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The focal merchant's discounts on contested SKUs, and whether they change its price position."""
+    return M.discounted_price_competition(parsed_offers(spark, source_dir))

@@ -21,7 +21,7 @@ from retailscope.operators.sales import (
     repair_regions,
     sales_fact,
 )
-from retailscope.sources.storage import built_once, read_written, write_table
+from retailscope.sources.storage import built_once, new_run_dir, read_written, write_table
 from retailscope.sources.tables import ORDER_CUSTOMERS, ORDER_LINES, read_sales_inputs, read_table
 
 FACT_DIR = "fact"
@@ -119,8 +119,6 @@ def unnamed_merchant_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_quality_checks(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each sales data-quality problem; the rows behind them go to a quarantine table."""
-    from retailscope.sources.storage import new_run_dir
-
     target = out_dir or new_run_dir(spark, "sales_quality_checks")
     quarantine = quality.sales_quarantine(
         read_table(spark, source_dir, "order_lines"),
@@ -223,6 +221,19 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.cohort_retention(sales_fact_table(spark, source_dir))
 
 
+def cohort_retention_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort retention split by the region of each customer's first order."""
+    return customers.cohort_retention_by_region(sales_fact_table(spark, source_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and sales scores of every customer, for segmentation."""
+    measures = customers.customer_measures(sales_fact_table(spark, source_dir))
+    path = new_run_dir(spark, "customer_measures")
+    write_table(measures, path)
+    return customers.customer_rfm_scores(read_written(spark, path, measures.schema))
+
+
 def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers with at least two distinct orders in 2018."""
     return customers.repeat_customers(sales_fact_table(spark, source_dir))

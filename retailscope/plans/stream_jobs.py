@@ -3,8 +3,8 @@
 Each job starts, or resumes from its checkpoint, a Structured Streaming query
 with an available-now trigger, waits until the feed is consumed, and returns
 the table it maintains. Without ``out_dir`` the job keeps one folder per
-application and source under the shared folder, so a later run processes
-only new files. The funnel events and session paths are defined over the
+source under the shared folder, so a later run, also in a new process,
+processes only new files. The funnel events and session paths are defined over the
 deduplicated views that the page-view ingestion maintains.
 """
 

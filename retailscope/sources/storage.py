@@ -3,13 +3,14 @@
 Jobs write to the shared folder the cluster names in ``spark.checkpoint.dir``
 (the same folder Spark uses for checkpoints, reachable from every executor).
 Each job run writes into a fresh folder of its own, so a run never overwrites
-or deletes anything it did not make. Reading a written table back cuts the
+or deletes anything it did not make; only a stream returns to its folder. Reading a written table back cuts the
 lineage: a lost executor then costs a re-read of parquet, not a recomputation
 of the whole job.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import threading
 import uuid
@@ -93,17 +94,11 @@ def built_once(spark: SparkSession, job: str, source_dir: str, build) -> str:
         return path
 
 
-_stream_dirs: dict[tuple[str, str, str], str] = {}
-
-
 def stream_dir(spark: SparkSession, job: str, source_dir: str) -> str:
-    """The folder of a streaming job (its checkpoint and tables) for this application and source.
+    """The folder of a streaming job (its checkpoint and tables) for this source.
 
-    Every run of the job in the same application resumes from that folder's
-    checkpoint and processes only what arrived since.
+    It depends on the job and the source alone, so a run in a new process
+    resumes from the checkpoint and processes only what arrived since.
     """
-    key = (spark.sparkContext.applicationId, job, source_dir)
-    with _built_lock:
-        if key not in _stream_dirs:
-            _stream_dirs[key] = new_run_dir(spark, job)
-        return _stream_dirs[key]
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/{OUTPUT_SUBDIR}/{job}/{source}"

@@ -17,12 +17,12 @@ def _norm(v):
 
 def _key(row):
     return tuple(
-        (0, "") if v is None else (1, f"{round(v, 1):.1f}") if isinstance(v, float) else (1, str(v))
+        (0, "") if v is None else (1, f"{v:.6g}") if isinstance(v, float) else (1, str(v))
         for v in row
     )
 
 
-def assert_same_rows(spark_rows, duck_rows, tolerance: float = 0.011) -> None:
+def assert_same_rows(spark_rows, duck_rows, tolerance: float = 1e-9) -> None:
     ours = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
     theirs = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_key)
     assert len(ours) == len(theirs), f"row count {len(ours)} != {len(theirs)}"
