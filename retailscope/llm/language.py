@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 ROWS_PER_LANGUAGE = 500
 MAX_ROWS = 20_000
 
+#: Parts in which the rows of a language are first chosen from.
+KEY_PARTS = 64
+
 #: Three-byte sequences are hashed into this many counts.
 FEATURES = 2048
 
@@ -103,9 +106,12 @@ def train(docs: DataFrame, labelled: Column) -> LanguageModel | None:
     if not n_languages:
         return None
     each = max(1, min(ROWS_PER_LANGUAGE, MAX_ROWS // n_languages))
-    keyed = known.select("lang", F.xxhash64("doc_id", "text").alias("key"))
-    order = Window.partitionBy("lang").orderBy("key")  # only the first rows of each task and language are shuffled
-    chosen = keyed.withColumn("n", F.row_number().over(order)).where(F.col("n") <= each).select("key").distinct()
+    chosen = known.select("lang", F.xxhash64("doc_id", "text").alias("key")).withColumn("part", F.pmod("key", F.lit(KEY_PARTS)))
+    # the first of each part, then the first of those: no task gets keys from all input files
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy("key")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= each)
+    chosen = chosen.select("key").distinct()
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
