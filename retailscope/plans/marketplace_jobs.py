@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailscope.operators import marketplace as M
+from retailscope.operators import price_leadership
 from retailscope.operators.quality import check_counts
 from retailscope.sources.storage import built_once, new_run_dir, read_written, write_table
 from retailscope.sources.tables import read_table
@@ -139,3 +140,8 @@ def merchant_category_price_gaps_all(spark: SparkSession, source_dir: str) -> Da
 def discounted_price_competition(spark: SparkSession, source_dir: str) -> DataFrame:
     """The focal merchant's discounts on contested SKUs, and whether they change its price position."""
     return M.discounted_price_competition(parsed_offers(spark, source_dir))
+
+
+def cheapest_seller_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of the time each merchant was the cheapest seller of the SKUs it competed on."""
+    return price_leadership.cheapest_seller_time(parsed_offers(spark, source_dir))

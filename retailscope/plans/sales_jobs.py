@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from retailscope.operators import customers, quality, sales_reports
+from retailscope.operators import baskets, customers, quality, sales_reports
 from retailscope.operators.sales import (
     DEFAULT_REGION_REPAIRS,
     FACT_SCHEMA,
@@ -263,3 +263,8 @@ def customer_type_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """New and existing active customers for every month taken as the latest."""
     return customers.customer_type_trend(sales_fact_table(spark, source_dir))
 
+
+
+def skus_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of SKUs bought in the same order, with support, confidence and lift."""
+    return baskets.skus_bought_together(sales_fact_table(spark, source_dir))
