@@ -23,6 +23,7 @@ from retailscope.functions.dates import hour_floor
 from retailscope.functions.labels import JOURNEYS, OTHER_JOURNEY, PAGE_STEPS, lookup
 from retailscope.functions.numbers import dround, pct
 from retailscope.functions.text import percent_text
+from retailscope.operators.checks import failed_checks, later_copies
 from retailscope.operators.joins import broadcast_if_small
 
 VIEW_COLUMNS = ("event_id", "anonymous_id", "session_id", "member_id", "channel", "page", "event_time", "loaded_at")
@@ -265,8 +266,9 @@ LATE_VIEW_HOURS = 1
 def page_view_quarantine(views: DataFrame, late_hours: int = LATE_VIEW_HOURS) -> DataFrame:
     """Raw page views behind each defect the funnel guards against, tagged by check.
 
-    One row per counted unit: a view failing several checks appears once per
-    check, and for a redelivered event id the extra copies are the units.
+    A view failing several checks appears once per check. For a redelivered
+    event id, the copies after the first that arrived are counted; equal
+    copies are one row with their ``row_count``.
     """
     page = F.col("page")
     trimmed = F.trim(page)
@@ -279,23 +281,11 @@ def page_view_quarantine(views: DataFrame, late_hours: int = LATE_VIEW_HOURS) ->
         "missing_session": F.col("session_id").isNull(),
         "late_view": F.col("loaded_at") > F.col("event_time") + F.make_dt_interval(F.lit(0), F.lit(late_hours)),
     }
-    record = F.to_json(F.struct(*[F.col(c) for c in views.columns]))
-    tags = F.filter(
-        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks.items()]),
-        lambda x: x.isNotNull(),
-    )
-    row_checks = views.select(F.explode(tags).alias("check"), record.alias("record"))
-    copies = views.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
-    ).where(F.col("copies") > 1)
-    extra = copies.select(
-        F.lit("redelivered_view").alias("check"),
-        F.to_json(F.struct("event_id", "copies", "first_loaded_at", "last_loaded_at")).alias("record"),
-        F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("_copy"),
-    ).drop("_copy")
-    return row_checks.unionByName(extra)
+    record = F.to_json(F.struct(*views.columns)).alias("record")
+    # loaded_at leads, so that the first copy is the one that the funnel keeps
+    copies = later_copies(views.select("event_id", "loaded_at", *[c for c in VIEW_COLUMNS if c not in ("event_id", "loaded_at")]), ["event_id"])
+    redelivered = failed_checks({"redelivered_view": F.col("row_count")})
+    return views.select(F.inline(failed_checks(checks)), record).unionByName(copies.select(F.inline(redelivered), record))
 
 
 def page_transitions(views: DataFrame) -> DataFrame:

@@ -46,6 +46,7 @@ from retailscope.functions.labels import (
 )
 from retailscope.functions.numbers import PRICE, dround, parse_decimal, parse_integer, pct, safe_ratio
 from retailscope.functions.sketches import DEFAULT_LG_K, approx_distinct
+from retailscope.operators.checks import failed_checks, later_copies
 
 DEFAULT_FOCAL = "Merchant A"
 
@@ -582,10 +583,11 @@ OFFER_CHECKS = (
 
 
 def offer_quarantine(offers: DataFrame) -> DataFrame:
-    """Raw offers behind each readability check, one row per counted unit, tagged by check.
+    """Raw offers behind each readability check, tagged by check.
 
     A row can fail several checks and then appears once per check. For
-    redelivered rows the extra copies are the counted units.
+    redelivered rows the copies after the first that arrived are counted;
+    equal copies are one row with their ``row_count``.
     """
     last, discounted = _price_parts(F.col("price_pair"))
     pair = F.col("price_pair")
@@ -599,19 +601,7 @@ def offer_quarantine(offers: DataFrame) -> DataFrame:
         "missing_shipping": F.col("shipment_raw").isNull(),
         "short_category": path.isNotNull() & (F.size(F.split(path, ":")) < 3),
     }
-    record = F.to_json(F.struct(*[F.col(c) for c in offers.columns]))
-    tags = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]), lambda x: x.isNotNull()
-    )
-    row_checks = offers.select(F.explode(tags).alias("check"), record.alias("record"))
-    copies = offers.groupBy(*SUBMISSION_COLUMNS).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
-    ).where(F.col("copies") > 1)
-    extra = copies.select(
-        F.lit("redelivered_row").alias("check"),
-        F.to_json(F.struct(*SUBMISSION_COLUMNS, "copies", "first_loaded_at", "last_loaded_at")).alias("record"),
-        F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("_copy"),
-    ).drop("_copy")
-    return row_checks.unionByName(extra)
+    record = F.to_json(F.struct(*offers.columns)).alias("record")
+    redelivered = failed_checks({"redelivered_row": F.col("row_count")})
+    copies = later_copies(offers.select(*SUBMISSION_COLUMNS, "loaded_at"), SUBMISSION_COLUMNS)
+    return offers.select(F.inline(failed_checks(checks)), record).unionByName(copies.select(F.inline(redelivered), record))

@@ -6,13 +6,12 @@ dirt the sales fact later removes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailscope.functions.numbers import parse_comma_decimal
 from retailscope.functions.sketches import DEFAULT_LG_K, approx_distinct
+from retailscope.operators.checks import check_counts, failed_checks, later_copies
 from retailscope.operators.joins import broadcast_if_small
 from retailscope.operators.sales import AMOUNT_COLUMNS, DEFAULT_REGION_REPAIRS, unreadable_amount_reason
 
@@ -83,24 +82,15 @@ def region_order_counts(order_customers: DataFrame, approximate: bool = False, l
 SALES_CHECKS = ("negative_return", "misspelt_region", "unnamed_merchant", "repeated_line", "unparseable_amount")
 
 
-def _tagged(df: DataFrame, check: str, table: str) -> DataFrame:
-    return df.select(
-        F.lit(check).alias("check"),
-        F.lit(table).alias("source_table"),
-        F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("record"),
-    )
-
-
 def sales_quarantine(
     order_lines: DataFrame,
     order_customers: DataFrame,
     merchants: DataFrame,
     region_repairs: dict[str, str] | None = None,
 ) -> DataFrame:
-    """The raw rows behind each sales check, one row per counted unit, tagged by check.
+    """The raw rows behind each sales check, tagged by check, each with its ``row_count``.
 
-    For repeated lines the extra copies are the counted units: a line stored
-    three times contributes two rows.
+    For repeated lines the copies beyond the first are the counted units.
     """
     repairs = DEFAULT_REGION_REPAIRS if region_repairs is None else region_repairs
     lines = order_lines.select(*RAW_LINE_COLUMNS)
@@ -115,33 +105,20 @@ def sales_quarantine(
     unnamed_times = F.when(positive_sales, F.coalesce(F.col("_nameless_rows"), F.lit(1))).otherwise(F.lit(0))
     reason = unreadable_amount_reason()
     line_checks = {
-        "negative_return": F.coalesce(parse_comma_decimal("return_raw") < 0, F.lit(False)),
+        "negative_return": parse_comma_decimal("return_raw") < 0,
         "unparseable_amount": reason.isNotNull(),
+        "unnamed_merchant": unnamed_times,
     }
-    tags = F.concat(
-        F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in line_checks.items()]), lambda x: x.isNotNull()),
-        F.array_repeat(F.lit("unnamed_merchant"), unnamed_times.cast("int")),
-    )
-    record = F.to_json(F.struct(*RAW_LINE_COLUMNS, reason.alias("reason")))
-    tagged_lines = with_merchant.select(
-        F.explode(tags).alias("check"), F.lit("order_lines").alias("source_table"), record.alias("record")
-    )
-    misspelt = _tagged(order_customers.where(F.col("region").isin(list(repairs))), "misspelt_region", "order_customers")
-    copies = lines.groupBy(*RAW_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    extra = copies.select(*RAW_LINE_COLUMNS, "copies", F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("copy"))
-    repeated = _tagged(extra, "repeated_line", "order_lines")
-    return tagged_lines.unionByName(misspelt).unionByName(repeated)
-
-
-def check_counts(quarantine: DataFrame, checks: Iterable[str]) -> DataFrame:
-    """One row per check, every check present, counting its quarantined rows."""
-    names = list(checks)
-    counts = quarantine.agg(*[F.count_if(F.col("check") == n).alias(f"c{i}") for i, n in enumerate(names)])
-    rows = F.array(*[
-        F.struct(F.lit(n).alias("check"), F.col(f"c{i}").alias("row_count"), F.lit(i).alias("ord"))
-        for i, n in enumerate(names)
-    ])
-    return counts.select(F.inline(rows)).orderBy("ord").select("check", F.col("row_count").cast("bigint"))
+
+    def tagged(rows: DataFrame, checks: Column, table: str, *record: str | Column) -> DataFrame:
+        return rows.select(F.inline(checks), F.lit(table).alias("source_table"), F.to_json(F.struct(*record)).alias("record"))
+
+    failing = tagged(with_merchant, failed_checks(line_checks), "order_lines", *RAW_LINE_COLUMNS, reason.alias("reason"))
+    misspelt = failed_checks({"misspelt_region": F.col("region").isin(list(repairs))})
+    copies = failed_checks({"repeated_line": F.col("row_count")})
+    return failing.unionByName(
+        tagged(order_customers, misspelt, "order_customers", *order_customers.columns)
+    ).unionByName(tagged(later_copies(lines, RAW_LINE_COLUMNS), copies, "order_lines", *RAW_LINE_COLUMNS))
 
 
 __all__ = [

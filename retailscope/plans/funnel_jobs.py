@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from retailscope.operators import funnel as FN
-from retailscope.operators.quality import check_counts
+from retailscope.operators.checks import check_counts
 from retailscope.sources.storage import built_once, new_run_dir, read_written, write_table
 from retailscope.sources.tables import PAGE_VIEWS, read_table
 

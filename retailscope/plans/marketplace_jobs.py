@@ -1,8 +1,9 @@
 """Marketplace jobs: parse the raw feed once, then run the competition reports.
 
-Every job takes ``(spark, source_dir)`` and returns a DataFrame. The parsed
-offers are written once per application to the shared folder and the reports
-read them back, so the deduplication of redelivered rows runs once.
+Every job takes ``(spark, source_dir)`` and returns a DataFrame. Options such
+as the ``focal`` merchant go to the report of the same name. The parsed offers
+are written once to the shared folder and the reports read them back, so the
+deduplication of redelivered rows runs once.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailscope.operators import marketplace as M
 from retailscope.operators import price_leadership
-from retailscope.operators.quality import check_counts
+from retailscope.operators.checks import check_counts
 from retailscope.sources.storage import built_once, new_run_dir, read_written, write_table
 from retailscope.sources.tables import read_table
 
@@ -24,7 +25,7 @@ def build_parsed_offers(spark: SparkSession, source_dir: str, out_dir: str, peri
 
 
 def parsed_offers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Parsed offers with exact decimal prices, built once per application."""
+    """Parsed offers with exact decimal prices, built once for each state of the source."""
     path = built_once(spark, "parsed_offers", source_dir, lambda out: build_parsed_offers(spark, source_dir, out))
     return read_written(spark, path, M.PARSED_SCHEMA)
 
@@ -56,14 +57,14 @@ def approx_merchant_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.merchant_activity(parsed_offers(spark, source_dir), approximate=True)
 
 
-def period_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+def period_activity(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Per 3-hour period: active merchants and the focal merchant's submissions."""
-    return M.period_activity(parsed_offers(spark, source_dir))
+    return M.period_activity(parsed_offers(spark, source_dir), **options)
 
 
-def period_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+def period_price_index(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Per period and SKU: the focal merchant's mean price and its competitors' mean."""
-    idx = M.period_price_index(parsed_offers(spark, source_dir))
+    idx = M.period_price_index(parsed_offers(spark, source_dir), **options)
     return idx.select(
         "period", "sku", "merchant_count",
         idx.focal_price.cast("double").alias("focal_price"),
@@ -71,19 +72,19 @@ def period_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def top_price_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_price_gaps(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Cells where the focal merchant's price sits furthest above its competitors."""
-    return M.top_price_gaps(parsed_offers(spark, source_dir))
+    return M.top_price_gaps(parsed_offers(spark, source_dir), **options)
 
 
-def price_strategy_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+def price_strategy_distribution(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """How the focal merchant's contested cells spread over the pricing bands."""
-    return M.price_strategy_distribution(parsed_offers(spark, source_dir))
+    return M.price_strategy_distribution(parsed_offers(spark, source_dir), **options)
 
 
-def category_price_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_price_gaps(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Mean focal price gap per top two category levels."""
-    return M.category_price_gaps(parsed_offers(spark, source_dir))
+    return M.category_price_gaps(parsed_offers(spark, source_dir), **options)
 
 
 def merchant_price_gaps_all(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,9 +92,9 @@ def merchant_price_gaps_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.merchant_price_gaps_all(parsed_offers(spark, source_dir))
 
 
-def period_stock_share(spark: SparkSession, source_dir: str) -> DataFrame:
+def period_stock_share(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Per period and SKU: the focal merchant's share of the offered stock."""
-    cells = M.period_stock_share(parsed_offers(spark, source_dir))
+    cells = M.period_stock_share(parsed_offers(spark, source_dir), **options)
     return cells.select(
         "period", "sku", "merchant_count",
         cells.focal_stock.cast("double").alias("focal_stock"),
@@ -102,14 +103,14 @@ def period_stock_share(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def sku_stock_share(spark: SparkSession, source_dir: str) -> DataFrame:
+def sku_stock_share(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """SKUs where the focal merchant holds the largest mean stock share."""
-    return M.sku_stock_share(parsed_offers(spark, source_dir))
+    return M.sku_stock_share(parsed_offers(spark, source_dir), **options)
 
 
-def stock_position_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
+def stock_position_portfolio(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """How the focal merchant's SKUs spread over five stock-share tiers."""
-    return M.stock_position_portfolio(parsed_offers(spark, source_dir))
+    return M.stock_position_portfolio(parsed_offers(spark, source_dir), **options)
 
 
 def merchant_stock_share_all(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,9 +118,9 @@ def merchant_stock_share_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.merchant_stock_share_all(parsed_offers(spark, source_dir))
 
 
-def price_position(spark: SparkSession, source_dir: str) -> DataFrame:
+def price_position(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """The focal merchant's mean price per contested SKU against cheapest and mean."""
-    return M.price_position(parsed_offers(spark, source_dir))
+    return M.price_position(parsed_offers(spark, source_dir), **options)
 
 
 def merchant_price_position_all(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,9 +128,9 @@ def merchant_price_position_all(spark: SparkSession, source_dir: str) -> DataFra
     return M.merchant_price_position_all(parsed_offers(spark, source_dir))
 
 
-def daily_sku_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_sku_prices(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Daily price spread of every SKU across its merchants."""
-    return M.daily_sku_prices(parsed_offers(spark, source_dir))
+    return M.daily_sku_prices(parsed_offers(spark, source_dir), **options)
 
 
 def merchant_category_price_gaps_all(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,9 +138,9 @@ def merchant_category_price_gaps_all(spark: SparkSession, source_dir: str) -> Da
     return M.merchant_category_price_gaps_all(parsed_offers(spark, source_dir))
 
 
-def discounted_price_competition(spark: SparkSession, source_dir: str) -> DataFrame:
+def discounted_price_competition(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """The focal merchant's discounts on contested SKUs, and whether they change its price position."""
-    return M.discounted_price_competition(parsed_offers(spark, source_dir))
+    return M.discounted_price_competition(parsed_offers(spark, source_dir), **options)
 
 
 def cheapest_seller_time(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """Sales jobs: build the sales fact once, then run reports over it.
 
 Every job takes ``(spark, source_dir)``, where ``source_dir`` holds the raw
-tables, and returns a DataFrame. The fact is written once per application to
-the shared folder, partitioned by year, and reports read it back: year
-filters then prune whole partitions, and no report repeats the cleaning,
-deduplication and four joins.
+tables, and returns a DataFrame. Options such as ``category`` and ``year`` go
+to the report of the same name. The fact is written once to the shared
+folder, partitioned by year, and reports read it back: year filters then prune
+whole partitions, and no report repeats the cleaning, deduplication and four
+joins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -57,7 +60,7 @@ def _built_dir(spark: SparkSession, source_dir: str) -> str:
 
 
 def sales_fact_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sales fact with exact decimal amounts, built once per application."""
+    """The sales fact with exact decimal amounts, built once for each state of the source."""
     return read_written(spark, f"{_built_dir(spark, source_dir)}/{FACT_DIR}", FACT_SCHEMA)
 
 
@@ -104,10 +107,10 @@ def negative_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.negative_returns(read_table(spark, source_dir, "order_lines"))
 
 
-def order_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw lines of every order that has a negative return, for inspection."""
+def order_lookup(spark: SparkSession, source_dir: str, order_ids: Sequence[str] | None = None) -> DataFrame:
+    """Raw lines of the given orders, or of every order that has a negative return, for inspection."""
     lines = read_table(spark, source_dir, "order_lines")
-    return quality.order_lookup(lines, quality.negative_returns(lines))
+    return quality.order_lookup(lines, quality.negative_returns(lines) if order_ids is None else order_ids)
 
 
 def unnamed_merchant_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -131,24 +134,24 @@ def sales_quality_checks(spark: SparkSession, source_dir: str, out_dir: str | No
     return quality.check_counts(written, quality.SALES_CHECKS)
 
 
-def gross_net_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+def gross_net_gap(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Region and category groups where returns and cancellations cut gross sales most."""
-    return sales_reports.gross_net_gap(sales_fact_table(spark, source_dir))
+    return sales_reports.gross_net_gap(sales_fact_table(spark, source_dir), **options)
 
 
-def merchant_cancel_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+def merchant_cancel_rates(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Merchant names ranked by mean cancelled amount per line, with cancel rate."""
-    return sales_reports.merchant_cancel_rates(sales_fact_table(spark, source_dir))
+    return sales_reports.merchant_cancel_rates(sales_fact_table(spark, source_dir), **options)
 
 
-def seasonal_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
+def seasonal_cancellations(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Mean cancelled amount per region in winter and other months, for computers."""
-    return sales_reports.seasonal_cancellations(sales_fact_table(spark, source_dir))
+    return sales_reports.seasonal_cancellations(sales_fact_table(spark, source_dir), **options)
 
 
-def merchant_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+def merchant_drilldown(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """The main merchant's sales, cancellations and returns by region and category."""
-    return sales_reports.merchant_drilldown(sales_fact_table(spark, source_dir))
+    return sales_reports.merchant_drilldown(sales_fact_table(spark, source_dir), **options)
 
 
 def merchant_drilldown_all(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,9 +159,9 @@ def merchant_drilldown_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_reports.merchant_drilldown_all(sales_fact_table(spark, source_dir))
 
 
-def monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_growth(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Monthly net sales of pet-shop lines in 2018 with growth on the previous month."""
-    return sales_reports.monthly_growth(sales_fact_table(spark, source_dir))
+    return sales_reports.monthly_growth(sales_fact_table(spark, source_dir), **options)
 
 
 def category_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,14 +169,14 @@ def category_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_reports.category_monthly_growth(sales_fact_table(spark, source_dir))
 
 
-def top_sku_customer_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_sku_customer_reach(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Distinct customers who bought one of the top mother-and-baby SKUs by pieces."""
-    return sales_reports.top_sku_customer_reach(sales_fact_table(spark, source_dir))
+    return sales_reports.top_sku_customer_reach(sales_fact_table(spark, source_dir), **options)
 
 
-def top_skus_by_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_skus_by_pieces(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Top SKUs of every category by pieces, with the customers each reached."""
-    return sales_reports.top_skus_by_pieces(sales_fact_table(spark, source_dir))
+    return sales_reports.top_skus_by_pieces(sales_fact_table(spark, source_dir), **options)
 
 
 def brand_monthly_assortment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -181,19 +184,19 @@ def brand_monthly_assortment(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_reports.brand_monthly_assortment(sales_fact_table(spark, source_dir))
 
 
-def broad_assortment_months(spark: SparkSession, source_dir: str) -> DataFrame:
+def broad_assortment_months(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Months of 2019 in which some brand sold more than 20 distinct SKUs."""
-    return sales_reports.broad_assortment_months(sales_fact_table(spark, source_dir))
+    return sales_reports.broad_assortment_months(sales_fact_table(spark, source_dir), **options)
 
 
-def top_region_per_item_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_region_per_item_category(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """For each computer item category, the region with most distinct orders."""
-    return sales_reports.top_region_per_item_category(sales_fact_table(spark, source_dir))
+    return sales_reports.top_region_per_item_category(sales_fact_table(spark, source_dir), **options)
 
 
-def top_brands_per_region(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_brands_per_region(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Top three brands of each region by gross sales."""
-    return sales_reports.top_brands_per_region(sales_fact_table(spark, source_dir))
+    return sales_reports.top_brands_per_region(sales_fact_table(spark, source_dir), **options)
 
 
 def sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -234,14 +237,14 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_rfm_scores(read_written(spark, path, measures.schema))
 
 
-def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def repeat_customers(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Customers with at least two distinct orders in 2018."""
-    return customers.repeat_customers(sales_fact_table(spark, source_dir))
+    return customers.repeat_customers(sales_fact_table(spark, source_dir), **options)
 
 
-def yearly_repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def yearly_repeat_customers(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Active and repeat customers in every year."""
-    return customers.yearly_repeat_customers(sales_fact_table(spark, source_dir))
+    return customers.yearly_repeat_customers(sales_fact_table(spark, source_dir), **options)
 
 
 def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -249,22 +252,22 @@ def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_summary(sales_fact_table(spark, source_dir))
 
 
-def lapsed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def lapsed_customers(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Customers whose last purchase is exactly two calendar months before the latest date."""
-    return customers.lapsed_customers(sales_fact_table(spark, source_dir))
+    return customers.lapsed_customers(sales_fact_table(spark, source_dir), **options)
 
 
-def new_vs_existing_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def new_vs_existing_customers(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Recently active customers split into new and existing, with a total row."""
-    return customers.new_vs_existing_customers(sales_fact_table(spark, source_dir))
+    return customers.new_vs_existing_customers(sales_fact_table(spark, source_dir), **options)
 
 
-def customer_type_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_type_trend(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """New and existing active customers for every month taken as the latest."""
-    return customers.customer_type_trend(sales_fact_table(spark, source_dir))
+    return customers.customer_type_trend(sales_fact_table(spark, source_dir), **options)
 
 
 
-def skus_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+def skus_bought_together(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Pairs of SKUs bought in the same order, with support, confidence and lift."""
-    return baskets.skus_bought_together(sales_fact_table(spark, source_dir))
+    return baskets.skus_bought_together(sales_fact_table(spark, source_dir), **options)

@@ -15,9 +15,12 @@ import tempfile
 import threading
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailscope import __version__
+
 OUTPUT_SUBDIR = "retailscope"
 
 _built_lock = threading.RLock()
@@ -65,9 +68,6 @@ def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-_built: dict[tuple[str, str, str, str], str] = {}
-
-
 def source_state(spark: SparkSession, source_dir: str) -> str:
     """Changes when any file of the folder is added, removed or rewritten. Lists the files without reading them."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_dir)
@@ -76,24 +76,34 @@ def source_state(spark: SparkSession, source_dir: str) -> str:
 
 
 def built_once(spark: SparkSession, job: str, source_dir: str, build) -> str:
-    """Run ``build(run_dir)`` once per application and state of the source folder.
+    """The folder of a derived table; ``build(folder)`` writes it unless it's there for this state of the source.
 
     Several reports read the same derived table (the sales fact, the parsed
-    offers, the funnel events). Within one Spark application the table is
-    written once to the shared folder and every later report reads it, the
-    way a scheduled pipeline materialises a table for its consumers. When the
-    source's files have changed, the table is built anew.
+    offers, the funnel events). It is written once to the shared folder, and
+    later reports read it, also those of other applications. When the
+    source's files or the version of this library have changed, the table is
+    built anew. A finished build is noted under ``finished``; an interrupted
+    one is never read.
     """
-    key = (spark.sparkContext.applicationId, job, source_dir, source_state(spark, source_dir))
+    state = "\n".join([__version__, source_dir.rstrip("/"), source_state(spark, source_dir)])
+    notes = f"{shared_root(spark)}/{OUTPUT_SUBDIR}/finished/{job}-{hashlib.sha256(state.encode()).hexdigest()[:32]}"
     with _built_lock:
-        path = _built.get(key)
+        path = _finished_build(spark, notes)
         if path is None:
             path = new_run_dir(spark, job)
             build(path)
-            _built[key] = path
+            spark.range(1).select(F.lit(path).alias("path")).write.mode("append").parquet(notes)
         return path
 
 
+def _finished_build(spark: SparkSession, notes: str) -> str | None:
+    """The path noted there; the same one for all readers if two applications built the table at once."""
+    try:
+        return spark.read.schema("path string").parquet(notes).agg(F.min("path")).first()[0]
+    except AnalysisException:  # nothing noted yet
+        return None
+
+
 def stream_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     """The folder of a streaming job (its checkpoint and tables) for this source.
 
