@@ -16,6 +16,8 @@ joined per bucket first and then bucket by bucket.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,13 +58,17 @@ def page_step(page, steps: dict[str, str] | None = None) -> "F.Column":
     return lookup(F.lower(p), PAGE_STEPS if steps is None else steps)
 
 
-def _hot_keys(df: DataFrame, keys: list[str], limit: int) -> DataFrame:
-    """Keys with more than ``limit`` rows, flagged; bounded by rows / limit."""
+def hot_keys(df: DataFrame, keys: Sequence[str], limit: int = HOT_SESSION_EVENTS) -> DataFrame:
+    """Keys with more than ``limit`` rows, flagged; bounded by rows / limit.
+
+    Jobs write this small table before they use it: its size is then known,
+    so it is broadcast and the events aren't shuffled to find their flag.
+    """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     return counts.where(F.col("_n") > limit).select(*keys, F.lit(True).alias("_hot"))
 
 
-def _null_safe_join(df: DataFrame, flags: DataFrame, keys: list[str]) -> DataFrame:
+def _null_safe_join(df: DataFrame, flags: DataFrame, keys: Sequence[str]) -> DataFrame:
     flags = broadcast_if_small(flags.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_hot"))
     cond = None
     for k in keys:
@@ -82,13 +88,16 @@ def number_sessions(
     events: DataFrame,
     hot_session_events: int = HOT_SESSION_EVENTS,
     bucket_seconds: int = HOT_BUCKET_SECONDS,
+    hot_sessions: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``event_sequence``: 1, 2, ... by event time, ties by event id, per session.
 
-    A NULL session id is one session.
+    A NULL session id is one session. ``hot_sessions`` is the result of
+    :func:`hot_keys` if it's known already.
     """
     order = [F.col("event_time"), F.col("event_id")]
-    marked = _null_safe_join(events, _hot_keys(events, ["session_id"], hot_session_events), ["session_id"])
+    hot_sessions = hot_keys(events, ["session_id"], hot_session_events) if hot_sessions is None else hot_sessions
+    marked = _null_safe_join(events, hot_sessions, ["session_id"])
     cold = marked.where(F.col("_hot").isNull()).drop("_hot")
     cold = cold.withColumn(
         "event_sequence", F.row_number().over(Window.partitionBy("session_id").orderBy(*order))
@@ -110,14 +119,8 @@ def number_sessions(
     return cold.unionByName(hot_out)
 
 
-def funnel_events(
-    views: DataFrame,
-    steps: dict[str, str] | None = None,
-    hot_session_events: int = HOT_SESSION_EVENTS,
-    bucket_seconds: int = HOT_BUCKET_SECONDS,
-    deduplicated: bool = False,
-) -> DataFrame:
-    """Deduplicated views mapped to funnel steps, other pages dropped, then numbered per session.
+def funnel_steps(views: DataFrame, steps: dict[str, str] | None = None, deduplicated: bool = False) -> DataFrame:
+    """Deduplicated views mapped to funnel steps, other pages dropped.
 
     ``steps`` maps lower-cased page names to steps (the home, onboarding and
     address-selection pages by default). With ``deduplicated`` the views are
@@ -126,7 +129,18 @@ def funnel_events(
     """
     unique = views if deduplicated else dedup_views(views)
     stepped = unique.withColumn("step", page_step("page", steps)).where(F.col("step").isNotNull())
-    numbered = number_sessions(stepped.drop("page", "loaded_at"), hot_session_events, bucket_seconds)
+    return stepped.select(*[c for c in EVENT_COLUMNS if c != "event_sequence"])
+
+
+def funnel_events(
+    views: DataFrame,
+    steps: dict[str, str] | None = None,
+    hot_session_events: int = HOT_SESSION_EVENTS,
+    bucket_seconds: int = HOT_BUCKET_SECONDS,
+    deduplicated: bool = False,
+) -> DataFrame:
+    """The :func:`funnel_steps` of the views, numbered per session."""
+    numbered = number_sessions(funnel_steps(views, steps, deduplicated), hot_session_events, bucket_seconds)
     return numbered.select(*EVENT_COLUMNS)
 
 
@@ -135,15 +149,18 @@ def session_paths(
     sep: str = PATH_SEPARATOR,
     hot_group_events: int = HOT_SESSION_EVENTS,
     bucket_steps: int = HOT_PATH_STEPS,
+    hot_groups: DataFrame | None = None,
 ) -> DataFrame:
     """One path per session, visitor, member and channel: the steps joined in sequence order.
 
     NULL and ``''`` are distinct key values, so a login or a channel change
     inside a session gives several paths. Repeated steps are kept.
+    ``hot_groups`` is the result of :func:`hot_keys` if it's known already.
     """
     keys = list(PATH_KEYS)
     ordered = f"listagg(step, '{sep}') WITHIN GROUP (ORDER BY event_sequence)"
-    marked = _null_safe_join(events, _hot_keys(events, keys, hot_group_events), keys)
+    hot_groups = hot_keys(events, keys, hot_group_events) if hot_groups is None else hot_groups
+    marked = _null_safe_join(events, hot_groups, keys)
     cold = marked.where(F.col("_hot").isNull()).groupBy(*keys).agg(F.expr(ordered).alias("path"))
     hot = marked.where(F.col("_hot").isNotNull()).withColumn(
         "_bucket", F.floor((F.col("event_sequence") - 1) / F.lit(bucket_steps))

@@ -25,27 +25,47 @@ PATHS_SCHEMA = StructType(
 )
 
 
-def build_funnel_tables(spark: SparkSession, source_dir: str, out_dir: str) -> str:
-    """Drop redelivered views, write the funnel events table, then the session paths table."""
-    events = FN.funnel_events(read_table(spark, source_dir, "page_views"))
-    write_table(events, f"{out_dir}/{EVENTS_DIR}")
-    written = read_written(spark, f"{out_dir}/{EVENTS_DIR}", EVENTS_SCHEMA).select(*FN.EVENT_COLUMNS)
-    write_table(FN.session_paths(written), f"{out_dir}/{PATHS_DIR}")
-    return out_dir
+def write_funnel_tables(views: DataFrame, out_dir: str, deduplicated: bool = False) -> None:
+    """Write the funnel events and the session paths of the views.
+
+    The steps are written first and the sessions and paths with very many
+    steps are listed in small tables, so numbering shuffles each event once.
+    """
+    spark = views.sparkSession
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, f"{out_dir}/{name}")
+        return read_written(spark, f"{out_dir}/{name}", df.schema)
+
+    steps = written(FN.funnel_steps(views, deduplicated=deduplicated), "steps")
+    hot_sessions = written(FN.hot_keys(steps, ["session_id"]), "hot_sessions")
+    events = written(FN.number_sessions(steps, hot_sessions=hot_sessions).select(*FN.EVENT_COLUMNS), EVENTS_DIR)
+    hot_groups = written(FN.hot_keys(events, FN.PATH_KEYS), "hot_paths")
+    write_table(FN.session_paths(events, hot_groups=hot_groups), f"{out_dir}/{PATHS_DIR}")
 
 
 def _built(spark: SparkSession, source_dir: str) -> str:
-    return built_once(spark, "funnel", source_dir, lambda out: build_funnel_tables(spark, source_dir, out))
+    return built_once(spark, "funnel", source_dir, lambda out: write_funnel_tables(read_table(spark, source_dir, "page_views"), out))
+
+
+def read_funnel_events(spark: SparkSession, tables: str) -> DataFrame:
+    """The funnel events that :func:`write_funnel_tables` wrote to the folder ``tables``."""
+    return read_written(spark, f"{tables}/{EVENTS_DIR}", EVENTS_SCHEMA).select(*FN.EVENT_COLUMNS)
+
+
+def read_session_paths(spark: SparkSession, tables: str) -> DataFrame:
+    """The session paths that :func:`write_funnel_tables` wrote to the folder ``tables``."""
+    return read_written(spark, f"{tables}/{PATHS_DIR}", PATHS_SCHEMA)
 
 
 def funnel_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Page views reduced to funnel steps and numbered in time order within each session."""
-    return read_written(spark, f"{_built(spark, source_dir)}/{EVENTS_DIR}", EVENTS_SCHEMA).select(*FN.EVENT_COLUMNS)
+    return read_funnel_events(spark, _built(spark, source_dir))
 
 
 def session_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """One path of funnel steps per session, visitor, member and channel."""
-    return read_written(spark, f"{_built(spark, source_dir)}/{PATHS_DIR}", PATHS_SCHEMA)
+    return read_session_paths(spark, _built(spark, source_dir))
 
 
 def classify_paths(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,10 +13,6 @@ event date. Each micro-batch
 Because step 2 reads the table it writes, a batch that is re-run after a
 failure appends nothing twice; together with the stream checkpoint this gives
 exactly-once output across stops and restarts.
-
-The funnel events and session paths are defined over the deduplicated table:
-ingestion stays proportional to each micro-batch, the funnel tables are
-current after every batch, and a late view renumbers its session.
 """
 
 from __future__ import annotations
@@ -106,26 +102,3 @@ def ingest_page_views(spark: SparkSession, source_dir: str, out_dir: str, max_fi
     writer = stream.writeStream.foreachBatch(lambda batch, batch_id: append_new_views(batch, table))
     _run(writer, f"{out_dir}/{CHECKPOINT_DIR}")
     return table
-
-
-def maintain_funnel(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> str:
-    """Run (or resume) the ingestion behind the funnel tables until the feed is consumed; returns ``out_dir``.
-
-    Each micro-batch only appends its new views (work proportional to the
-    batch, reading only the batch's dates of the stored table). The funnel
-    events and session paths are defined over the stored views and read with
-    :func:`current_funnel_events` and :func:`current_session_paths`, so they
-    are current after every batch, and a late view renumbers its session.
-    """
-    ingest_page_views(spark, source_dir, out_dir, max_files_per_trigger)
-    return out_dir
-
-
-def current_funnel_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The funnel events over every view ingested so far (the store holds each event id once)."""
-    return FN.funnel_events(read_views_table(spark, f"{out_dir}/{VIEWS_DIR}"), deduplicated=True)
-
-
-def current_session_paths(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The session paths over every view ingested so far."""
-    return FN.session_paths(current_funnel_events(spark, out_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from retailscope.operators import funnel as FN
 from retailscope.operators import marketplace as M
+from retailscope.plans import stream_jobs
 from retailscope.sources.tables import read_table
 from retailscope.streaming import offers as OS
 from retailscope.streaming import page_views as PS
@@ -71,14 +72,18 @@ def test_dedup_stream_equals_batch_with_restart(spark, medium_dir):
 def test_funnel_stream_equals_batch_after_stop_and_restart(spark, medium_dir):
     source, land_rest = _landing_dir(spark, medium_dir, "page_views", 4, land_first=2)
     out = tempfile.mkdtemp(prefix="stream-")
-    PS.maintain_funnel(spark, source, out, max_files_per_trigger=1)
+    PS.ingest_page_views(spark, source, out, max_files_per_trigger=1)
+    before = stream_jobs.funnel_events_stream(spark, source, out).count()
     land_rest()  # files arrive while the stream is stopped; late views among them renumber sessions
-    PS.maintain_funnel(spark, source, out, max_files_per_trigger=1)
-    events = PS.current_funnel_events(spark, out)
+    PS.ingest_page_views(spark, source, out, max_files_per_trigger=1)
+    events = stream_jobs.funnel_events_stream(spark, source, out)
     expected = FN.funnel_events(read_table(spark, medium_dir, "page_views"))
     assert_same_rows(events.collect(), expected.collect())
-    paths = PS.current_session_paths(spark, out)
+    assert before < events.count()
+    paths = stream_jobs.session_paths_stream(spark, source, out)
     assert_same_rows(paths.collect(), FN.session_paths(expected).collect())
+    # Without new views, the tables that are written already are read again.
+    assert stream_jobs.funnel_events_stream(spark, source, out).inputFiles() == events.inputFiles()
 
 
 def test_offer_stream_equals_batch(spark, medium_dir):
