@@ -10,18 +10,20 @@ from __future__ import annotations
 
 import heapq
 from collections import Counter
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailscope.functions.numbers import pct
+from retailscope.operators.joins import broadcast_if_small
 
 MICROSECONDS_PER_HOUR = 3_600_000_000
 
 
 def held_prices(parsed: DataFrame) -> DataFrame:
-    """``sku``, ``merchant_name``, ``day``, ``price`` and the time it held on that day (``from_time``, ``to_time``).
+    """For SKUs of two or more merchants: ``sku``, ``merchant_name``, ``day``, ``price`` and the time it held on that day (``from_time``, ``to_time``).
 
     Offers without a merchant, a time or a price above 0 are left out. The
     lowest of several prices at one instant counts. The last price of a
@@ -29,6 +31,10 @@ def held_prices(parsed: DataFrame) -> DataFrame:
     """
     usable = parsed.where(F.col("merchant_name").isNotNull() & F.col("offered_at").isNotNull() & (F.col("last_price") > 0))
     feed_end = usable.agg(F.max("offered_at").alias("at")).select("at").scalar()
+    # A SKU of one merchant is never contested.
+    sellers = usable.groupBy(F.col("sku").alias("_sku")).agg(F.min("merchant_name").alias("_a"), F.max("merchant_name").alias("_b"))
+    shared = broadcast_if_small(sellers.where(F.col("_a") < F.col("_b")).select("_sku"))
+    usable = usable.join(shared, F.col("sku").eqNullSafe(F.col("_sku")), "left_semi")
     keys = ["sku", "merchant_name"]
     prices = usable.groupBy(*keys, "offered_at").agg(F.min("last_price").alias("price"))
     prices = prices.withColumn("day", F.to_date("offered_at"))
@@ -50,35 +56,34 @@ def held_prices(parsed: DataFrame) -> DataFrame:
     ).where(F.col("from_time") < F.col("to_time"))
 
 
-def _leading_times(held: pd.DataFrame) -> pd.DataFrame:
-    """Contested and cheapest microseconds of each merchant, from the prices of one SKU on one day.
+def _leading_times(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What each begin and end of a price adds to its merchant's contested and cheapest microseconds.
 
-    One clock runs while two or more merchants have a price, and one for each
-    price while it is also the lowest. A merchant's times are what the clocks
-    gained while its price held.
+    The changes come sorted by SKU, day and time. One clock runs while two or
+    more merchants have a price, and one for each price while it is also the
+    lowest. A begin subtracts what the clocks show and an end adds it.
     """
-    begins, ends = (held[c].astype("datetime64[us]").astype("int64").tolist() for c in ("from_time", "to_time"))
-    prices = held["price"].tolist()
-    changes = sorted([(at, 1, i) for i, at in enumerate(begins)] + [(at, 0, i) for i, at in enumerate(ends)])
-    contested, cheapest = [0] * len(held), [0] * len(held)
-    contested_clock, price_clocks = 0, Counter()
-    holders, lowest = Counter(), []
-    now, active = 0, 0
-    for at, begin, i in changes:
-        if at > now and active >= 2:
-            while not holders[lowest[0]]:
-                heapq.heappop(lowest)
-            contested_clock += at - now
-            price_clocks[lowest[0]] += at - now
-        now, price, sign = at, prices[i], -1 if begin else 1
-        contested[i] += sign * contested_clock
-        cheapest[i] += sign * price_clocks[price]
-        holders[price] -= sign
-        active -= sign
-        if begin:
-            heapq.heappush(lowest, price)
-    times = pd.DataFrame({"merchant_name": held["merchant_name"], "contested": contested, "cheapest": cheapest})
-    return times.groupby("merchant_name", as_index=False).sum().assign(sku=held["sku"].iloc[0])
+    current = None
+    for changes in batches:
+        times = changes["at"].astype("datetime64[us]").astype("int64")
+        contested, cheapest = [], []
+        for sku, day, at, price, change in zip(changes["sku"], changes["day"], times, changes["price"], changes["change"]):
+            if (sku, day) != current:
+                current, now, active, contested_clock = (sku, day), at, 0, 0
+                price_clocks, holders, lowest = Counter(), Counter(), []
+            if at > now and active >= 2:
+                while not holders[lowest[0]]:
+                    heapq.heappop(lowest)
+                contested_clock += at - now
+                price_clocks[lowest[0]] += at - now
+            now = at
+            contested.append(-change * contested_clock)
+            cheapest.append(-change * price_clocks[price])
+            holders[price] += change
+            active += change
+            if change > 0:
+                heapq.heappush(lowest, price)
+        yield changes[["merchant_name", "sku"]].assign(contested=contested, cheapest=cheapest)
 
 
 def cheapest_seller_time(parsed: DataFrame) -> DataFrame:
@@ -88,8 +93,10 @@ def cheapest_seller_time(parsed: DataFrame) -> DataFrame:
     that tie for the lowest price are all cheapest. Merchants without
     contested time are left out.
     """
-    daily = held_prices(parsed).groupBy(F.coalesce("sku", F.lit("")), F.col("sku").isNull(), "day")
-    times = daily.applyInPandas(_leading_times, "merchant_name string, contested long, cheapest long, sku string")
+    begin_and_end = F.array(*[F.struct(F.col(c).alias("at"), F.lit(n).alias("change")) for c, n in (("from_time", 1), ("to_time", -1))])
+    changes = held_prices(parsed).select("sku", "day", "merchant_name", "price", F.inline(begin_and_end))
+    by_day = changes.repartition("sku", "day").sortWithinPartitions("sku", "day", "at")
+    times = by_day.mapInPandas(_leading_times, "merchant_name string, sku string, contested long, cheapest long")
     per_sku = times.groupBy("merchant_name", "sku").agg(F.sum("contested").alias("contested"), F.sum("cheapest").alias("cheapest"))
     totals = per_sku.where(F.col("contested") > 0).groupBy("merchant_name").agg(
         F.count(F.lit(1)).alias("sku_count"),
