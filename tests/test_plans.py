@@ -1,4 +1,4 @@
-"""Plan checks: no job forms a cartesian product, and Python runs only where the hash is needed."""
+"""Plan checks: no job forms a cartesian product, and Python runs only where built-in functions cannot do the work."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from retailscope.plans import experiment_jobs, funnel_jobs, marketplace_jobs, sa
 
 MODULES = (sales_jobs, marketplace_jobs, funnel_jobs, experiment_jobs)
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
+# Jobs outside the experiments that need Python: a walk through price changes in time order.
+PYTHON_JOBS = ("cheapest_seller_time",)
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
@@ -17,7 +19,7 @@ def _jobs():
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            required = [p for p in inspect.signature(fn).parameters.values() if p.default is inspect.Parameter.empty]
+            required = [p for p in inspect.signature(fn).parameters.values() if p.default is p.empty and p.kind is not p.VAR_KEYWORD]
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "source_dir"] and len(required) == 2 and not name.startswith("_"):
                 yield module, name, fn
 
@@ -30,7 +32,7 @@ def test_plan_shape(spark, small_dir, capsys, module, name, job):
     plan = capsys.readouterr().out
     for node in PAIR_NODES:
         assert node not in plan, f"{name} plans a {node}"
-    if module is not experiment_jobs:
+    if module is not experiment_jobs and name not in PYTHON_JOBS:
         for node in PYTHON_NODES:
             assert node not in plan, f"{name} evaluates Python ({node})"
 
