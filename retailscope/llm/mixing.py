@@ -4,9 +4,11 @@ Each source gets a target number of words. A fixed number of equal-word slots
 is dealt to the sources by a low-discrepancy sequence: the multiples of the
 golden ratio, read against the running totals of the targets, so every stretch
 of the mix is close to the targets. A source's documents, shuffled, form a
-stream that is cut into blocks of one slot's length, and its n-th slot takes
-its n-th block. The stream holds every document twice, which is the most that
-a document may be repeated.
+stream that holds every document twice, which is the most that a document may
+be repeated. The source takes exactly its target from the start of the stream,
+in blocks of one slot's length and a last one with what remains. Its n-th slot
+takes its n-th block; blocks beyond its slots share slots of other sources, so
+a source with less than a slot is mixed in too.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 PASSES = 2
 
-#: Slots of the mix at most; their length grows with the corpus.
+#: Slots of the mix at most; their length grows with the corpus. They only decide the order, not how much a source gives.
 MAX_SLOTS = 1 << 17
 
 #: Parts of a source's shuffled stream that are put in order side by side.
@@ -85,21 +87,44 @@ def slot_schedule(targets: DataFrame, slots: int) -> DataFrame:
     )
 
 
+def block_slots(targets: DataFrame, slots: int, length: int) -> DataFrame:
+    """The slot of every block of ``length`` words, or less for the last, that each source gives: ``rank``, ``block`` and ``slot``.
+
+    Blocks that the schedule has no slot for are spread between the source's
+    last slot and the end of the mix, each source from a point of its own.
+    """
+    dealt = kept_table(slot_schedule(targets, slots), "mix_slots")  # at most MAX_SLOTS rows
+    ends = dealt.groupBy("rank").agg(F.count("*").alias("given"), F.max("slot").alias("last"))
+    beyond = (
+        targets.where("quota > 0")
+        .select("rank", F.expr(f"(quota - 1) div {length} + 1").alias("blocks"))
+        .join(ends, "rank", "left")
+        .withColumns({"given": F.coalesce("given", F.lit(0)), "last": F.coalesce("last", F.lit(-1))})
+        .where("blocks > given")
+        .withColumn("block", F.explode(F.expr("sequence(given, blocks - 1)")))
+        .withColumn("share", (F.col("block") - F.col("given") + (F.col("rank") + 0.5) * _GOLDEN % 1.0) / (F.col("blocks") - F.col("given")))
+        .withColumn("slot", F.least(F.lit(slots - 1), F.col("last") + 1 + F.floor((slots - 1 - F.col("last")) * F.col("share"))))
+    )
+    return dealt.select("rank", "block", "slot").union(beyond.select("rank", "block", "slot"))
+
+
 def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
     """What the mix takes of every document.
 
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (of the
-    document's source), ``taken`` (words that the mix takes, repeats counted)
-    and ``first_slot``, where the document first comes up (null if it doesn't).
+    document's source), ``taken`` (words that the mix takes, repeats counted;
+    those of a source add up to its target, rounded to a whole word) and
+    ``first_slot``, where the document first comes up (null if it doesn't).
     One row comes back for each row of ``docs``: repeated rows are mixed as
     documents of their own, a null source is a source, and a text without words
     is never taken. The same table and seed give the same mix.
     """
     sized = kept_table(docs.select("doc_id", "source", n_words(F.col("text")).alias("size")), "mix_rows")
-    targets = kept_table(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix_targets")
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    targets = kept_table(targets.withColumn("quota", F.round("target").cast("long")), "mix_targets")
     wanted = targets.agg(F.sum("target")).first()[0] or 0
     length = max(1, -int(-wanted // MAX_SLOTS))  # words of a slot
-    slots = kept_table(slot_schedule(targets, -int(-wanted // length)), "mix_slots")  # at most MAX_SLOTS rows
+    slots = kept_table(block_slots(targets, -int(-wanted // length), length), "mix_blocks")
 
     # the place of each document in its source's shuffled stream
     shuffled = sized.withColumn("at", F.xxhash64("doc_id", F.lit(seed))).withColumn("part", F.pmod("at", F.lit(PARTS)))
@@ -108,30 +133,21 @@ def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
     parts = (
         parts.withColumn("offset", F.coalesce(F.sum("words").over(before), F.lit(0)))
         .join(targets, parts.source.eqNullSafe(targets.source))
-        .select(parts.source, "part", "offset", "rank", "source_size", "target")
+        .select(parts.source, "part", "offset", "rank", "source_size", "target", "quota")
     )
     within = Window.partitionBy("source", "part").orderBy("at", "doc_id", "size")
     placed = (
-        shuffled.withColumn("nth", F.row_number().over(within))
-        .withColumn("words_before", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
+        shuffled.withColumn("words_before", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
         .alias("d")
         .join(parts.alias("p"), F.expr("d.source <=> p.source AND d.part = p.part"))
-        .select("doc_id", "size", "rank", "d.part", "nth", "source_size", "target", (F.col("offset") + F.col("words_before")).alias("start"))
-    )
-    # the pieces of a document: one for each pass and block that it lies in
-    pieces = (
-        placed.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(PASSES - 1))))
-        .withColumn("from", F.col("start") + F.col("pass") * F.col("source_size"))
-        .withColumn("to", F.col("from") + F.col("size"))
-        .withColumn("block", F.explode(F.expr(f"sequence(from div {length}, greatest(to - 1, from) div {length})")))
-        .withColumn("words", F.expr(f"least(to, (block + 1) * {length}) - greatest(from, block * {length})"))
+        .select("doc_id", "size", "rank", "source_size", "target", "quota", (F.col("offset") + F.col("words_before")).alias("start"))
     )
+    # each pass over the stream takes the words before the quota
+    taken = sum(F.greatest(F.lit(0), F.least("size", F.col("quota") - F.col("start") - k * F.col("source_size"))) for k in range(PASSES))
+    first_block = F.when((F.col("size") > 0) & (F.col("start") < F.col("quota")), F.expr(f"start div {length}"))
     return (
-        pieces.join(F.broadcast(slots.select("rank", "block", "slot")), ["rank", "block"], "left")
-        .groupBy("rank", "part", "nth", "doc_id", "size", "source_size", "target")
-        .agg(
-            F.coalesce(F.sum(F.when(F.col("slot").isNotNull(), F.col("words"))), F.lit(0).cast("long")).alias("taken"),
-            F.min(F.when(F.col("words") > 0, F.col("slot"))).alias("first_slot"),
-        )
-        .select("doc_id", "size", "source_size", "target", "taken", "first_slot")
+        placed.withColumn("taken", taken.cast("long"))
+        .withColumn("block", first_block)
+        .join(slots, ["rank", "block"], "left")
+        .select("doc_id", "size", "source_size", "target", "taken", F.col("slot").alias("first_slot"))
     )

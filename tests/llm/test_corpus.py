@@ -75,6 +75,22 @@ def test_mix_comes_near_its_targets(spark):
     assert [r.taken for r in mixing.mix_sources(documents(spark, [(1, None)])).collect()] == [0]
 
 
+def test_every_source_gives_its_target_however_long_a_slot_is(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_SLOTS", 16)
+    sources = ["big"] * 300 + [f"small {k}" for k in range(40)]
+    docs = spark.createDataFrame([(k, "w " * (20 + k % 7), s) for k, s in enumerate(sources)], "doc_id long, text string, source string")
+    taken, target, slots = Counter(), {}, defaultdict(list)
+    for row in mixing.mix_sources(docs).collect():
+        source = sources[row.doc_id]
+        taken[source] += row.taken
+        target[source] = row.target
+        assert (row.first_slot is None) == (row.taken == 0)
+        slots[source].append(row.first_slot)
+    assert all(abs(taken[s] - t) <= 0.5 for s, t in target.items())
+    small = {x[0] for s, x in slots.items() if s != "big"}
+    assert len(small) > 8 and small <= set(range(16))  # mixed in everywhere
+
+
 def _smallest_reachable(nodes, linked):
     group = {x: x for x in nodes}
     changed = True
