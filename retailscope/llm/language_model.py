@@ -1,17 +1,19 @@
-"""Score texts with an interpolated modified Kneser-Ney model of word pairs.
-
-Spark counts every pair of neighbouring words of the training texts. Batches
-send their distinct pairs packed by hash range; each range is merged and
-written as one file with sorted hashes and counts, and so are the counts of
-single words. Workers map the files into memory and look up a batch of tokens
-in hash order, so a model may be larger than a worker's memory.
+"""Score texts with an interpolated modified Kneser-Ney model of three-word windows.
+
+Spark counts every window of neighbouring words of the training texts; their
+number, the order, can be chosen. Batches send their distinct windows packed by
+hash range; each range is merged and written as one file with sorted hashes and
+counts. It also sends on what it knows of the shorter windows that its windows
+end and begin with, and so on down to single words. Workers map the files into
+memory and look up a batch of tokens in hash order, so a model may be larger
+than a worker's memory.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -30,58 +32,81 @@ from retailscope.sources.storage import new_run_dir
 END = np.uint64(0x5851F42D4C957F2D)
 START = np.uint64(0x14057B7EF767814F)
 
-#: Bytes of training text for which one pair file is made.
-RANGE_BYTES = 12 << 20
+#: Words of the longest windows: each word is judged by the ones before it in its window.
+ORDER = 3
+
+#: Bytes of training text for which one file is made of each length of window.
+RANGE_BYTES = 8 << 20
 
-#: Bytes of text whose pairs are counted, or looked up, at a time.
+#: Bytes of text whose windows are counted, or looked up, at a time.
 BATCH_BYTES = 6 << 20
 
-#: Words that begin more than one in this many pairs have their pairs spread over all files.
+#: Windows are dealt to the files by their last word but one; those of words that are more than one in this many are spread over all files.
 FREQUENT = 4096
 
 #: Added to every count by the baseline, which knows single words only.
 BASE_ADDED = 0.1
 
-#: Columns of the word files: occurrences, distinct words before it, pairs that it begins, and distinct ones seen once, twice, more often.
-WORD_COLUMNS = 6
+#: What is known of a window shorter than the order: occurrences, distinct words before it, occurrences as the
+#: beginning of a longer window, and distinct longer windows that it begins, seen once, twice, more often.
+COLUMNS = 6
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each token, of the one before it, and the number of its text."""
+def _windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``order`` words that end at each token, a row for each place, and the number of the token's text."""
     words = split_words(texts, lower=True)
     count = words.counts + 1
     document = np.repeat(np.arange(len(count)), count)
-    tokens = np.full(len(document), END)
-    tokens[np.arange(len(words)) + words.document] = hash_words(words)
-    before = np.empty_like(tokens)
-    before[1:] = tokens[:-1]
-    before[np.cumsum(count) - count] = START
-    return tokens, before, document
+    windows = np.full((order, len(document)), END)
+    windows[-1, np.arange(len(words)) + words.document] = hash_words(words)
+    begins = np.cumsum(count) - count
+    for k in range(order - 1, 0, -1):
+        windows[k - 1, 1:] = windows[k, :-1]
+        windows[k - 1, begins] = START
+    return windows, document
+
+
+def _keys(windows: np.ndarray) -> np.ndarray:
+    """One hash for each window; that of a single word is its own."""
+    keys = windows[0]
+    for word in windows[1:]:
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + word)
+    return keys
 
 
-def _pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
+def _ranges(keys: np.ndarray, windows: np.ndarray, frequent: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` files a window is in. Those with the same last word but one are together, unless it is frequent."""
+    if len(windows) > 1:
+        keys = np.where(np.isin(windows[-2], frequent), keys, windows[-2])
+    return ((keys >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
 
 
-def _range(hashes: np.ndarray, n: int) -> np.ndarray:
-    """Which of ``n`` equal ranges a hash lies in."""
-    return ((hashes >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
+def _packed(windows: np.ndarray, columns: np.ndarray, ranges: np.ndarray, n: int) -> list[dict]:
+    """A row for each range, with its ``n`` windows and their columns as compressed bytes."""
+    order = np.lexsort((windows[0], windows[max(0, len(windows) - 2)], ranges))  # equal words side by side compress well
+    windows, columns = windows[:, order], columns[:, order]
+    edges = np.searchsorted(ranges[order], np.arange(n + 1))
 
+    def small(rows: np.ndarray) -> bytes:
+        return pa.compress(rows.tobytes(), "zstd", asbytes=True)
 
-def _pair_range(keys: np.ndarray, before: np.ndarray, frequent: np.ndarray, n: int) -> np.ndarray:
-    return _range(np.where(np.isin(before, frequent), keys, before), n)
+    return [
+        {"range": k, "words": small(windows[:, a:b]), "columns": small(columns[:, a:b]), "n": int(b - a)} for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a
+    ]
 
 
-def _sums(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in order and the sum of each column by key."""
-    order = np.argsort(keys)
+def _summed(keys: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, where each first occurs, and the sum of each column by key."""
+    order = np.argsort(keys, kind="stable")
     ordered = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(keys) else order
-    return ordered[first], *(np.add.reduceat(column[order], first) if len(first) else column for column in columns)
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    return ordered[first], order[first], np.stack([np.add.reduceat(column[order], first) for column in columns])
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(part.as_buffer(), kind) for part in column] or [np.zeros(0, kind)])
+def _unpacked(parts: pa.Table, name: str, kind: type, rows: int) -> np.ndarray:
+    sizes = (rows * np.dtype(kind).itemsize * n for n in parts["n"].to_pylist())
+    whole = (pa.decompress(part.as_buffer(), size, "zstd") for part, size in zip(parts[name], sizes))
+    return np.concatenate([np.frombuffer(part, kind).reshape(rows, -1) for part in whole], axis=1)
 
 
 def _write(folder: str, *arrays: np.ndarray) -> str:
@@ -123,75 +148,72 @@ def _tally(counts: np.ndarray) -> list[int]:
 
 
 @dataclass
-class PairModel:
-    """Files and totals of a trained model; files are given as path and number of entries, by hash range."""
+class WindowModel:
+    """Files and totals of a trained model; ``files`` has the path and number of entries by length of window and hash range."""
 
-    pairs: list[tuple[str, int] | None]
-    words: list[tuple[str, int] | None]
+    order: int
+    files: dict[tuple[int, int], tuple[str, int]]
+    n_ranges: int
     frequent: np.ndarray
     n_tokens: int
     n_words: int
     n_pairs: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
+    discounts: list[np.ndarray]  #: by length of window, single words first
     left_for_all: float  #: probability that the discounts of single words leave to all words alike
 
-    def _pair_counts(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        keys, where = np.unique(_pair_keys(before, tokens), return_inverse=True)
-        first = np.empty(len(keys), np.uint64)
-        first[where] = before
-        ranges = _pair_range(keys, first, self.frequent, len(self.pairs))
-        counts = np.zeros(len(keys))
-        for k in np.unique(ranges):
-            if self.pairs[k]:
-                path, n = self.pairs[k]
-                held, values = _mapped(path)[: 8 * n].view(np.uint64), _mapped(path)[8 * n :].view(np.float32)
-                asked = np.flatnonzero(ranges == k)
+    def _known(self, windows: np.ndarray) -> np.ndarray:
+        """What the files of this length of window hold of each of ``windows``, a row for each column."""
+        length = len(windows)
+        keys, first, where = np.unique(_keys(windows), return_index=True, return_inverse=True)
+        ranges = _ranges(keys, windows[:, first], self.frequent, self.n_ranges)
+        found = np.zeros((1 if length == self.order else COLUMNS - (length > 1), len(keys)))
+        by_range = np.argsort(ranges, kind="stable")
+        edges = np.searchsorted(ranges[by_range], np.arange(self.n_ranges + 1))
+        for k in np.flatnonzero(np.diff(edges)):
+            if (length, k) in self.files:
+                path, n = self.files[length, k]
+                held, values = _mapped(path)[: 8 * n].view(np.uint64), _mapped(path)[8 * n :].view(_kind(length)).reshape(-1, n)
+                asked = by_range[edges[k] : edges[k + 1]]
                 at = np.minimum(np.searchsorted(held, keys[asked]), n - 1)
-                counts[asked] = np.where(held[at] == keys[asked], values[at], 0)
-        return counts[where]
-
-    def _word_counts(self, words: np.ndarray) -> np.ndarray:
-        """A row of ``WORD_COLUMNS`` for each of the sorted ``words``."""
-        found = np.zeros((len(words), WORD_COLUMNS))
-        edges = np.searchsorted(_range(words, len(self.words)), np.arange(len(self.words) + 1))
-        for file, a, b in zip(self.words, edges, edges[1:]):
-            if file and b > a:
-                path, n = file
-                held, seen = _mapped(path)[: 16 * n].view(np.uint64).reshape(2, n)
-                others = _mapped(path)[16 * n :].view(np.float32).reshape(WORD_COLUMNS - 1, n)
-                at = np.minimum(np.searchsorted(held, words[a:b]), n - 1)
-                found[a:b, 0], found[a:b, 1:] = seen[at], others[:, at].T
-                found[a:b][held[at] != words[a:b]] = 0
-        return found
+                found[:, asked] = np.where(held[at] == keys[asked], values[:, at], 0)
+        return found[:, where]
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Of each text: tokens, tokens known from training, and the log10 probability by single words and by the model."""
-        tokens, before, document = _tokens(texts)
-        words, where = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        table = self._word_counts(words)
-        seen, kinds, begun, *ends = table.T
-        word, last = where[: len(tokens)], where[len(tokens) :]
+        windows, document = _windows(texts, self.order)
+        # what comes before a token is the window of the token before it, or the one added at the end
+        before = np.arange(len(document)) - 1
+        before[np.flatnonzero(np.diff(document, prepend=-1))] = len(document)
+        windows = np.concatenate([windows, np.full((self.order, 1), START)], axis=1)
+        kinds, *begins, seen = self._known(windows[-1:])
+        seen, kinds = seen[:-1], kinds[:-1]
         base = np.log10((seen + BASE_ADDED) / (self.n_tokens + BASE_ADDED * (self.n_words + 1)))
-        off = self.word_discounts[np.minimum(kinds, 3).astype(np.int64)]
-        alone = (kinds - off) / max(1, self.n_pairs) + self.left_for_all / (self.n_words + 1)
-        left = np.where(begun > 0, np.stack(ends, axis=1) @ self.pair_discounts[1:] / np.maximum(begun, 1), 1.0)
-        pairs = self._pair_counts(before, tokens)
-        off = self.pair_discounts[np.minimum(pairs, 3).astype(np.int64)]
-        chance = (pairs - off) / np.maximum(begun, 1)[last] + left[last] * alone[word]
+        off = self.discounts[0][np.minimum(kinds, 3).astype(np.int64)]
+        chance = (kinds - off) / max(1, self.n_pairs) + self.left_for_all / (self.n_words + 1)
+        for length in range(2, self.order + 1):
+            begun, *ends = (column[before] for column in begins)
+            counts, *begins = self._known(windows[-length:])
+            counts, taken = counts[:-1], self.discounts[length - 1]
+            left = np.where(begun > 0, sum(n * off for n, off in zip(ends, taken[1:])) / np.maximum(begun, 1), 1.0)
+            chance = (counts - taken[np.minimum(counts, 3).astype(np.int64)]) / np.maximum(begun, 1) + left * chance
 
         def per_text(x: np.ndarray) -> np.ndarray:
             return np.bincount(document, x, len(texts))
 
-        return np.bincount(document, minlength=len(texts)), per_text(seen[word] > 0).astype(np.int64), per_text(base[word]), per_text(np.log10(chance))
+        return np.bincount(document, minlength=len(texts)), per_text(seen > 0).astype(np.int64), per_text(base), per_text(np.log10(chance))
+
+
+def _kind(length: int) -> type:
+    """Type of the counts in the files; those of single words can be too large for short floats."""
+    return np.float64 if length == 1 else np.float32
 
 
 def _frequent_words(docs: DataFrame) -> np.ndarray:
-    """Words that begin many pairs. They only decide how the work is split, so a part of the texts is enough to find them."""
+    """Words that many others follow. They only decide how the work is split, so a part of the texts is enough to find them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            words, counts = np.unique(_tokens(batch.column("text"))[1], return_counts=True)
+            words, counts = np.unique(_windows(batch.column("text"), 2)[0][0], return_counts=True)
             often = counts > counts.sum() / FREQUENT
             yield pa.record_batch([pa.array(words[often].view(np.int64)), pa.array(counts[often])], ["word", "n"])
 
@@ -201,84 +223,86 @@ def _frequent_words(docs: DataFrame) -> np.ndarray:
     return np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
 
 
-def train(docs: DataFrame) -> PairModel:
-    """Count all texts of ``docs`` and write the model to the shared folder. A null text is an empty one."""
+def train(docs: DataFrame, order: int = ORDER) -> WindowModel:
+    """Count the windows of up to ``order`` words, two at least, of all texts and write the model to the shared folder.
+
+    A null text is an empty one. What comes before a text counts as words of
+    its own kind. As usual for this model, a window shorter than the order
+    counts as often as there are distinct words before it, unless it begins
+    before the text.
+    """
     docs = docs.select("text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, -(-size // RANGE_BYTES))
     frequent = _frequent_words(docs) if n > 1 else np.zeros(0, np.uint64)
     folder = new_run_dir(docs.sparkSession, "language_model")
-
-    def distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", BATCH_BYTES):
-            tokens, before, _ = _tokens(batch.column("text"))
-            keys, first, counts = np.unique(_pair_keys(before, tokens), return_index=True, return_counts=True)
-            tokens, before = tokens[first], before[first]
-            ranges = _pair_range(keys, before, frequent, n)
-            order = np.lexsort((before, ranges))  # equal first words side by side compress well
-            edges = np.searchsorted(ranges[order], np.arange(n + 1))
-            columns = [before[order], tokens[order], counts[order].astype(np.uint32)]
-            cuts = [(k, a, b) for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-            packed = [pa.array([column[a:b].tobytes() for _, a, b in cuts], pa.binary()) for column in columns]
-            yield pa.record_batch([pa.array([k for k, _, _ in cuts], pa.int32()), *packed], ["range", "before", "tokens", "counts"])
-
-    def merged_pairs(table: pa.Table) -> pa.Table:
-        before, tokens = _joined(table["before"], np.uint64), _joined(table["tokens"], np.uint64)
-        keys = _pair_keys(before, tokens)
-        pairs, counts = _sums(keys, _joined(table["counts"], np.uint32).astype(np.int64))
-        _, first = np.unique(keys, return_index=True)
-        before, tokens = before[first], tokens[first]
-        rows = [{"range": table["range"][0].as_py(), "path": _write(folder, pairs, counts.astype(np.float32)), "n": len(pairs), "tally": _tally(counts)}]
-        # what this file knows of single words, for the files of their hash ranges
-        none, one = np.zeros(len(pairs), np.int64), np.ones(len(pairs), np.int64)
-        ends = [counts, one, none, none, none, none]
-        begins = [none, none, counts, *(x.astype(np.int64) for x in (counts == 1, counts == 2, counts > 2))]
-        words, *columns = _sums(np.concatenate([tokens, before]), *map(np.concatenate, zip(ends, begins)))
-        edges = np.searchsorted(_range(words, n), np.arange(n + 1))
-        for k, (a, b) in enumerate(zip(edges, edges[1:])):
-            if b > a:
-                rows.append({"range": k, "words": words[a:b].tobytes(), "columns": np.stack([column[a:b] for column in columns]).tobytes()})
-        return pa.Table.from_pylist(rows, schema)
-
-    def merged_words(table: pa.Table) -> pa.Table:
-        files = table.filter(pa.compute.is_valid(table["path"]))
-        parts = table.filter(pa.compute.is_valid(table["words"]))
-        if len(parts):
-            columns = np.concatenate([np.frombuffer(x.as_buffer(), np.int64).reshape(WORD_COLUMNS, -1) for x in parts["columns"]], axis=1)
-            words, seen, kinds, *begins = _sums(_joined(parts["words"], np.uint64), *columns)
-            path = _write(folder, words, seen, np.stack([kinds, *begins]).astype(np.float32))
-            totals = [int(seen.sum()), int((seen > 0).sum()), int(kinds.sum()), int((kinds > 2).sum())]
-            row = {"range": table["range"][0].as_py(), "path": path, "n": len(words), "tally": _tally(kinds) + totals}
-            files = pa.concat_tables([files, pa.Table.from_pylist([row], schema)])
-        return files.select(["range", "path", "n", "tally"])
-
     schema = pa.schema(
-        {"range": pa.int32(), "words": pa.binary(), "columns": pa.binary(), "path": pa.string(), "n": pa.int64(), "tally": pa.list_(pa.int64())}
+        {"range": pa.int32(), "words": pa.binary(), "columns": pa.binary(), "length": pa.int32(), "path": pa.string(), "n": pa.int64(), "tally": pa.list_(pa.int64())}
     )
-    packed = docs.mapInArrow(distinct_pairs, "range int, before binary, tokens binary, counts binary")
-    pairs = packed.groupBy("range").applyInArrow(merged_pairs, "range int, words binary, columns binary, path string, n long, tally array<long>")
-    files = kept_table(pairs.groupBy("range").applyInArrow(merged_words, "range int, path string, n long, tally array<long>"), "language_model_files")
-    return _model(files.collect(), n, frequent)
-
+    rows = "range int, words binary, columns binary, length int, path string, n long, tally array<long>"
 
-def _model(files: list, n: int, frequent: np.ndarray) -> PairModel:
-    """Put the model together from the list of its files, at most two for each of ``n`` ranges."""
-    pairs, words = [None] * n, [None] * n
-    pair_tally, word_tally = np.zeros(4), np.zeros(8)
+    def distinct_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text", BATCH_BYTES):
+            windows, _ = _windows(batch.column("text"), order)
+            keys, first, counts = np.unique(_keys(windows), return_index=True, return_counts=True)
+            windows = windows[:, first]
+            packed = _packed(windows, counts[None].astype(np.uint32), _ranges(keys, windows, frequent, n), n)
+            yield pa.RecordBatch.from_pylist(packed, schema)
+
+    def merged(length: int) -> Callable[[pa.Table], pa.Table]:
+        def merge(table: pa.Table) -> pa.Table:
+            files = table.filter(pa.compute.is_valid(table["path"]))
+            parts = table.filter(pa.compute.is_valid(table["words"]))
+            if not len(parts):
+                return files
+            windows = _unpacked(parts, "words", np.uint64, length)
+            columns = _unpacked(parts, "columns", np.uint32, 1).astype(np.int64) if length == order else _unpacked(parts, "columns", np.int64, COLUMNS)
+            keys, first, columns = _summed(_keys(windows), columns)
+            windows, seen = windows[:, first], columns[0]
+            counts = seen if length == order else np.where(windows[0] == START, seen, columns[1]) if length > 1 else columns[1]
+            held = [counts, *columns[2:], *([seen] if length == 1 else [])]
+            path = _write(folder, keys, np.stack(held).astype(_kind(length)))
+            tally = _tally(counts)
+            if length == 1:
+                tally += [int(seen.sum()), int((seen > 0).sum()), int(counts.sum()), int((counts > 2).sum())]
+            out = [{"range": table["range"][0].as_py(), "length": length, "path": path, "n": len(keys), "tally": tally}]
+            if length > 1:  # what this file knows of shorter windows, for the files of their hash ranges
+                ended = counts > 0
+                windows, seen, counts = windows[:, ended], seen[ended], counts[ended]
+                none, one = np.zeros_like(counts), np.ones_like(counts)
+                ends = np.stack([seen, one, none, none, none, none])
+                begins = np.stack([none, none, counts, counts == 1, counts == 2, counts > 2])
+                shorter = np.concatenate([windows[1:], windows[:-1]], axis=1)
+                keys, first, columns = _summed(_keys(shorter), np.concatenate([ends, begins], axis=1))
+                shorter = shorter[:, first]
+                out += _packed(shorter, columns, _ranges(keys, shorter, frequent, n), n)
+            return pa.concat_tables([files, pa.Table.from_pylist(out, schema)])
+
+        return merge
+
+    found = docs.mapInArrow(distinct_windows, rows)
+    for length in range(order, 0, -1):
+        found = found.groupBy("range").applyInArrow(merged(length), rows)
+    files = kept_table(found.select("range", "length", "path", "n", "tally"), "language_model_files")
+    return _model(files.collect(), order, n, frequent)
+
+
+def _model(files: list, order: int, n: int, frequent: np.ndarray) -> WindowModel:
+    """Put the model together from the list of its files, one at most for each length of window and of ``n`` ranges."""
+    tallies = np.zeros((order, 4))
+    totals = np.zeros(4, np.int64)
     for file in files:
-        of_words = len(file["tally"]) > 4
-        (words if of_words else pairs)[file["range"]] = (file["path"], file["n"])
-        if of_words:
-            word_tally += file["tally"]
-        else:
-            pair_tally += file["tally"]
-    n_tokens, n_words, n_pairs, often = (int(x) for x in word_tally[4:])
-    off = discounts(word_tally[:4])
-    left = off[1:] @ [word_tally[0], word_tally[1], often] / n_pairs if n_pairs else 1.0
-    return PairModel(pairs, words, frequent, n_tokens, n_words, n_pairs, discounts(pair_tally), off, float(left))
-
-
-def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
+        tallies[file["length"] - 1] += file["tally"][:4]
+        if file["length"] == 1:
+            totals += file["tally"][4:]
+    n_tokens, n_words, n_pairs, often = map(int, totals)
+    off = [discounts(tally) for tally in tallies]
+    left = off[0][1:] @ [tallies[0, 0], tallies[0, 1], often] / n_pairs if n_pairs else 1.0
+    paths = {(file["length"], file["range"]): (file["path"], file["n"]) for file in files}
+    return WindowModel(order, paths, n, frequent, n_tokens, n_words, n_pairs, off, float(left))
+
+
+def score_texts(docs: DataFrame, model: WindowModel) -> DataFrame:
     """The log10 probability of each whole text, its end included.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (tokens

@@ -157,34 +157,47 @@ def test_codewords_differ_in_half_of_their_bits(n):
     assert min((codes[a] != codes[b]).sum() for a in range(n) for b in range(a)) >= codes.shape[1] / 2
 
 
-def test_language_model_against_plain_python(spark, monkeypatch):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_against_plain_python(spark, monkeypatch, order):
     monkeypatch.setattr(language_model, "RANGE_BYTES", 5_000)
     monkeypatch.setattr(language_model, "FREQUENT", 50)
     tokens = {i: [*words(lower(t)), "</s>"] for i, t in DOCS.items()}
-    pairs = Counter(p for i, t in tokens.items() if i % 4 for p in zip(["<s>", *t], t))
+
+    def windows(t):
+        padded = ["<s>"] * (order - 1) + t
+        return [tuple(padded[k : k + order]) for k in range(len(t))]
+
     single = Counter(w for i, t in tokens.items() if i % 4 for w in t)
-    kinds = Counter(w for _, w in pairs)
+    seen = {order: Counter(x for i, t in tokens.items() if i % 4 for x in windows(t))}
+    counts = {order: seen[order]}
+    for n in range(order - 1, 0, -1):
+        seen[n], kinds = Counter(), Counter(x[1:] for x in counts[n + 1])
+        for x, c in seen[n + 1].items():
+            seen[n][x[1:]] += c
+        counts[n] = Counter({x: seen[n][x] if x[0] == "<s>" else c for x, c in kinds.items()})
+    off = {n: language_model.discounts([sum(c == k for c in counts[n].values()) for k in (1, 2, 3, 4)]) for n in counts}
     begun, ends = Counter(), defaultdict(lambda: [0, 0, 0, 0])
-    for (a, _), n in pairs.items():
-        begun[a] += n
-        ends[a][min(n, 3)] += 1
-    off = language_model.discounts([sum(c == k for c in pairs.values()) for k in (1, 2, 3, 4)])
-    off1 = language_model.discounts([sum(c == k for c in kinds.values()) for k in (1, 2, 3, 4)])
-    left = sum(off1[min(n, 3)] for n in kinds.values()) / len(pairs)
-
-    def chance(a, b):
-        alone = (kinds[b] - off1[min(kinds[b], 3)]) / len(pairs) + left / (len(single) + 1)
-        if not begun[a]:
-            return alone
-        return (pairs[a, b] - off[min(pairs[a, b], 3)]) / begun[a] + off @ ends[a] / begun[a] * alone
-
-    assert math.isclose(sum(chance("x", w) for w in single) + chance("x", "never seen"), 1)
+    for n in counts:
+        for x, c in counts[n].items():
+            begun[x[:-1]] += c
+            ends[x[:-1]][min(c, 3)] += 1
+
+    def chance(x):
+        if not x:
+            return 1 / (len(single) + 1)
+        if not begun[x[:-1]]:
+            return chance(x[1:])
+        c, d = counts[len(x)][x], off[len(x)]
+        return (c - d[min(c, 3)] + d @ ends[x[:-1]] * chance(x[1:])) / begun[x[:-1]]
+
+    for before in [("x",) * (order - 1), ("<s>",) * (order - 1)]:
+        assert math.isclose(sum(chance((*before, w)) for w in [*single, "never seen"]), 1)
     docs = documents(spark)
-    model = language_model.train(docs.where("doc_id % 4 <> 0"))
+    model = language_model.train(docs.where("doc_id % 4 <> 0"), order)
     assert (model.n_tokens, model.n_words) == (sum(single.values()), len(single))
     found = by_id(language_model.score_texts(docs, model), "n_tokens", "n_known", "score")
     for i, t in tokens.items():
         assert found[i][:2] == (len(t), sum(single[w] > 0 for w in t))
-        assert math.isclose(found[i][2], sum(math.log10(chance(a, b)) for a, b in zip(["<s>", *t], t)), rel_tol=1e-5)
-    untrained = language_model.train(docs.limit(0))
+        assert math.isclose(found[i][2], sum(math.log10(chance(x)) for x in windows(t)), rel_tol=1e-5)
+    untrained = language_model.train(docs.limit(0), order)
     assert set(by_id(language_model.score_texts(docs, untrained), "n_known", "score").values()) == {(0, 0.0)}
