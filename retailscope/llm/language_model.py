@@ -209,7 +209,7 @@ def _kind(length: int) -> type:
 
 
 def _frequent_words(docs: DataFrame) -> np.ndarray:
-    """Words that many others follow. They only decide how the work is split, so a part of the texts is enough to find them."""
+    """Words that many others follow, in all texts. They only decide how the work is split."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -217,8 +217,7 @@ def _frequent_words(docs: DataFrame) -> np.ndarray:
             often = counts > counts.sum() / FREQUENT
             yield pa.record_batch([pa.array(words[often].view(np.int64)), pa.array(counts[often])], ["word", "n"])
 
-    part = docs.where(F.crc32(F.coalesce("text", F.lit(""))) % 32 == 0)
-    found = part.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = found.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
     return np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
 

@@ -201,3 +201,8 @@ def test_language_model_against_plain_python(spark, monkeypatch, order):
         assert math.isclose(found[i][2], sum(math.log10(chance(x)) for x in windows(t)), rel_tol=1e-5)
     untrained = language_model.train(docs.limit(0), order)
     assert set(by_id(language_model.score_texts(docs, untrained), "n_known", "score").values()) == {(0, 0.0)}
+
+
+def test_frequent_words_are_found_in_every_text(spark):
+    docs = documents(spark, [(k, f"word{k} " * 50) for k in range(20)])
+    assert len(language_model._frequent_words(docs)) == 21  # and the start of a text
