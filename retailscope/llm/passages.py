@@ -1,7 +1,7 @@
 """Remove passages of 50 or more words that an earlier document already has.
 
 Every window of 50 consecutive words gets a rolling hash. The documents are
-dealt into parts by ranges of doc_id. A part sends each of its distinct hashes
+dealt into parts of about equal bytes by ranges of doc_id. A part sends each of its distinct hashes
 once, packed by hash range, to the task that counts the range, and gets back
 the ones that an earlier part has too. Since all documents of an earlier part
 have smaller ids, those windows go; inside a part the smallest doc_id is looked
@@ -22,26 +22,43 @@ from retailscope.llm.tokens import hash_windows, hash_words, split_words
 
 WINDOW_WORDS = 50
 
-#: Bytes of text in one part, which bounds the memory of a task, unless a single document is larger.
+#: Bytes of text in one part, which bounds the memory of a task, unless a single document, or equal ones with one id, are larger.
 PART_BYTES = 12 << 20
 
+#: Documents count in units of so many bytes when they are dealt into parts.
+UNIT_BYTES = 512
 
-def _part_of(docs: DataFrame) -> tuple[Column, int]:
-    """Number of the range of doc_ids that a document is in, and how many there are; null ids come last."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, -int(-total // PART_BYTES))
+
+def _part_of(docs: DataFrame) -> tuple[Column, np.ndarray]:
+    """Number of the part that a document is in, and the place in doc_id order of each part; null ids come last.
+
+    Parts are ranges of doc_ids with about equal bytes of text. An id whose
+    rows fill several parts, as null may, has them dealt by text; these parts
+    have the same place.
+    """
+    units = F.coalesce(F.ceil(F.octet_length("text") / UNIT_BYTES), F.lit(0)).cast("int")
+    sized = docs.select("doc_id", units.alias("units"))
+    with_id, without = sized.agg(*(F.sum(F.when(F.col("doc_id").isNull() == null, F.col("units"))) for null in (False, True))).first()
+    parts, null_parts = (max(1, -(-(n or 0) * UNIT_BYTES // PART_BYTES)) for n in (with_id, without))
     cuts = []
     if parts > 1:
         shares = [k / parts for k in range(1, parts)]
-        cuts = docs.agg(F.percentile_approx("doc_id", shares, max(10_000, 20 * parts))).first()[0] or []
-    ends = np.unique(np.array(cuts, dtype=np.int64))
+        each = sized.select("doc_id", F.explode(F.array_repeat(F.lit(True), F.col("units"))))
+        cuts = each.agg(F.percentile_approx("doc_id", shares, max(10_000, 20 * parts))).first()[0] or []
+    ids, times = np.unique(np.array(cuts, dtype=np.int64), return_counts=True)
+    ends = np.union1d(ids, ids[times > 1] - 1)  # an id that fills parts is a range of its own
+    split = np.ones(len(ends) + 2, np.int64)
+    split[np.searchsorted(ends, ids)] = np.where(times > 1, times + 1, 1)
+    split[-1] = null_parts
+    first = np.cumsum(split) - split
 
     @F.arrow_udf("int")
-    def part(doc_id: pa.Array) -> pa.Array:
+    def part(doc_id: pa.Array, text_hash: pa.Array) -> pa.Array:
         found = np.searchsorted(ends, doc_id.fill_null(0).to_numpy(zero_copy_only=False), side="left")
-        return pa.array(np.where(doc_id.is_null().to_numpy(zero_copy_only=False), len(ends), found), pa.int32())
+        found = np.where(doc_id.is_null().to_numpy(zero_copy_only=False), len(ends) + 1, found)
+        return pa.array(first[found] + text_hash.to_numpy(zero_copy_only=False) % split[found], pa.int32())
 
-    return part("doc_id"), len(ends) + 1
+    return part("doc_id", F.xxhash64("text") if split.max() > 1 else F.lit(0).cast("long")), np.repeat(np.arange(len(split)), split)
 
 
 def _windows(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,7 +93,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> Data
     smaller doc_id; rows with equal ids don't remove each other's words, and
     rows without id come after all others. A null or empty text has no words.
     """
-    part, parts = _part_of(docs)
+    part, places = _part_of(docs)
+    parts = len(places)
     dealt = docs.select("doc_id", "text").withColumn("part", part)
 
     def distinct_hashes(table: pa.Table) -> pa.Table:
@@ -92,7 +110,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> Data
         table = table.sort_by("part")
         blocks = [np.frombuffer(block, np.uint64) for block in table["hashes"].to_pylist()]
         sizes = [len(block) for block in blocks]
-        repeated = _starts_earlier(np.concatenate(blocks), np.repeat(np.arange(len(blocks), dtype=np.int32), sizes))
+        repeated = _starts_earlier(np.concatenate(blocks), np.repeat(places[table["part"].to_numpy()].astype(np.int32), sizes))
         found = [block[mask].tobytes() for block, mask in zip(blocks, np.split(repeated, np.cumsum(sizes)[:-1]))]
         return pa.table({"part": table["part"], "hashes": pa.array(found, pa.binary())}).filter(pa.array([len(f) > 0 for f in found]))
 

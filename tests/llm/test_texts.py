@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from retailscope.llm import decontaminate, language, language_model, line_dedup, passages, repetition
 from retailscope.llm.cuckoo import CuckooFilter
@@ -33,6 +34,24 @@ def test_passages_go_where_an_earlier_document_has_them(spark, monkeypatch):
     assert passages.remove_repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_parts_have_equal_bytes_where_long_documents_are_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(passages, "PART_BYTES", 50_000)
+    rows = [(k, f"{k} " + "short " * 80) for k in range(1000)] + [(1000 + k, f"{k} " + "long " * 4000) for k in range(40)]
+    rows += [(5000, f"{k} " + "same " * 400) for k in range(100)] + [(None, f"{k} " + "none " * 400) for k in range(100)]
+    docs = documents(spark, rows)
+    part, places = passages._part_of(docs)
+    sizes = docs.select(part.alias("part"), F.octet_length("text").alias("size")).groupBy("part").agg(F.sum("size")).collect()
+    assert max(size for _, size in sizes) < 100_000 and max(k for k, _ in sizes) < len(places)
+
+
+def test_rows_with_one_id_keep_their_passages_in_different_parts(spark, monkeypatch):
+    monkeypatch.setattr(passages, "PART_BYTES", 10_000)
+    passage = " ".join(f"w{k}" for k in range(60))
+    rows = [(i, f"{passage} {i}x{k} " + f"{i}y{k} " * 40) for i in (7, 8, None) for k in range(60)]
+    found = passages.remove_repeated_passages(documents(spark, rows)).groupBy("doc_id").agg(F.expr("count_if(n_removed = 0)"), F.expr("count_if(n_removed = 60)"))
+    assert {i: counts for i, *counts in found.collect()} == {7: [60, 0], 8: [0, 60], None: [0, 60]}
+
+
 def _without_shared_lines(docs):
     def key(line):
         return lower(line.strip(STRIPPED))
