@@ -7,7 +7,7 @@ to their target weights, and the result is put into shards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.llm import decontaminate, language, mixing, near_duplicates, shards
@@ -15,35 +15,55 @@ from retailscope.llm.text import kept_table
 from retailscope.sources.tables import table_path
 
 
+def _key(docs: DataFrame) -> Column:
+    """A key that only equal rows share. It sorts by doc_id, rows without one last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*docs.columns).alias("row_hash"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with their key as doc_id."""
+    return docs.withColumn("doc_id", _key(docs))
+
+
 def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents whose doc_id is in ``wanted``; those without an id only if ``wanted`` has a null too."""
-    wanted = wanted.select("doc_id").distinct()
-    return docs.alias("d").join(wanted.alias("w"), F.expr("d.doc_id <=> w.doc_id"), "left_semi")
+    """The rows of ``docs`` whose key is the doc_id of a row of ``wanted``."""
+    keyed = docs.select(F.struct("*").alias("row"), _key(docs).alias("key"))
+    return keyed.join(wanted.select(F.col("doc_id").alias("key")).distinct(), "key", "left_semi").select("row.*")
+
+
+def _repeated(docs: DataFrame, wanted: DataFrame, copies: Column) -> DataFrame:
+    """Rows of ``docs`` repeated: equal rows come back ``copies`` times in all, an aggregate of their rows in ``wanted``."""
+    keyed = docs.select(F.struct("*").alias("row"), _key(docs).alias("key"))
+    totals = wanted.groupBy(F.col("doc_id").alias("key")).agg(copies.cast("int").alias("copies"), F.count("*").alias("rows"))
+    totals = kept_table(totals.where("copies > 0"), "corpus_copies")
+    # of equal rows, one stands for all
+    single = keyed.join(totals.where("rows = 1"), "key")
+    equal = keyed.join(totals.where("rows > 1"), "key").dropDuplicates(["key"])
+    return single.union(equal).select(F.explode(F.expr("array_repeat(row, copies)")).alias("row")).select("row.*")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a known language; those without letters or between two languages go."""
-    found = language.identify_languages(docs, language.train(docs, F.lit(True)))
+    found = language.identify_languages(_keyed(docs), language.train(docs, F.lit(True)))
     return _only(docs, found.where((F.col("lang_pred") != language.UNKNOWN) & ~F.col("ambiguous")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    return _only(docs, near_duplicates.near_duplicate_groups(docs).where("doc_id <=> component_id"))
+    """Keep one document of each group of near duplicates, with the smallest doc_id."""
+    firsts = near_duplicates.near_duplicate_groups(_keyed(docs)).where("doc_id = component_id")
+    return _repeated(docs, firsts, F.max(F.lit(1)))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that aren't contaminated with passages of the benchmark."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return _only(docs, decontaminate.benchmark_overlap(docs, items).where(~F.col("contaminated")))
+    return _only(docs, decontaminate.benchmark_overlap(_keyed(docs), items).where(~F.col("contaminated")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that each source comes near its target number of words."""
     copies = F.expr("if(size = 0, 1, round(taken / size))").cast("int")
-    mixed = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max(copies).alias("copies")).where("copies > 0")
-    repeated = docs.alias("d").join(mixed.alias("m"), F.expr("d.doc_id <=> m.doc_id"))
-    return repeated.select(F.explode(F.expr("array_repeat(struct(d.*), m.copies)")).alias("row")).select("row.*")
+    return _repeated(docs, mixing.mix_sources(_keyed(docs)), F.sum(copies))
 
 
 def put_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -185,3 +185,22 @@ def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.count() == sum(kept["mixing"].values())
     assert result.select(F.countDistinct("doc_id")).first()[0] == len(kept["mixing"])
+
+
+def test_pipeline_stages_decide_on_each_row(spark, tmp_path):
+    clean, item = DOCS[1], " ".join(words(DOCS[9])[:40])
+    rows = [(1, clean)] * 3 + [(None, DOCS[9]), (None, DOCS[2]), (None, DOCS[2]), (None, "1 2 3"), (4, DOCS[4])]
+    docs = documents(spark, rows).withColumns({"lang": F.lit("en"), "source": F.lit("web")})
+    spark.createDataFrame([("b", item)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    def after(stage):
+        return Counter((r.doc_id, r.text) for r in stage(spark, docs, str(tmp_path)).collect())
+
+    everything = Counter(rows)
+    assert after(corpus_pipeline.identify_language) == everything - Counter([(None, "1 2 3")])
+    assert after(corpus_pipeline.drop_near_duplicates) == Counter(set(rows))
+    assert after(corpus_pipeline.drop_benchmark_passages) == everything - Counter([(None, DOCS[9])])
+    mixed = after(corpus_pipeline.mix_to_weights)
+    assert all(n <= 2 * everything[row] for row, n in mixed.items())
+    size = {row: len(words(row[1])) for row in everything}
+    assert abs(sum(n * size[row] for row, n in mixed.items()) - 1.5 * sum(n * size[row] for row, n in everything.items())) <= max(size.values())
