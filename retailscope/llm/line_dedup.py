@@ -62,6 +62,10 @@ def _changed(lines: DataFrame, sign: int, n_shards: int) -> DataFrame:
     return changes.withColumn("shard", _shard(n_shards))
 
 
+#: Stands for the largest doc_id of a line that only documents without id have.
+NO_ID = np.iinfo(np.int64).min
+
+
 def _hashes(lines: np.ndarray) -> np.ndarray:
     return lines.view(np.uint64)[1::2]
 
@@ -76,7 +80,7 @@ def _update(shard: pa.Table, changes: pa.Table) -> pa.Table:
     changes = changes.sort_by("line")
     new = np.frombuffer(b"".join(changes["line"].to_pylist()), "S16")
     change = changes["change"].to_numpy()
-    new_last = changes["last"].fill_null(np.iinfo(np.int64).min).to_numpy()
+    new_last = changes["last"].fill_null(NO_ID).to_numpy()
 
     maybe = np.flatnonzero(known.may_have(_hashes(new))) if len(lines) else np.zeros(0, np.int64)
     at = np.minimum(np.searchsorted(lines, new[maybe]), max(0, len(lines) - 1))
@@ -134,7 +138,7 @@ def remove_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
 
 
 def repeated_lines(index: LineIndex) -> DataFrame:
-    """``line`` and ``last``, the largest doc_id that holds it, of every line in at least ``MIN_DOCUMENTS`` documents."""
+    """``line`` and ``last``, the largest doc_id that holds it (``NO_ID`` if none does), of every line in at least ``MIN_DOCUMENTS`` documents."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,10 +157,11 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     and ``kept``, the other lines joined by newlines. A null or empty text is one
     empty line. Every row counts as a document, so a row that repeats another
     adds to the counts of its lines, and rows with the same id are treated alike.
-    A document without id never keeps a line that one with an id has.
+    A document without id never keeps a line that one with an id has. A line
+    that only documents without id have stays in all of them.
     """
     dropped = (
-        index.lines.join(repeated_lines(index), "line")
+        index.lines.join(repeated_lines(index).where(F.col("last") > NO_ID), "line")
         .where("doc_id IS NULL OR doc_id <> last")
         .groupBy(F.col("doc_id").alias("dropped_id"))
         .agg(F.collect_set("line").alias("dropped"))

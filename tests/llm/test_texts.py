@@ -86,6 +86,12 @@ def test_line_index_is_the_same_after_documents_joined_and_left(spark, monkeypat
     assert line_dedup.drop_repeated_lines(none, line_dedup.new_index(none)).count() == 0
 
 
+def test_line_that_only_documents_without_id_share_stays(spark):
+    line = "a long line that six documents without an id have in common"
+    docs = documents(spark, [(None, f"{line}\n{k}") for k in range(6)] + [(1, "other")])
+    assert {row.n_dropped for row in line_dedup.drop_repeated_lines(docs, line_dedup.new_index(docs)).collect()} == {0}
+
+
 def test_cuckoo_filter_forgets_only_what_was_removed():
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 20_000, dtype=np.uint64) * np.uint64(2654435761))
     held = CuckooFilter.of(keys)
