@@ -100,25 +100,29 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, labelled: Column) -> LanguageModel | None:
-    """Fit on at most ``ROWS_PER_LANGUAGE`` of the ``labelled`` rows of each non-null ``lang``; None without such rows."""
+    """Fit on at most ``ROWS_PER_LANGUAGE`` of the ``labelled`` rows of each non-null ``lang``; None without such rows.
+
+    Rows with the same doc_id, text and ``lang`` count as one.
+    """
     known = docs.where(labelled & F.col("lang").isNotNull() & F.rlike("text", F.lit(r"\p{L}")))
     n_languages = known.select("lang").distinct().count()
     if not n_languages:
         return None
     each = max(1, min(ROWS_PER_LANGUAGE, MAX_ROWS // n_languages))
-    chosen = known.select("lang", F.xxhash64("doc_id", "text").alias("key")).withColumn("part", F.pmod("key", F.lit(KEY_PARTS)))
+    known = known.select("lang", "text", F.xxhash64("doc_id", "text").alias("key"))
+    chosen = known.select("lang", "key").distinct().withColumn("part", F.pmod("key", F.lit(KEY_PARTS)))
     # the first of each part, then the first of those: no task gets keys from all input files
     for group in (["lang", "part"], ["lang"]):
         order = Window.partitionBy(*group).orderBy("key")
         chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= each)
-    chosen = chosen.select("key").distinct()
+    chosen = chosen.select("lang", "key")
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [features(text.as_py()).tobytes() for text in batch.column("text").cast(pa.binary())]
             yield pa.record_batch([batch.column("lang"), pa.array(found, pa.binary())], ["lang", "features"])
 
-    rows = known.withColumn("key", F.xxhash64("doc_id", "text")).join(F.broadcast(chosen), "key").select("lang", "text")
+    rows = known.join(F.broadcast(chosen), ["lang", "key"]).dropDuplicates(["lang", "key"]).select("lang", "text")
     found = rows.mapInArrow(of, "lang string, features binary").toArrow().sort_by([("lang", "ascending"), ("features", "ascending")])
     vectors = np.frombuffer(b"".join(found["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
     return LanguageModel.fit(vectors, found["lang"].to_pylist())

@@ -176,6 +176,14 @@ def test_languages_are_told_apart(spark):
     assert none is None and {row[0] for row in by_id(language.identify_languages(docs, none), "lang_pred").values()} == {"und"}
 
 
+def test_repeated_rows_are_learned_from_once(spark, monkeypatch):
+    monkeypatch.setattr(language, "ROWS_PER_LANGUAGE", 8)
+    monkeypatch.setattr(language.LanguageModel, "fit", lambda rows, labels: labels)
+    rows = [(k % 5, f"text {k % 5}", "en") for k in range(100)] + [(None, "text", "de")] * 50 + [(k, f"text {k}", "fr") for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert Counter(language.train(docs, F.lit(True))) == {"en": 5, "de": 1, "fr": 8}
+
+
 @pytest.mark.parametrize("n", [2, 5, 9, 33])
 def test_codewords_differ_in_half_of_their_bits(n):
     codes = language.codewords(n)
