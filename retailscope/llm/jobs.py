@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailscope.llm import archives, decontaminate, language, language_model, line_dedup, mixing, near_duplicates, passages, repetition, shards
+from retailscope.llm import archives, bit_slices, decontaminate, importance, language, language_model, line_dedup, mixing, near_duplicates, passages, repetition, shards
 from retailscope.sources.tables import table_path
 
 
@@ -92,3 +92,15 @@ def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     return language_model.score_texts(docs, model).select(
         "doc_id", _held_out(10).alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def target_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The tenth of the documents drawn for likeness to the benchmark, with every document's weight and score."""
+    docs, target = _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark")
+    return importance.resample(docs, target, max_words=1)
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", bit_slices.quantised("embedding", 1024).alias("vector"))
+    return bit_slices.top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailscope.sources.storage import new_run_dir, write_table
@@ -36,3 +36,24 @@ def kept_table(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     write_table(df, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def sorted_table(df: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Write ``df`` sorted over all its files, with ``at``, a number that rises in that order (with gaps between files).
+
+    Spark cuts the order into ranges of about equal size, so no task sorts the
+    whole table or all rows with one value of the first column.
+    """
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return kept_table(ranges.withColumn("at", F.monotonically_increasing_id()), name)
+
+
+def numbered_table(df: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """``df`` written with ``number``, which counts its rows from 1 in the given order without gaps."""
+    rows = sorted_table(df, name, *order)
+    file = F.shiftright("at", 33)  # the partition that numbered the row
+    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(file.alias("file")).agg(F.count("*").alias("n"))
+    first = sizes.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    own = F.col("at").bitwiseAND((1 << 33) - 1)
+    return rows.join(F.broadcast(first), file == F.col("file")).select(*df.columns, (F.col("first") + own + 1).alias("number"))
