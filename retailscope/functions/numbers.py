@@ -16,12 +16,12 @@ PLAIN_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A whole number with optional sign.
 PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
 
-# Wide enough for any amount in the feeds, with room for extra decimals.
-PARSE_TYPE = DecimalType(38, 10)
+# Unrounded amounts: 20 whole digits and 18 decimals.
+PARSE_TYPE = DecimalType(38, 18)
 # Money after rounding to cents.
-MONEY = DecimalType(20, 2)
+MONEY = DecimalType(38, 2)
 # Prices keep twelve decimals, more than any feed writes.
-PRICE = DecimalType(30, 12)
+PRICE = DecimalType(38, 12)
 
 
 def _col(c) -> Column:
@@ -38,10 +38,25 @@ def is_plain_decimal(text) -> Column:
     return _col(text).rlike(PLAIN_DECIMAL)
 
 
+def is_negative(text) -> Column:
+    """True for a plain decimal number below 0, of any length; NULL for NULL text."""
+    return is_plain_decimal(text) & _col(text).rlike("^-.*[1-9]")
+
+
+def is_positive(text) -> Column:
+    """True for a plain decimal number above 0, of any length; NULL for NULL text."""
+    return is_plain_decimal(text) & _col(text).rlike("^[^-]*[1-9]")
+
+
 def parse_decimal(text, dtype: DecimalType = PARSE_TYPE) -> Column:
-    """A plain decimal number as a decimal, NULL for anything else."""
+    """A plain decimal number as a decimal, rounded to its scale, NULL for anything else.
+
+    A number with more whole digits than the type holds stops the job with an
+    error, so no amount goes missing.
+    """
     t = _col(text)
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(dtype))
+    too_large = F.raise_error(F.concat(F.lit(f"more whole digits than {dtype.simpleString()} holds: "), t))
+    return F.when(t.rlike(PLAIN_DECIMAL), F.coalesce(t.try_cast(dtype), too_large.cast(dtype)))
 
 
 def parse_comma_decimal(text, dtype: DecimalType = PARSE_TYPE) -> Column:

@@ -116,7 +116,7 @@ def parse_submissions(submissions: DataFrame, period_hours: int = 3, keep: Seque
     discount = (
         F.when(last.isNull() | (last <= 0), F.lit(0.0))
         .when(discounted.isNull(), F.lit(None).cast("double"))
-        .otherwise(dround((last - discounted) * 100 / last, 2))
+        .otherwise(dround(pct(last - discounted, last), 2))
     )
     ts = F.col("offered_at")
     return submissions.where(F.col("price_pair").isNotNull()).select(
@@ -318,7 +318,7 @@ def focal_cells(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
         (F.count(named_mean).over(cell) - 1).cast(DecimalType(10, 0)).alias("others"),
     )
     focal = with_cell.where(named & F.col("focal_price").isNotNull() & (F.col("merchant_count") >= 2))
-    competitor = F.try_divide(F.col("others_sum"), F.col("others").cast(MEAN))
+    competitor = F.try_divide("others_sum", "others")
     # Sums are compared, not ratios, so a cent counts at any price; a repeating decimal's last digits don't.
     below = F.signum(F.round(F.col("others_sum") - F.col("focal_price") * F.col("others"), 9))
     return focal.select(

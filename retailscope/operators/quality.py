@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailscope.functions.numbers import parse_comma_decimal
+from retailscope.functions.numbers import comma_to_point, is_negative, is_positive, parse_comma_decimal
 from retailscope.functions.sketches import DEFAULT_LG_K, approx_distinct
 from retailscope.operators.checks import check_counts, failed_checks, later_copies
 from retailscope.operators.joins import broadcast_if_small
@@ -23,7 +23,7 @@ RAW_LINE_COLUMNS = (
 
 def negative_returns(order_lines: DataFrame) -> DataFrame:
     """Raw lines whose return amount reads as a number below 0; unreadable text is skipped."""
-    return order_lines.where(F.coalesce(parse_comma_decimal("return_raw") < 0, F.lit(False))).select(*RAW_LINE_COLUMNS)
+    return order_lines.where(is_negative(comma_to_point("return_raw"))).select(*RAW_LINE_COLUMNS)
 
 
 def order_lookup(order_lines: DataFrame, order_ids) -> DataFrame:
@@ -48,8 +48,7 @@ def unnamed_merchant_rows(order_lines: DataFrame, merchants: DataFrame) -> DataF
     Neither side is deduplicated: a merchant id with two NULL-name rows
     yields each of its lines twice. A NULL or unknown merchant id is kept.
     """
-    sales = parse_comma_decimal("sales_raw")
-    lines = order_lines.where(F.coalesce(sales > 0, F.lit(False))).withColumn("_sales", sales)
+    lines = order_lines.where(is_positive(comma_to_point("sales_raw"))).withColumn("_sales", parse_comma_decimal("sales_raw"))
     joined = lines.join(broadcast_if_small(merchants.select("merchant_id", "merchant_name")), "merchant_id", "left")
     return joined.where(F.col("merchant_name").isNull())
 
@@ -101,11 +100,11 @@ def sales_quarantine(
         F.count_if(F.col("merchant_name").isNull()).alias("_nameless_rows")
     )
     with_merchant = lines.join(broadcast_if_small(nameless), "merchant_id", "left")
-    positive_sales = F.coalesce(parse_comma_decimal("sales_raw") > 0, F.lit(False))
+    positive_sales = F.coalesce(is_positive(comma_to_point("sales_raw")), F.lit(False))
     unnamed_times = F.when(positive_sales, F.coalesce(F.col("_nameless_rows"), F.lit(1))).otherwise(F.lit(0))
     reason = unreadable_amount_reason()
     line_checks = {
-        "negative_return": parse_comma_decimal("return_raw") < 0,
+        "negative_return": is_negative(comma_to_point("return_raw")),
         "unparseable_amount": reason.isNotNull(),
         "unnamed_merchant": unnamed_times,
     }

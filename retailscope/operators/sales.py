@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
-    DecimalType,
     IntegerType,
     LongType,
     StringType,
@@ -23,7 +22,7 @@ from pyspark.sql.types import (
 
 from retailscope.functions.dates import month_start
 from retailscope.functions.labels import lookup
-from retailscope.functions.numbers import MONEY, money, parse_comma_decimal
+from retailscope.functions.numbers import MONEY, comma_to_point, is_plain_decimal, parse_comma_decimal
 from retailscope.operators.joins import broadcast_if_small
 
 AMOUNT_COLUMNS = ("sales_raw", "return_raw", "cancel_raw")
@@ -36,7 +35,7 @@ LINE_COLUMNS = (
     "updated_at", "sales", "pieces", "returns", "cancels",
 )
 
-NET = DecimalType(22, 2)
+NET = MONEY
 
 FACT_SCHEMA = StructType([
     StructField("category", StringType()),
@@ -81,20 +80,6 @@ def repair_regions(order_customers: DataFrame, mapping: dict[str, str] | None =
     return repair_values(order_customers, "region", DEFAULT_REGION_REPAIRS if mapping is None else mapping)
 
 
-def _parsed_amounts(order_lines: DataFrame) -> DataFrame:
-    """Raw lines with each amount text parsed once into ``_<name>`` (NULL when unreadable)."""
-    return order_lines.select("*", *[parse_comma_decimal(name, MONEY).alias(f"_{name}") for name in AMOUNT_COLUMNS])
-
-
-def _reason():
-    reason = None
-    for name in AMOUNT_COLUMNS:
-        bad = F.col(name).isNotNull() & F.col(f"_{name}").isNull()
-        label = F.lit(f"unparseable {name}")
-        reason = F.when(bad, label) if reason is None else reason.when(bad, label)
-    return reason
-
-
 def unreadable_amount_reason():
     """Why a raw line cannot enter the fact, or NULL when every amount reads.
 
@@ -103,7 +88,7 @@ def unreadable_amount_reason():
     """
     reason = None
     for name in AMOUNT_COLUMNS:
-        bad = F.col(name).isNotNull() & parse_comma_decimal(name).isNull()
+        bad = ~is_plain_decimal(comma_to_point(name))
         label = F.lit(f"unparseable {name}")
         reason = F.when(bad, label) if reason is None else reason.when(bad, label)
     return reason
@@ -118,14 +103,12 @@ def clean_lines(order_lines: DataFrame) -> DataFrame:
     its shuffle, so even a line stored millions of times leaves each task as
     one row.
     """
-    parsed = _parsed_amounts(order_lines)
-    valid = parsed.where(_reason().isNull())
-    typed = valid.select(
+    typed = order_lines.where(unreadable_amount_reason().isNull()).select(
         "category", "order_id", "sku", "item_category_id", "merchant_id", "updated_at",
-        money("_sales_raw").alias("sales"),
+        parse_comma_decimal("sales_raw", MONEY).alias("sales"),
         "pieces",
-        money(F.abs("_return_raw")).alias("returns"),
-        money(F.abs("_cancel_raw")).alias("cancels"),
+        F.abs(parse_comma_decimal("return_raw", MONEY)).alias("returns"),
+        F.abs(parse_comma_decimal("cancel_raw", MONEY)).alias("cancels"),
     )
     return typed.distinct()
 

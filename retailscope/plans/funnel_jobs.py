@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from retailscope.operators import funnel as FN
 from retailscope.operators.checks import check_counts
 from retailscope.sources.storage import built_once, new_run_dir, read_written, write_table
-from retailscope.sources.tables import PAGE_VIEWS, read_table
+from retailscope.sources.tables import PAGE_VIEWS, read_table, table_paths
 
 EVENTS_DIR = "funnel_events"
 PATHS_DIR = "session_paths"
@@ -45,7 +45,8 @@ def write_funnel_tables(views: DataFrame, out_dir: str, deduplicated: bool = Fal
 
 
 def _built(spark: SparkSession, source_dir: str) -> str:
-    return built_once(spark, "funnel", source_dir, lambda out: write_funnel_tables(read_table(spark, source_dir, "page_views"), out))
+    sources = table_paths(source_dir, "page_views")
+    return built_once(spark, "funnel", sources, lambda out: write_funnel_tables(read_table(spark, source_dir, "page_views"), out))
 
 
 def read_funnel_events(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,7 +14,7 @@ from retailscope.operators import marketplace as M
 from retailscope.operators import price_leadership
 from retailscope.operators.checks import check_counts
 from retailscope.sources.storage import built_once, new_run_dir, read_written, write_table
-from retailscope.sources.tables import read_table
+from retailscope.sources.tables import read_table, table_paths
 
 
 def build_parsed_offers(spark: SparkSession, source_dir: str, out_dir: str, period_hours: int = 3) -> str:
@@ -26,7 +26,7 @@ def build_parsed_offers(spark: SparkSession, source_dir: str, out_dir: str, peri
 
 def parsed_offers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parsed offers with exact decimal prices, built once for each state of the source."""
-    path = built_once(spark, "parsed_offers", source_dir, lambda out: build_parsed_offers(spark, source_dir, out))
+    path = built_once(spark, "parsed_offers", table_paths(source_dir, "offers"), lambda out: build_parsed_offers(spark, source_dir, out))
     return read_written(spark, path, M.PARSED_SCHEMA)
 
 

@@ -25,7 +25,7 @@ from retailscope.operators.sales import (
     sales_fact,
 )
 from retailscope.sources.storage import built_once, new_run_dir, read_written, write_table
-from retailscope.sources.tables import ORDER_CUSTOMERS, ORDER_LINES, read_sales_inputs, read_table
+from retailscope.sources.tables import ORDER_CUSTOMERS, ORDER_LINES, SALES_TABLES, read_sales_inputs, read_table, table_paths
 
 FACT_DIR = "fact"
 QUARANTINE_DIR = "quarantine"
@@ -56,7 +56,7 @@ def build_sales_fact(
 
 
 def _built_dir(spark: SparkSession, source_dir: str) -> str:
-    return built_once(spark, "sales_fact", source_dir, lambda out: build_sales_fact(spark, source_dir, out))
+    return built_once(spark, "sales_fact", table_paths(source_dir, *SALES_TABLES), lambda out: build_sales_fact(spark, source_dir, out))
 
 
 def sales_fact_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,7 +70,8 @@ def repaired_order_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     def build(out: str) -> None:
         write_table(repair_regions(read_table(spark, source_dir, "order_customers")), out)
 
-    return read_written(spark, built_once(spark, REPAIRED_CUSTOMERS_DIR, source_dir, build), ORDER_CUSTOMERS)
+    path = built_once(spark, REPAIRED_CUSTOMERS_DIR, table_paths(source_dir, "order_customers"), build)
+    return read_written(spark, path, ORDER_CUSTOMERS)
 
 
 def invalid_line_table(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def _funnel_tables(spark: SparkSession, source_dir: str, out_dir: str | None) ->
     """Folder of the funnel tables over every view ingested so far; both funnel streams share it."""
     views = PS.ingest_page_views(spark, source_dir, out_dir or stream_dir(spark, "funnel_stream", source_dir))
     return built_once(
-        spark, "funnel_stream_tables", views,
+        spark, "funnel_stream_tables", [views],
         lambda out: funnel_jobs.write_funnel_tables(PS.read_views_table(spark, views), out, deduplicated=True),
     )
 

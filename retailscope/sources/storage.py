@@ -11,13 +11,13 @@ of the whole job.
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retailscope import __version__
 
@@ -68,40 +68,53 @@ def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def source_state(spark: SparkSession, source_dir: str) -> str:
-    """Changes when any file of the folder is added, removed or rewritten. Lists the files without reading them."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_dir)
-    parts = F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))
-    return str(files.agg(F.count("*"), parts).first())
+_FILE = re.compile(r"path=(.*?); isDirectory=(true|false);(?: length=(\d+);)?.*?modification_time=(\d+)")
 
 
-def built_once(spark: SparkSession, job: str, source_dir: str, build) -> str:
-    """The folder of a derived table; ``build(folder)`` writes it unless it's there for this state of the source.
+def _entries(spark: SparkSession, path: str) -> list[tuple[str, ...]]:
+    """Path, folder or not, length and time of what lies in a folder (or of the file itself); nothing if it doesn't exist."""
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(where):
+        return []
+    return _FILE.findall(jvm.org.apache.commons.lang3.ArrayUtils.toString(store.listStatus(where)))  # one call for all files
+
+
+def source_state(spark: SparkSession, *paths: str) -> str:
+    """Changes when a data file of these tables is added, removed or rewritten. Lists the files, without a Spark job."""
+    found, open_paths = [], list(paths)
+    while open_paths:
+        for path, is_folder, *stamp in _entries(spark, open_paths.pop()):
+            if not path.rpartition("/")[2].startswith(("_", ".")):
+                if is_folder == "true":
+                    open_paths.append(path)
+                else:
+                    found.append(";".join([path, *stamp]))
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
+def built_once(spark: SparkSession, job: str, sources: Sequence[str], build) -> str:
+    """The folder of a derived table; ``build(folder)`` writes it unless it's there for this state of its sources.
 
     Several reports read the same derived table (the sales fact, the parsed
     offers, the funnel events). It is written once to the shared folder, and
-    later reports read it, also those of other applications. When the
-    source's files or the version of this library have changed, the table is
-    built anew. A finished build is noted under ``finished``; an interrupted
-    one is never read.
+    later reports read it, also those of other applications. When files of the
+    ``sources``, the paths of the tables it is made from, or the version of this
+    library have changed, it is built anew. A finished build is noted as an
+    empty folder under ``finished``; an interrupted one is never read.
     """
-    state = "\n".join([__version__, source_dir.rstrip("/"), source_state(spark, source_dir)])
+    state = "\n".join([__version__, *sources, source_state(spark, *sources)])
     notes = f"{shared_root(spark)}/{OUTPUT_SUBDIR}/finished/{job}-{hashlib.sha256(state.encode()).hexdigest()[:32]}"
     with _built_lock:
-        path = _finished_build(spark, notes)
-        if path is None:
+        if not _entries(spark, notes):
             path = new_run_dir(spark, job)
             build(path)
-            spark.range(1).select(F.lit(path).alias("path")).write.mode("append").parquet(notes)
-        return path
-
-
-def _finished_build(spark: SparkSession, notes: str) -> str | None:
-    """The path noted there; the same one for all readers if two applications built the table at once."""
-    try:
-        return spark.read.schema("path string").parquet(notes).agg(F.min("path")).first()[0]
-    except AnalysisException:  # nothing noted yet
-        return None
+            note = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{notes}/{path.rpartition('/')[2]}")
+            note.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(note)
+        # the same one for all readers if two applications built the table at once
+        run = min(path.rpartition("/")[2] for path, *_ in _entries(spark, notes))
+        return f"{shared_root(spark)}/{OUTPUT_SUBDIR}/{job}/{run}"
 
 
 def stream_dir(spark: SparkSession, job: str, source_dir: str) -> str:

@@ -105,7 +105,14 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
+SALES_TABLES = ("order_lines", "order_customers", "brands", "merchants", "item_categories")
+
+
+def table_paths(source_dir: str, *names: str) -> list[str]:
+    """Locations of several tables in a folder of raw tables."""
+    return [table_path(source_dir, name) for name in names]
+
+
 def read_sales_inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The five order-system tables the sales fact is built from."""
-    names = ("order_lines", "order_customers", "brands", "merchants", "item_categories")
-    return {name: read_table(spark, source_dir, name) for name in names}
+    return {name: read_table(spark, source_dir, name) for name in SALES_TABLES}
