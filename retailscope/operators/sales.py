@@ -8,7 +8,7 @@ brand, merchant name and item-category name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -113,6 +113,29 @@ def clean_lines(order_lines: DataFrame) -> DataFrame:
     return typed.distinct()
 
 
+def current_lines(lines: DataFrame) -> DataFrame:
+    """The latest version of every order line, from cleaned ``lines``.
+
+    A line is known by its order, SKU and merchant (null a merchant). A return
+    or cancellation adds a version with a later ``updated_at``; summing all of
+    them would count its sales twice. Rows that share the latest time stay. Adds
+    ``net_sales``, ``first_updated_at`` and ``version_count``.
+    """
+    line = Window.partitionBy("order_id", "sku", "merchant_id")  # a line has few versions
+    return (
+        lines.withColumns({
+            "first_updated_at": F.min("updated_at").over(line),
+            "last_updated_at": F.max("updated_at").over(line),
+            "version_count": F.size(F.collect_set("updated_at").over(line)).cast("long"),
+        })
+        .where("updated_at = last_updated_at")
+        .select(
+            "order_id", "category", "sku", "item_category_id", "merchant_id", "updated_at", "sales", "pieces", "returns", "cancels",
+            (F.col("sales") - F.col("returns") - F.col("cancels")).cast(MONEY).alias("net_sales"), "first_updated_at", "version_count",
+        )
+    )
+
+
 def invalid_lines(order_lines: DataFrame) -> DataFrame:
     """Raw lines that cannot enter the fact, with the reason."""
     return order_lines.withColumn("reason", unreadable_amount_reason()).where(F.col("reason").isNotNull())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailscope.operators import marketplace as M
-from retailscope.operators import price_leadership
+from retailscope.operators import price_events, price_leadership
 from retailscope.operators.checks import check_counts
 from retailscope.sources.storage import built_once, new_run_dir, read_written, write_table
 from retailscope.sources.tables import read_table, table_paths
@@ -146,3 +146,13 @@ def discounted_price_competition(spark: SparkSession, source_dir: str, **options
 def cheapest_seller_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of the time each merchant was the cheapest seller of the SKUs it competed on."""
     return price_leadership.cheapest_seller_time(parsed_offers(spark, source_dir))
+
+
+def price_reactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which merchants change a price within a day after which competitor."""
+    return price_events.price_reactions(parsed_offers(spark, source_dir))
+
+
+def stock_out_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When and for how long each merchant had no stock of a SKU it offers."""
+    return price_events.stock_out_episodes(parsed_offers(spark, source_dir))

@@ -11,14 +11,18 @@ joins.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from retailscope.operators import baskets, customers, quality, sales_reports
+from retailscope.operators import baskets, customers, quality, sales_reports, spelling
 from retailscope.operators.sales import (
     DEFAULT_REGION_REPAIRS,
     FACT_SCHEMA,
+    clean_lines,
+    current_lines,
     fact_as_doubles,
     invalid_lines,
     repair_regions,
@@ -272,3 +276,19 @@ def customer_type_trend(spark: SparkSession, source_dir: str, **options) -> Data
 def skus_bought_together(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Pairs of SKUs bought in the same order, with support, confidence and lift."""
     return baskets.skus_bought_together(sales_fact_table(spark, source_dir), **options)
+
+
+NAME_COLUMNS = {
+    "category": "order_lines", "region": "order_customers", "brand": "brands", "merchant_name": "merchants", "item_category_name": "item_categories",
+}
+
+
+def misspelt_name_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names in the raw tables that look like misspellings of more common ones, to build a repair mapping from."""
+    names = [read_table(spark, source_dir, table).select(F.lit(name).alias("column_name"), F.col(name).alias("name")) for name, table in NAME_COLUMNS.items()]
+    return spelling.name_suggestions(reduce(DataFrame.union, names))
+
+
+def current_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest version of every order line, so returned lines aren't counted twice."""
+    return fact_as_doubles(current_lines(clean_lines(read_table(spark, source_dir, "order_lines"))))

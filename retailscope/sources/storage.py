@@ -81,17 +81,27 @@ def _entries(spark: SparkSession, path: str) -> list[tuple[str, ...]]:
     return _FILE.findall(jvm.org.apache.commons.lang3.ArrayUtils.toString(store.listStatus(where)))  # one call for all files
 
 
-def source_state(spark: SparkSession, *paths: str) -> str:
-    """Changes when a data file of these tables is added, removed or rewritten. Lists the files, without a Spark job."""
-    found, open_paths = [], list(paths)
+def data_files(spark: SparkSession, *paths: str) -> dict[str, str]:
+    """The data files of these tables, each with a stamp that changes when it is rewritten. Lists them without a Spark job."""
+    found, open_paths = {}, list(paths)
     while open_paths:
         for path, is_folder, *stamp in _entries(spark, open_paths.pop()):
             if not path.rpartition("/")[2].startswith(("_", ".")):
                 if is_folder == "true":
                     open_paths.append(path)
                 else:
-                    found.append(";".join([path, *stamp]))
-    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+                    found[path] = ";".join(stamp)
+    return found
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if it doesn't exist."""
+    return [found.rpartition("/")[2] for found, *_ in _entries(spark, path)]
+
+
+def source_state(spark: SparkSession, *paths: str) -> str:
+    """Changes when a data file of these tables is added, removed or rewritten."""
+    return hashlib.sha256(repr(sorted(data_files(spark, *paths).items())).encode()).hexdigest()
 
 
 def built_once(spark: SparkSession, job: str, sources: Sequence[str], build) -> str:
