@@ -7,7 +7,7 @@ of the mix is close to the targets. A source's documents, shuffled, form a
 stream that holds every document twice, which is the most that a document may
 be repeated. The source takes exactly its target from the start of the stream,
 in blocks of one slot's length and a last one with what remains. Its n-th slot
-takes its n-th block; blocks beyond its slots share slots of other sources, so
+takes its n-th block, and with it the documents that the block overlaps; blocks beyond its slots share slots of other sources, so
 a source with less than a slot is mixed in too.
 """
 
@@ -142,12 +142,18 @@ def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
         .join(parts.alias("p"), F.expr("d.source <=> p.source AND d.part = p.part"))
         .select("doc_id", "size", "rank", "source_size", "target", "quota", (F.col("offset") + F.col("words_before")).alias("start"))
     )
-    # each pass over the stream takes the words before the quota
-    taken = sum(F.greatest(F.lit(0), F.least("size", F.col("quota") - F.col("start") - k * F.col("source_size"))) for k in range(PASSES))
-    first_block = F.when((F.col("size") > 0) & (F.col("start") < F.col("quota")), F.expr(f"start div {length}"))
-    return (
-        placed.withColumn("taken", taken.cast("long"))
-        .withColumn("block", first_block)
+    # where each pass over the stream has the document, as far as the source's blocks reach
+    places = F.expr(f"""filter(
+        transform(sequence(0, {PASSES - 1}), k -> struct(start + k * source_size AS begin, least(start + k * source_size + size, quota) AS end)),
+        place -> place.begin < place.end)""")
+    row = ["doc_id", "size", "rank", "start", "source_size", "target"]
+    overlaps = (
+        placed.where("size > 0")
+        .select(*row, F.explode_outer(places).alias("place"))
+        .select(*row, "place", F.explode_outer(F.expr(f"sequence(place.begin div {length}, (place.end - 1) div {length})")).alias("block"))
         .join(slots, ["rank", "block"], "left")
-        .select("doc_id", "size", "source_size", "target", "taken", F.col("slot").alias("first_slot"))
     )
+    words = F.when(F.col("slot").isNotNull(), F.expr(f"least(place.end, (block + 1) * {length}) - greatest(place.begin, block * {length})"))
+    found = overlaps.groupBy(*row).agg(F.coalesce(F.sum(words), F.lit(0)).cast("long").alias("taken"), F.min("slot").alias("first_slot"))
+    empty = placed.where("size = 0").select(*row, F.lit(0).cast("long").alias("taken"), F.lit(None).cast("long").alias("first_slot"))
+    return found.union(empty).select("doc_id", "size", "source_size", "target", "taken", "first_slot")

@@ -80,7 +80,7 @@ def shard_ends(sizes: DataFrame, n_shards: int) -> DataFrame:
     )
 
 
-def assign_shards(docs: DataFrame, n_shards: int = 24) -> DataFrame:
+def assign_shards(docs: DataFrame, n_shards: int = 24, whole: bool = False) -> DataFrame:
     """The shard and the place in it of every document, by ``doc_id``.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus ``OVERHEAD``),
@@ -88,8 +88,9 @@ def assign_shards(docs: DataFrame, n_shards: int = 24) -> DataFrame:
     shard without gaps. A null text counts as an empty one.
     Every row gets a place, also one that repeats another or has no doc_id.
     With fewer groups than shards, some shards stay empty; an empty table gives
-    an empty result.
+    an empty result. With ``whole``, the column ``row`` holds the document itself.
     """
+    row = [F.struct("*").alias("row")] if whole else []
     text = F.coalesce("text", F.lit(""))
     rows = kept_table(
         docs.select(
@@ -98,6 +99,7 @@ def assign_shards(docs: DataFrame, n_shards: int = 24) -> DataFrame:
             F.crc32(text).alias("text_crc32"),
             F.shiftrightunsigned(F.xxhash64(text), 64 - GROUP_BITS).alias("group"),
             F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part"),
+            *row,
         ),
         "shard_rows",
     )
@@ -117,5 +119,5 @@ def assign_shards(docs: DataFrame, n_shards: int = 24) -> DataFrame:
     return (
         rows.withColumn("nth", F.row_number().over(within))
         .join(places, ["group", "part"])
-        .select("doc_id", "size", "text_crc32", "shard", (F.col("first") + F.col("nth") - 1).alias("slot"))
+        .select("doc_id", "size", "text_crc32", "shard", (F.col("first") + F.col("nth") - 1).alias("slot"), *["row"] * whole)
     )

@@ -26,7 +26,7 @@ def n_words(text: Column, separators: str = SPACES) -> Column:
     return F.coalesce(F.size(F.filter(F.split(text, separators), lambda word: word != "")), F.lit(0)).cast("long")
 
 
-def kept_table(df: DataFrame, name: str) -> DataFrame:
+def kept_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it back.
 
     The steps that follow read the small table again instead of the texts, and
@@ -34,8 +34,8 @@ def kept_table(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    write_table(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+    write_table(df, path, partition_by)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def sorted_table(df: DataFrame, name: str, *order: Column | str) -> DataFrame:

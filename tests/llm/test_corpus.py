@@ -184,7 +184,8 @@ def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     assert max(kept["mixing"].values()) == 2
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.count() == sum(kept["mixing"].values())
-    assert result.select(F.countDistinct("doc_id")).first()[0] == len(kept["mixing"])
+    assert Counter(r.doc_id for r in result.collect()) == kept["mixing"]
+    assert result.columns == [*docs.columns, "shard", "slot"] and all(r.text == DOCS[r.doc_id] for r in result.collect())
 
 
 def test_pipeline_stages_decide_on_each_row(spark, tmp_path):
