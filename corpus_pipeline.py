@@ -67,8 +67,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def put_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shard and place of every document of the corpus."""
-    return shards.assign_shards(docs)
+    """The documents, each with its shard and its place in it."""
+    columns = [F.col("row")[name].alias(name) for name in docs.columns if name not in ("shard", "slot")]
+    return shards.assign_shards(docs, whole=True).select(*columns, "shard", "slot")
 
 
 STAGES = [
@@ -81,8 +82,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each result is written and read again as the next one's input."""
+    """Apply all stages to the documents; each result is written and read again as the next one's input, the last one by shard."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = kept_table(stage(spark, docs, sf_dir), f"corpus_{name}")
+        docs = kept_table(stage(spark, docs, sf_dir), f"corpus_{name}", ("shard",) if name == "sharding" else ())
     return docs
