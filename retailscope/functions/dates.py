@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,3 +33,12 @@ def hour_floor(ts) -> Column:
 def day_floor(ts) -> Column:
     """A zone-free timestamp truncated to the day."""
     return F.to_date(_col(ts)).cast("timestamp_ntz")
+
+
+def within(df: DataFrame, column: str, first: str | None, last: str | None) -> DataFrame:
+    """Rows whose date or time lies from ``first`` to ``last``, both included; None leaves that side open."""
+    if first is not None:
+        df = df.where(F.col(column) >= F.lit(first).cast(df.schema[column].dataType))
+    if last is not None:
+        df = df.where(F.col(column) <= F.lit(last).cast(df.schema[column].dataType))
+    return df

@@ -9,9 +9,9 @@ per-visitor aggregate, in Arrow batches.
 from __future__ import annotations
 
 import functools
-import sys
-
 import math
+import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -145,3 +145,36 @@ def experiment_decision(result: DataFrame) -> DataFrame:
         .otherwise(F.lit("difference is not significant"))
     )
     return result.select("*", decision.alias("decision"), reason.alias("reason"))
+
+
+#: Times that the visitors are drawn anew.
+DRAWS = 20_000
+
+
+def completion_interval(readout: DataFrame, share: float = 0.95) -> DataFrame:
+    """The range in which the true difference between the arms plausibly lies.
+
+    ``readout`` has one row for each arm, from :func:`ab_completion`. If n
+    visitors are drawn from an arm with replacement, the number that completed
+    is a binomial one, so drawing needs the arm's two counts only, however many
+    visitors it has. The same counts give the same interval. Returns
+    ``diff_points`` (variant minus control), ``low_points`` and ``high_points``;
+    null if an arm is empty.
+    """
+    arms = readout.agg(*(
+        F.coalesce(F.sum(F.when(F.col("arm") == arm, F.col(column))), F.lit(0)).alias(f"{arm}_{column}")
+        for arm in (CONTROL, VARIANT) for column in ("total_users", "completed_users")
+    ))
+
+    def draw(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for of, wins, seen, won in part.itertuples(index=False):
+                if of and seen:
+                    rng = np.random.default_rng(20_240_301)
+                    found = 100 * (rng.binomial(seen, won / seen, DRAWS) / seen - rng.binomial(of, wins / of, DRAWS) / of)
+                    low, high = np.quantile(found, [(1 - share) / 2, (1 + share) / 2])
+                    yield pd.DataFrame({"diff_points": [100 * (won / seen - wins / of)], "low_points": [low], "high_points": [high]})
+                else:
+                    yield pd.DataFrame({name: pd.Series([None], dtype="float64") for name in ("diff_points", "low_points", "high_points")})
+
+    return arms.mapInPandas(draw, "diff_points double, low_points double, high_points double")

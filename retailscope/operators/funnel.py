@@ -305,24 +305,31 @@ def page_view_quarantine(views: DataFrame, late_hours: int = LATE_VIEW_HOURS) ->
     return views.select(F.inline(failed_checks(checks)), record).unionByName(copies.select(F.inline(redelivered), record))
 
 
-def page_transitions(views: DataFrame) -> DataFrame:
-    """How often each page is followed by each other page in a session, or ends the session (NULL).
-
-    Redelivered views count once; views without a session or with a blank page
-    are left out. Views are put in order within each hour of a session, and
-    the hours are linked by their first and last views, so the views of a very
-    long session are spread over many tasks.
-    """
+def page_steps(views: DataFrame) -> DataFrame:
+    """The lower-cased pages of all sessions. Redelivered views count once; those without a session or with a blank page are left out."""
     kept = views.where(F.col("session_id").isNotNull() & F.rlike("page", F.lit(r"(?U)\S")))
     unique = kept.select(*[c for c in VIEW_COLUMNS if c != "loaded_at"]).distinct()
-    steps = unique.select("session_id", "event_time", "event_id", F.lower("page").alias("page"), hour_floor("event_time").alias("hour"))
+    return unique.select("session_id", "event_time", "event_id", F.lower("page").alias("page"), hour_floor("event_time").alias("hour"))
+
+
+def page_moves(steps: DataFrame) -> DataFrame:
+    """From each page view of :func:`page_steps` to the next one of its session (NULL after the last).
+
+    Views are put in order within each hour of a session, and the hours are
+    linked by their first and last views, so the views of a very long session
+    are spread over many tasks.
+    """
     within = Window.partitionBy("session_id", "hour").orderBy("event_time", "event_id", "page")
     inside = steps.select("session_id", F.col("page").alias("from_page"), F.lead("page").over(within).alias("to_page"))
     view = F.struct("event_time", "event_id", "page")
     hours = steps.groupBy("session_id", "hour").agg(F.min(view).alias("first"), F.max(view).alias("last"))
     next_hour = F.lead("first.page").over(Window.partitionBy("session_id").orderBy("hour"))
     across = hours.select("session_id", F.col("last.page").alias("from_page"), next_hour.alias("to_page"))
-    moves = inside.where(F.col("to_page").isNotNull()).unionByName(across)
-    per_session = moves.groupBy("from_page", "to_page", "session_id").agg(F.count(F.lit(1)).alias("n"))
+    return inside.where(F.col("to_page").isNotNull()).unionByName(across)
+
+
+def page_transitions(views: DataFrame) -> DataFrame:
+    """How often each page is followed by each other page in a session, or ends the session (NULL)."""
+    per_session = page_moves(page_steps(views)).groupBy("from_page", "to_page", "session_id").agg(F.count(F.lit(1)).alias("n"))
     counts = per_session.groupBy("from_page", "to_page").agg(F.sum("n").alias("view_count"), F.count(F.lit(1)).alias("session_count"))
     return counts.withColumn("pct", pct("view_count", F.sum("view_count").over(Window.partitionBy("from_page"))))

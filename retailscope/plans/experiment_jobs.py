@@ -52,3 +52,8 @@ def ab_test_readout_by_channel(spark: SparkSession, source_dir: str, out_dir: st
 def experiment_decision(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ship, reject or keep testing the onboarding variant, from the significance test."""
     return X.experiment_decision(ab_test_readout(spark, source_dir))
+
+
+def experiment_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The range in which the experiment's true effect on completion plausibly lies."""
+    return X.completion_interval(X.ab_completion(read_table(spark, source_dir, "page_views")))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from retailscope.operators import funnel as FN
+from retailscope.operators import journeys, visits
 from retailscope.operators.checks import check_counts
 from retailscope.sources.storage import built_once, new_run_dir, read_written, write_table
 from retailscope.sources.tables import PAGE_VIEWS, read_table, table_paths
@@ -104,3 +105,13 @@ def page_view_quality_checks(spark: SparkSession, source_dir: str, out_dir: str
 def page_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where visitors go next from each app page, or whether their session ends there."""
     return FN.page_transitions(read_table(spark, source_dir, "page_views"))
+
+
+def journey_step_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many sessions would no longer reach the home page if each page before it lost its visitors."""
+    return journeys.step_effect(read_table(spark, source_dir, "page_views"))
+
+
+def rebuilt_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Page views with the session ids they lost, from the visitor's other views less than half an hour apart."""
+    return visits.rebuild_sessions(read_table(spark, source_dir, "page_views"))

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailscope.functions.dates import within
 from retailscope.operators import marketplace as M
-from retailscope.operators import price_events, price_leadership
+from retailscope.operators import price_events, price_leadership, summaries
 from retailscope.operators.checks import check_counts
 from retailscope.sources.storage import built_once, new_run_dir, read_written, write_table
 from retailscope.sources.tables import read_table, table_paths
@@ -156,3 +157,13 @@ def price_reactions(spark: SparkSession, source_dir: str) -> DataFrame:
 def stock_out_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     """When and for how long each merchant had no stock of a SKU it offers."""
     return price_events.stock_out_episodes(parsed_offers(spark, source_dir))
+
+
+def price_quantiles(spark: SparkSession, source_dir: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Median and outer 5 % of prices per category in a range of days, from stored sketches."""
+
+    def build(out: str) -> None:
+        write_table(summaries.price_sketches(parsed_offers(spark, source_dir)), out)
+
+    days = spark.read.parquet(built_once(spark, "category_prices", table_paths(source_dir, "offers"), build))
+    return summaries.price_quantiles(within(days, "day_bucket", first_day, last_day))

@@ -11,13 +11,15 @@ joins.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from retailscope.operators import baskets, customers, quality, sales_reports, spelling
+from retailscope.functions.dates import within
+from retailscope.operators import baskets, customers, quality, repurchases, sales_reports, seasons, spelling, summaries
 from retailscope.operators.sales import (
     DEFAULT_REGION_REPAIRS,
     FACT_SCHEMA,
@@ -292,3 +294,31 @@ def misspelt_name_suggestions(spark: SparkSession, source_dir: str) -> DataFrame
 def current_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest version of every order line, so returned lines aren't counted twice."""
     return fact_as_doubles(current_lines(clean_lines(read_table(spark, source_dir, "order_lines"))))
+
+
+def unusual_sales_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which a category sold far more or less than its trend and season let one expect."""
+    return seasons.unusual_months(sales_fact_table(spark, source_dir))
+
+
+def category_customer_overlap(spark: SparkSession, source_dir: str, first_month: str | None = None, last_month: str | None = None) -> DataFrame:
+    """Customers that every two categories share in a range of months (``2019-01-01`` for January), from stored sketches."""
+
+    def build(out: str) -> None:
+        write_table(summaries.customer_sketches(sales_fact_table(spark, source_dir)), out)
+
+    months = spark.read.parquet(built_once(spark, "category_customers", table_paths(source_dir, *SALES_TABLES), build))
+    return summaries.customer_overlap(within(months, "year_month", first_month, last_month))
+
+
+def repurchase_forecast(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test the forecast of repeat orders on the last 90 days, and write the one for the 90 days to come."""
+    orders_dir = new_run_dir(spark, "customer_orders")
+    write_table(repurchases.customer_orders(sales_fact_table(spark, source_dir)), orders_dir)
+    orders = spark.read.parquet(orders_dir)
+    latest = orders.agg(F.max("ordered_at")).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], "customer_id string, bought boolean, probability double")
+    write_table(repurchases.forecast(orders, latest), out_dir or new_run_dir(spark, "repurchase_forecast"))
+    cutoff = latest - timedelta(days=repurchases.HORIZON_DAYS)
+    return repurchases.with_outcome(repurchases.forecast(orders, cutoff), orders, cutoff, latest).select("customer_id", "bought", "probability")
