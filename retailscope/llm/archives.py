@@ -35,6 +35,10 @@ MIN_SHARED_BYTES = 1000
 PACKAGE_BYTES = 32 << 20
 READ_BYTES = 4 << 20
 
+#: Up to this many packages are read by a task each; beyond, a task reads several, up to this many.
+TASKS = 4096
+PACKAGES_PER_TASK = 64
+
 CAPTURED_AT = "1970-01-01T00:00:00Z"
 
 _UNKNOWN_32 = 0xFFFFFFFF
@@ -221,4 +225,6 @@ def read_archives(packages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     columns = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
-    return packages.select("path").repartition(max(1, packages.count())).mapInArrow(read, columns)
+    found = packages.count()
+    tasks = max(1, min(found, max(TASKS, found // PACKAGES_PER_TASK)))
+    return packages.select("path").repartition(tasks).mapInArrow(read, columns)

@@ -15,7 +15,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,9 @@ BATCH_BYTES = 6 << 20
 #: Windows are dealt to the files by their last word but one; those of words that are more than one in this many are spread over all files.
 FREQUENT = 4096
 
+#: Files that a worker keeps open; others are closed, and their copies removed, when it needs more.
+MAPPED_FILES = 128
+
 #: Added to every count by the baseline, which knows single words only.
 BASE_ADDED = 0.1
 
@@ -119,7 +122,7 @@ def _write(folder: str, *arrays: np.ndarray) -> str:
     return path
 
 
-@cache
+@lru_cache(MAPPED_FILES)
 def _mapped(path: str) -> np.ndarray:
     """The bytes of a file, mapped into memory; one in a remote store is first copied next to the worker."""
     store, at = fs.FileSystem.from_uri(path)

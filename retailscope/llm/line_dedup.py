@@ -10,8 +10,9 @@ leave, counts go down and lines that nobody holds any more leave the filter.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -150,6 +151,21 @@ def repeated_lines(index: LineIndex) -> DataFrame:
     return index.shards.mapInArrow(unpack, "line binary, last long")
 
 
+@cache
+def _among() -> Callable[..., Column]:
+    """A function that tells for each of a document's keys whether it is in its second array. Built on first use, as it needs a session."""
+
+    @F.arrow_udf("array<boolean>")
+    def among(keys: pa.Array, some: pa.Array) -> pa.Array:
+        out = []
+        for own, few in zip(keys.to_pylist(), some.to_pylist()):
+            few = set(few or ())
+            out.append(None if own is None else [key in few for key in own])
+        return pa.array(out, pa.list_(pa.bool_()))
+
+    return among
+
+
 def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     """Documents without the lines that many share; the largest doc_id that holds such a line keeps it.
 
@@ -167,11 +183,12 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
         .agg(F.collect_set("line").alias("dropped"))
     )
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    stays = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("dropped", _line_key(line)), F.lit(False)))
+    keys = F.when(F.col("dropped").isNotNull(), F.transform("lines", _line_key))
     return (
         docs.select("doc_id", lines.alias("lines"))
         .join(dropped, F.expr("doc_id <=> dropped_id"), "left")
-        .withColumn("stay", F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(stays))
+        .withColumn("goes", _among()(keys, "dropped"))
+        .withColumn("stay", F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(F.filter("lines", lambda line, n: ~F.get("goes", n))))
         .select(
             "doc_id",
             F.size("lines").cast("long").alias("n_lines"),

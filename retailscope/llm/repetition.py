@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailscope.llm.tokens import Words, hash_windows, hash_words, small_batches, split_words
+from retailscope.llm.tokens import Words, hash_windows, hash_words, passage_hashes, small_batches, split_words
 
 #: Shorter repeats are ordinary phrases.
 MIN_REPEAT = 8
@@ -49,7 +49,7 @@ def longest_repeats(hashes: np.ndarray, document: np.ndarray) -> np.ndarray:
     new[1:] = (document[order][1:] != document[order][:-1]) | (hashes[order][1:] != hashes[order][:-1])
     rank = np.empty(n, np.int64)
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    ranks, width = [rank], 1  # ranks[k] are equal where the next 2**k words are
+    width = 1  # ranks are equal where the next so many words are
     while True:
         sizes = np.bincount(rank, minlength=n)
         slots = np.flatnonzero(sizes[rank[order]] > 1)  # suffixes that still tie
@@ -65,17 +65,17 @@ def longest_repeats(hashes: np.ndarray, document: np.ndarray) -> np.ndarray:
         order[slots] = tied
         new = np.ones(len(tied), bool)
         new[1:] = (rank[tied][1:] != rank[tied][:-1]) | (follow[1:] != follow[:-1])
-        rank = rank.copy()
         rank[tied] = slots[np.maximum.accumulate(np.where(new, np.arange(len(tied)), 0))]
-        ranks.append(rank)
         width *= 2
+    # neighbours in the order share the most; how much, the hashes of ever shorter passages tell
     a, b = order[:-1], order[1:]
+    hash_of = passage_hashes(hashes)
     shared = np.zeros(n - 1, np.int64)
-    for k in range(len(ranks) - 1, -1, -1):
+    while width:
         x, y = a + shared, b + shared
-        fits = (np.maximum(x - last[a], y - last[b]) + (1 << k) <= 0) & (document[a] == document[b])
-        x, y = np.minimum(x, n - 1), np.minimum(y, n - 1)
-        shared += (fits & (ranks[k][x] == ranks[k][y])).astype(np.int64) << k
+        fits = np.flatnonzero((np.maximum(x - last[a], y - last[b]) + width <= 0) & (document[a] == document[b]))
+        shared[fits[hash_of(x[fits], width) == hash_of(y[fits], width)]] += width
+        width //= 2
     longest = np.zeros(n, np.int64)
     np.maximum.at(longest, a, shared)
     np.maximum.at(longest, b, shared)

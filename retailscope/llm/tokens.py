@@ -8,7 +8,7 @@ space and ``\\t`` to ``\\r``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -132,6 +132,14 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width:] - sums[:-width]) * _powers(pow(WORD_BASE, -1, _WRAP), n))
 
 
+def passage_hashes(hashes: np.ndarray) -> Callable[[np.ndarray, int], np.ndarray]:
+    """A function that gives the Rabin-Karp hash of the ``width`` word hashes from each start on."""
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * _powers(WORD_BASE, len(hashes)), out=sums[1:])
+    undo = _powers(pow(WORD_BASE, -1, _WRAP), len(hashes))
+    return lambda starts, width: (sums[starts + width] - sums[starts]) * undo[starts]
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each take at most ``max_bytes``, unless one text alone takes more."""
     for batch in batches:
