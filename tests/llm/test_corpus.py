@@ -1,6 +1,7 @@
 """Operators that look at the whole table: shards, mixes, near duplicates, archives and the pipeline."""
 
 import hashlib
+import os
 import zipfile
 from collections import Counter, defaultdict
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from retailscope.llm import archives, components, mixing, near_duplicates, shards
+from retailscope.sources import storage
 from tests.llm._rows import by_id, documents, lower, texts, with_odd_rows, words
 
 DOCS = dict(enumerate(texts()))
@@ -182,7 +184,11 @@ def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     assert set(range(60)) <= set(kept["near_duplicates"]) and not {60, 61} & set(kept["near_duplicates"])
     assert set(kept["near_duplicates"]) - set(kept["decontamination"]) == {9}
     assert max(kept["mixing"].values()) == 2
+    root = f"{storage.shared_root(spark)}/{storage.OUTPUT_SUBDIR}"
+    before = {job: set(os.listdir(f"{root}/{job}")) for job in os.listdir(root)}
     result = corpus_pipeline.run(spark, str(tmp_path))
+    left = {job for job in os.listdir(root) if set(os.listdir(f"{root}/{job}")) - before.get(job, set())}
+    assert left == {"corpus"}  # the tables of the stages are gone
     assert result.count() == sum(kept["mixing"].values())
     assert Counter(r.doc_id for r in result.collect()) == kept["mixing"]
     assert result.columns == [*docs.columns, "shard", "slot"] and all(r.text == DOCS[r.doc_id] for r in result.collect())
