@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from retailscope.llm import decontaminate, language, mixing, near_duplicates, shards
 from retailscope.llm.text import kept_table
+from retailscope.sources.storage import new_run_dir, passing_tables, write_table
 from retailscope.sources.tables import table_path
 
 
@@ -84,6 +85,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents; each result is written and read again as the next one's input, the last one by shard."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for name, stage in STAGES:
-        docs = kept_table(stage(spark, docs, sf_dir), f"corpus_{name}", ("shard",) if name == "sharding" else ())
-    return docs
+    result = new_run_dir(spark, "corpus")
+    with passing_tables(spark):  # only the corpus stays in the shared folder
+        for name, stage in STAGES[:-1]:
+            out = new_run_dir(spark, f"corpus_{name}")
+            with passing_tables(spark):
+                found = stage(spark, docs, sf_dir)
+                write_table(found, out)
+            docs = spark.read.schema(found.schema).parquet(out)
+        corpus = STAGES[-1][1](spark, docs, sf_dir)
+        write_table(corpus, result, ("shard",))
+    return spark.read.schema(corpus.schema).parquet(result).select(*corpus.columns)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailscope.operators import visits
 from retailscope.operators.marketplace import offers_as_doubles
 from retailscope.plans import funnel_jobs
 from retailscope.sources.storage import built_once, stream_dir
@@ -45,6 +46,12 @@ def session_paths_stream(spark: SparkSession, source_dir: str, out_dir: str | No
     return funnel_jobs.read_session_paths(spark, _funnel_tables(spark, source_dir, out_dir))
 
 
+def rebuilt_sessions_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Page views with the session ids they lost, from the page-view stream; late views can still give others their id."""
+    target = out_dir or stream_dir(spark, "rebuilt_sessions_stream", source_dir)
+    return visits.rebuild_sessions(PS.read_arrived_views(spark, PS.collect_arrived_views(spark, source_dir, target)))
+
+
 def offers_parse_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parsed offers, each submission once, from the marketplace feed stream."""
     target = out_dir or stream_dir(spark, "offers_parse_stream", source_dir)

@@ -15,7 +15,8 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +53,27 @@ _local_roots: dict[str, str] = {}
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder that no other run uses, under the shared folder."""
-    return f"{shared_root(spark)}/{OUTPUT_SUBDIR}/{job}/{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/{OUTPUT_SUBDIR}/{job}/{uuid.uuid4().hex}"
+    for made in getattr(_passing, "open", []):
+        made.append(path)
+    return path
+
+
+_passing = threading.local()
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that :func:`new_run_dir` gave out inside this block when it ends. Nothing may read them afterwards."""
+    made: list[str] = []
+    _passing.open = [*getattr(_passing, "open", []), made]
+    try:
+        yield
+    finally:
+        _passing.open = _passing.open[:-1]
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

@@ -102,3 +102,15 @@ def ingest_page_views(spark: SparkSession, source_dir: str, out_dir: str, max_fi
     writer = stream.writeStream.foreachBatch(lambda batch, batch_id: append_new_views(batch, table))
     _run(writer, f"{out_dir}/{CHECKPOINT_DIR}")
     return table
+
+
+def collect_arrived_views(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> str:
+    """Run (or resume) a stream that stores every view as it arrived, copies included, each exactly once; returns the table path."""
+    table = f"{out_dir}/arrived"
+    stream = read_stream(spark, source_dir, "page_views", PAGE_VIEWS, max_files_per_trigger)
+    _run(stream.writeStream.format("parquet").option("path", table), f"{out_dir}/{CHECKPOINT_DIR}")
+    return table
+
+
+def read_arrived_views(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(PAGE_VIEWS).parquet(table)

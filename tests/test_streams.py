@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from retailscope.operators import funnel as FN
 from retailscope.operators import marketplace as M
-from retailscope.plans import stream_jobs
+from retailscope.plans import funnel_jobs, stream_jobs
 from retailscope.sources.tables import read_table
 from retailscope.streaming import offers as OS
 from retailscope.streaming import page_views as PS
@@ -98,3 +98,13 @@ def test_offer_stream_equals_batch(spark, medium_dir):
 
 def _landing_dir_offers(spark, source_dir):
     return _landing_dir(spark, source_dir, "offers", 3)
+
+
+def test_sessions_rebuilt_from_a_stream_equal_the_batch(spark, small_dir):
+    source, land_rest = _landing_dir(spark, small_dir, "page_views", 4, land_first=2)
+    out = tempfile.mkdtemp(prefix="sessions-")
+    stream_jobs.rebuilt_sessions_stream(spark, source, out)
+    land_rest()
+    found = stream_jobs.rebuilt_sessions_stream(spark, source, out)
+    batch = funnel_jobs.rebuilt_sessions(spark, small_dir)
+    assert found.exceptAll(batch).count() == batch.exceptAll(found).count() == 0 < batch.where("rebuilt").count()
