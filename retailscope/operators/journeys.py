@@ -66,6 +66,6 @@ def step_effect(views: DataFrame, goal: str = GOAL) -> DataFrame:
 
     found = moves.coalesce(1).mapInPandas(solve, "page string, home_pct double, home_pct_without double")
     visited = steps.where(F.col("page") != goal).groupBy("page", "session_id").agg(F.lit(1)).groupBy("page").agg(F.count("*").alias("session_count"))
-    sessions = starts.agg(F.count("*").alias("sessions"))
-    lost = (F.col("home_pct") - F.col("home_pct_without")) / 100 * F.col("sessions")
-    return found.join(visited, "page").join(F.broadcast(sessions)).select("page", "session_count", "home_pct", "home_pct_without", dround(lost).alias("lost_sessions"))
+    sessions = starts.agg(F.count("*")).scalar()
+    lost = (F.col("home_pct") - F.col("home_pct_without")) / 100 * sessions
+    return found.join(visited, "page").select("page", "session_count", "home_pct", "home_pct_without", dround(lost).alias("lost_sessions"))

@@ -116,14 +116,13 @@ def stock_out_episodes(parsed: DataFrame) -> DataFrame:
     following = Window.partitionBy(*OFFER).orderBy("offered_at")  # the beginnings and ends only
     ends = turns.withColumns({"ended_at": F.lead("offered_at").over(following), "counted_then": F.lead("counted_before").over(following)})
     every = levels.where("out").groupBy(*OFFER).agg(F.count("*").alias("outs"))
-    latest = parsed.agg(F.max("offered_at").alias("latest"))
+    latest = parsed.agg(F.max("offered_at")).scalar()
     return (
         ends.where("out")
         .join(every, [*OFFER])
-        .join(F.broadcast(latest))  # one row
         .select(
             "merchant_name", "sku", F.col("offered_at").alias("started_at"), "ended_at",
             (F.coalesce("counted_then", "outs") - F.col("counted_before")).alias("level_count"),
-            hours_between("offered_at", F.coalesce("ended_at", "latest")).alias("hours"),
+            hours_between("offered_at", F.coalesce("ended_at", latest)).alias("hours"),
         )
     )

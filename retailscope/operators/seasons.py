@@ -2,20 +2,11 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailscope.functions.numbers import dround
 
-# Python workers may not have this package installed: ship the code with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 #: A gap is unusual above so many times the typical one.
 UNUSUAL = 2.0
 
@@ -23,38 +14,28 @@ UNUSUAL = 2.0
 NO_GAP = 0.005
 
 
-def expected_values(months: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Least-squares fit of a straight line and one level for each calendar month."""
-    design = np.column_stack([np.arange(len(months)) / max(1, len(months)), months[:, None] == np.arange(1, 13)]).astype(float)
-    return design @ np.linalg.lstsq(design, values, rcond=None)[0]
-
-
 def unusual_months(fact: DataFrame) -> DataFrame:
     """Every category's months with their ``net_sales``, ``expected_sales``, the ``typical_gap`` and whether they are ``unusual``.
 
-    Months without sales between a category's first and last count as 0. A null
-    category is a group.
+    Expected is the least-squares fit of a straight line and one level for each
+    calendar month. Its slope is that of the sales within each calendar month,
+    from year to year, so means are all it takes. Months without sales between a
+    category's first and last count as 0. A null category is a group.
     """
-    sums = fact.groupBy("category", "year_month").agg(F.sum("net_sales").cast("double").alias("net_sales"))
-    # a category has one row for each month, so its series is short
-    known = F.map_from_entries(F.collect_list(F.struct("year_month", F.coalesce("net_sales", F.lit(0.0)))))
+    sums = fact.groupBy("category", "year_month").agg(F.coalesce(F.sum("net_sales").cast("double"), F.lit(0.0)).alias("net_sales"))
+    known = F.map_from_entries(F.collect_list(F.struct("year_month", "net_sales")))  # one entry for each month
     series = sums.groupBy("category").agg(F.expr("sequence(min(year_month), max(year_month), interval 1 month)").alias("months"), known.alias("known"))
-    series = series.select("category", "months", F.transform("months", lambda month: F.coalesce(F.try_element_at("known", month), F.lit(0.0))).alias("sales"))
-
-    def fit(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            found = []
-            for sales, months in zip(part["sales"], part["months"]):
-                sales = np.asarray(sales, float)
-                expected = expected_values(np.array([month.month for month in months]), sales)
-                gap = np.abs(sales - expected)
-                gap[gap < NO_GAP] = 0
-                typical = float(np.sqrt(np.mean(gap**2)))
-                found.append((expected.tolist(), typical, (gap > UNUSUAL * typical).tolist()))
-            yield pd.concat([part, pd.DataFrame(found, index=part.index, columns=["expected", "typical_gap", "unusual"])], axis=1)
-
-    fitted = series.mapInPandas(fit, "category string, months array<date>, sales array<double>, expected array<double>, typical_gap double, unusual array<boolean>")
-    return fitted.select("category", "typical_gap", F.explode(F.arrays_zip("months", "sales", "expected", "unusual")).alias("m")).select(
-        "category", F.col("m.months").alias("year_month"), dround("m.sales").alias("net_sales"), dround("m.expected").alias("expected_sales"),
-        dround("typical_gap").alias("typical_gap"), "m.unusual",
+    months = series.select("category", "known", F.posexplode("months").alias("place", "year_month")).select(
+        "category", "year_month", "place", F.coalesce(F.try_element_at("known", "year_month"), F.lit(0.0)).alias("net_sales")
+    )
+    same_month, category = Window.partitionBy("category", F.month("year_month")), Window.partitionBy("category")
+    months = months.withColumns({"level": F.avg("net_sales").over(same_month), "along": F.col("place") - F.avg("place").over(same_month)})
+    slope = F.try_divide(F.sum(F.col("along") * (F.col("net_sales") - F.col("level"))).over(category), F.sum(F.col("along") * F.col("along")).over(category))
+    months = months.withColumn("expected", F.col("level") + F.coalesce(slope, F.lit(0.0)) * F.col("along"))
+    gap = F.abs(F.col("net_sales") - F.col("expected"))
+    months = months.withColumn("gap", F.when(gap < NO_GAP, 0.0).otherwise(gap))
+    months = months.withColumn("typical", F.sqrt(F.avg(F.col("gap") * F.col("gap")).over(category)))
+    return months.select(
+        "category", "year_month", dround("net_sales").alias("net_sales"), dround("expected").alias("expected_sales"),
+        dround("typical").alias("typical_gap"), (F.col("gap") > UNUSUAL * F.col("typical")).alias("unusual"),
     )

@@ -33,13 +33,14 @@ def customer_overlap(sketches: DataFrame) -> DataFrame:
     their distinct customers and the ``shared_customers``, all estimates.
     """
     whole = sketches.groupBy("category").agg(F.theta_union_agg("customers", CUSTOMER_LG_K).alias("customers"))
-    a, b = whole.alias("a"), whole.alias("b")
+    names = whole.agg(F.collect_set("category")).scalar()  # few
+    pairs = whole.withColumn("names", names).withColumn("other", F.explode("names")).where("other > category")
+    a, b = pairs.alias("a"), whole.alias("b")
 
     def number(sketch: Column | str) -> Column:
         return F.theta_sketch_estimate(sketch).cast("long")
 
-    # one row for each category, so the pairs are few
-    return a.join(b, F.col("a.category") < F.col("b.category")).select(
+    return a.join(b, F.col("a.other") == F.col("b.category")).select(
         F.col("a.category").alias("category_a"), F.col("b.category").alias("category_b"),
         number("a.customers").alias("customers_a"), number("b.customers").alias("customers_b"),
         number(F.theta_intersection("a.customers", "b.customers")).alias("shared_customers"),

@@ -10,8 +10,8 @@ from retailscope.plans import experiment_jobs, funnel_jobs, marketplace_jobs, sa
 
 MODULES = (sales_jobs, marketplace_jobs, funnel_jobs, experiment_jobs)
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
-# Jobs outside the experiments that need Python: a walk through price changes in time order.
-PYTHON_JOBS = ("cheapest_seller_time",)
+# Jobs outside the experiments that need Python: a walk through price changes in time order, and linear equations over pages.
+PYTHON_JOBS = ("cheapest_seller_time", "journey_step_effect")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
@@ -42,7 +42,7 @@ def test_partition_pruning_and_pushdown(spark, small_dir, capsys):
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan
     assert "EqualTo(category,Pet Shop)" in plan
-    assert "ReadSchema: struct<category:string,net_sales:decimal(22,2),year_month:date>" in plan
+    assert "ReadSchema: struct<category:string,net_sales:decimal(38,2),year_month:date>" in plan
 
 
 @pytest.mark.parametrize("name", ["period_price_index", "period_stock_share", "price_position", "merchant_price_gaps_all"])
