@@ -89,33 +89,35 @@ def number_sessions(
     hot_session_events: int = HOT_SESSION_EVENTS,
     bucket_seconds: int = HOT_BUCKET_SECONDS,
     hot_sessions: DataFrame | None = None,
+    keys: Sequence[str] = ("session_id",),
 ) -> DataFrame:
     """Add ``event_sequence``: 1, 2, ... by event time, ties by event id, per session.
 
     A NULL session id is one session. ``hot_sessions`` is the result of
-    :func:`hot_keys` if it's known already.
+    :func:`hot_keys` if it's known already. With more ``keys``, each of their
+    values in a session is numbered on its own.
     """
     order = [F.col("event_time"), F.col("event_id")]
-    hot_sessions = hot_keys(events, ["session_id"], hot_session_events) if hot_sessions is None else hot_sessions
-    marked = _null_safe_join(events, hot_sessions, ["session_id"])
+    hot_sessions = hot_keys(events, keys, hot_session_events) if hot_sessions is None else hot_sessions
+    marked = _null_safe_join(events, hot_sessions, keys)
     cold = marked.where(F.col("_hot").isNull()).drop("_hot")
     cold = cold.withColumn(
-        "event_sequence", F.row_number().over(Window.partitionBy("session_id").orderBy(*order))
+        "event_sequence", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     )
     hot = marked.where(F.col("_hot").isNotNull()).drop("_hot").withColumn(
         "_bucket", F.floor(_epoch_seconds(F.col("event_time")) / F.lit(bucket_seconds))
     )
-    local = hot.withColumn("_local", F.row_number().over(Window.partitionBy("session_id", "_bucket").orderBy(*order)))
-    sizes = hot.groupBy("session_id", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.partitionBy("session_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    local = hot.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order)))
+    sizes = hot.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).select(
-        F.col("session_id").alias("_s"), F.col("_bucket").alias("_b"), "_offset"
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_bucket").alias("_b"), "_offset"
     )
     numbered = local.join(
         broadcast_if_small(offsets),
-        F.col("session_id").eqNullSafe(F.col("_s")) & (F.col("_bucket") == F.col("_b")),
+        [*[F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys], F.col("_bucket") == F.col("_b")],
     ).withColumn("event_sequence", (F.col("_offset") + F.col("_local")).cast("int"))
-    hot_out = numbered.drop("_s", "_b", "_offset", "_local", "_bucket")
+    hot_out = numbered.drop(*[f"_k_{k}" for k in keys], "_b", "_offset", "_local", "_bucket")
     return cold.unionByName(hot_out)
 
 
@@ -150,14 +152,14 @@ def session_paths(
     hot_group_events: int = HOT_SESSION_EVENTS,
     bucket_steps: int = HOT_PATH_STEPS,
     hot_groups: DataFrame | None = None,
+    keys: Sequence[str] = PATH_KEYS,
 ) -> DataFrame:
-    """One path per session, visitor, member and channel: the steps joined in sequence order.
+    """One path per session, visitor, member and channel (or other ``keys``): the steps joined in sequence order.
 
     NULL and ``''`` are distinct key values, so a login or a channel change
     inside a session gives several paths. Repeated steps are kept.
     ``hot_groups`` is the result of :func:`hot_keys` if it's known already.
     """
-    keys = list(PATH_KEYS)
     ordered = f"listagg(step, '{sep}') WITHIN GROUP (ORDER BY event_sequence)"
     hot_groups = hot_keys(events, keys, hot_group_events) if hot_groups is None else hot_groups
     marked = _null_safe_join(events, hot_groups, keys)

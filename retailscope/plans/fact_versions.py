@@ -18,26 +18,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 from retailscope.operators.sales import FACT_SCHEMA, LINE_COLUMNS, clean_lines, invalid_lines, repair_regions, sales_fact
 from retailscope.sources.storage import data_files, folder_names, write_table
 from retailscope.sources.tables import ORDER_LINES, SALES_TABLES, SCHEMAS, read_sales_inputs, table_path
+from retailscope.sources.versions import latest_version, write_version
 
 #: The lookup tables and the column of the fact that finds their rows.
 LOOKUPS = {"order_customers": "order_id", "brands": "sku", "merchants": "merchant_id", "item_categories": "item_category_id"}
 
-_VERSION = "kind string, name string, stamp string"
-
-
-def _latest(spark: SparkSession, folder: str) -> tuple[int, dict[str, str], dict[str, str]]:
-    """Number of the latest version, the folder of each year, and its source files; 0 if there is none."""
-    finished = [name for name in folder_names(spark, f"{folder}/versions") if "_SUCCESS" in folder_names(spark, f"{folder}/versions/{name}")]
-    if not finished:
-        return 0, {}, {}
-    rows = spark.read.schema(_VERSION).parquet(f"{folder}/versions/{max(finished)}").collect()
-    parts, files = ({row["name"]: row["stamp"] for row in rows if row["kind"] == kind} for kind in ("part", "file"))
-    return int(max(finished)), parts, files
-
 
 def read_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of the fact in ``folder``."""
-    _, parts, _ = _latest(spark, folder)
+    _, parts, _ = latest_version(spark, folder)
     if not parts:
         return spark.createDataFrame([], FACT_SCHEMA)
     paths = [f"{folder}/rows/run={run}/{part}" for part, run in parts.items()]
@@ -73,7 +62,7 @@ def refresh_fact(spark: SparkSession, source_dir: str, folder: str) -> DataFrame
     written anew. Without new files nothing is written. Invalid lines of the
     added files go to the quarantine.
     """
-    number, parts, before = _latest(spark, folder)
+    number, parts, before = latest_version(spark, folder)
     now = {table: data_files(spark, table_path(source_dir, table)) for table in SALES_TABLES}
     files = {path: stamp for found in now.values() for path, stamp in found.items()}
     if number and files == before:
@@ -97,6 +86,5 @@ def refresh_fact(spark: SparkSession, source_dir: str, folder: str) -> DataFrame
     if added["order_lines"]:
         lines = spark.read.schema(ORDER_LINES).parquet(*added["order_lines"])
         write_table(invalid_lines(lines), f"{folder}/quarantine/{run}")
-    rows = [("part", part, of) for part, of in parts.items()] + [("file", path, stamp) for path, stamp in files.items()]
-    write_table(spark.createDataFrame(rows, _VERSION).coalesce(1), f"{folder}/versions/{number + 1:08d}")
+    write_version(spark, folder, number + 1, parts, files)
     return read_fact(spark, folder)

@@ -4,9 +4,8 @@ Each job starts, or resumes from its checkpoint, a Structured Streaming query
 with an available-now trigger, waits until the feed is consumed, and returns
 the table it maintains. Without ``out_dir`` the job keeps one folder per
 source under the shared folder, so a later run, also in a new process,
-processes only new files. The funnel events and session paths are written from
-the deduplicated views whenever a run has brought new ones, so a late view
-renumbers its session; otherwise the written tables are read again.
+processes only new files. The funnel events and session paths are kept by day:
+a late view rewrites its own day and renumbers its session when they are read.
 """
 
 from __future__ import annotations
@@ -15,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailscope.operators import visits
 from retailscope.operators.marketplace import offers_as_doubles
-from retailscope.plans import funnel_jobs
-from retailscope.sources.storage import built_once, stream_dir
+from retailscope.plans import funnel_days
+from retailscope.sources.storage import stream_dir
 from retailscope.streaming import offers as OS
 from retailscope.streaming import page_views as PS
 
@@ -27,23 +26,21 @@ def page_views_dedup_stream(spark: SparkSession, source_dir: str, out_dir: str |
     return PS.read_views_table(spark, PS.ingest_page_views(spark, source_dir, target))
 
 
-def _funnel_tables(spark: SparkSession, source_dir: str, out_dir: str | None) -> str:
+def _funnel_days(spark: SparkSession, source_dir: str, out_dir: str | None) -> str:
     """Folder of the funnel tables over every view ingested so far; both funnel streams share it."""
-    views = PS.ingest_page_views(spark, source_dir, out_dir or stream_dir(spark, "funnel_stream", source_dir))
-    return built_once(
-        spark, "funnel_stream_tables", [views],
-        lambda out: funnel_jobs.write_funnel_tables(PS.read_views_table(spark, views), out, deduplicated=True),
-    )
+    target = out_dir or stream_dir(spark, "funnel_stream", source_dir)
+    funnel_days.refresh_days(spark, PS.ingest_page_views(spark, source_dir, target), f"{target}/days")
+    return f"{target}/days"
 
 
 def funnel_events_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The funnel events table as maintained from the page-view stream."""
-    return funnel_jobs.read_funnel_events(spark, _funnel_tables(spark, source_dir, out_dir))
+    return funnel_days.read_events(spark, _funnel_days(spark, source_dir, out_dir))
 
 
 def session_paths_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The session paths table as maintained from the page-view stream."""
-    return funnel_jobs.read_session_paths(spark, _funnel_tables(spark, source_dir, out_dir))
+    return funnel_days.read_paths(spark, _funnel_days(spark, source_dir, out_dir))
 
 
 def rebuilt_sessions_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from retailscope.operators import funnel as FN
 from retailscope.operators import marketplace as M
 from retailscope.plans import funnel_jobs, stream_jobs
-from retailscope.sources.tables import read_table
+from retailscope.sources.tables import PAGE_VIEWS, read_table
 from retailscope.streaming import offers as OS
 from retailscope.streaming import page_views as PS
 from tests._compare import assert_same_rows
@@ -86,6 +87,30 @@ def test_funnel_stream_equals_batch_after_stop_and_restart(spark, medium_dir):
     assert stream_jobs.funnel_events_stream(spark, source, out).inputFiles() == events.inputFiles()
 
 
+def test_late_view_rewrites_only_its_own_day(spark, tmp_path):
+    def land(*rows):
+        views = [(i, "v", session, None, "web", page, datetime.datetime(2024, 2, day, hour), datetime.datetime(2024, 2, 9)) for i, session, page, day, hour in rows]
+        spark.createDataFrame(views, PAGE_VIEWS).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed" / "page_views"))
+
+    def files_by_day():
+        found = stream_jobs.funnel_events_stream(spark, str(tmp_path / "feed"), str(tmp_path / "out")).inputFiles()
+        return {day: {f for f in found if f"event_date=2024-02-0{day}" in f} for day in (1, 2, 3)}
+
+    # sessions that go on past midnight, and views without a session on every day
+    land((1, "a", "home", 1, 23), (2, "a", "onboarding", 2, 0), (3, "a", "home", 3, 1), (4, None, "home", 1, 5), (5, None, "onboarding", 2, 5), (6, None, "home", 3, 5), (7, "b", "other", 2, 2))
+    before = files_by_day()
+    land((8, "a", "home", 2, 1), (9, None, "home", 2, 1), (5, None, "onboarding", 2, 5))
+    after = files_by_day()
+    assert before[1] and before[3] and after[1] >= before[1] and after[3] >= before[3] and not after[2] & before[2]
+
+    source, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    events = stream_jobs.funnel_events_stream(spark, source, out)
+    numbers = {row.event_id: row.event_sequence for row in events.collect()}
+    assert numbers == {1: 1, 2: 2, 8: 3, 3: 4, 4: 1, 9: 2, 5: 3, 6: 4}
+    paths = {row.session_id: row.path for row in stream_jobs.session_paths_stream(spark, source, out).collect()}
+    assert paths == {"a": "home -> onboarding -> home -> home", None: "home -> home -> onboarding -> home"}
+
+
 def test_offer_stream_equals_batch(spark, medium_dir):
     source = _landing_dir_offers(spark, medium_dir)
     out = tempfile.mkdtemp(prefix="stream-")
