@@ -2,11 +2,11 @@
 
 Spark counts every window of neighbouring words of the training texts; their
 number, the order, can be chosen. Batches send their distinct windows packed by
-hash range; each range is merged and written as one file with sorted hashes and
-counts. It also sends on what it knows of the shorter windows that its windows
-end and begin with, and so on down to single words. Workers map the files into
-memory and look up a batch of tokens in hash order, so a model may be larger
-than a worker's memory.
+hash range, common words as short numbers; each range is merged and written as
+one file with sorted hashes and counts. It also sends on what it knows of the
+shorter windows that its windows end and begin with, and so on down to single
+words. Workers map the files into memory and look up a batch of tokens file by
+file, so a model may be larger than a worker's memory.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,13 @@ BATCH_BYTES = 6 << 20
 #: Windows are dealt to the files by their last word but one; those of words that are more than one in this many are spread over all files.
 FREQUENT = 4096
 
+#: Words at most that are sent as numbers, and how often a batch must have a word to propose it.
+NUMBERED_WORDS = 1 << 18
+OFTEN = 4
+
+#: Entries of a file that share the first bits of their hash, on average; the place of each such group is stored.
+GROUP = 16
+
 #: Files that a worker keeps open; others are closed, and their copies removed, when it needs more.
 MAPPED_FILES = 128
 
@@ -77,51 +84,137 @@ def _keys(windows: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _ranges(keys: np.ndarray, windows: np.ndarray, frequent: np.ndarray, n: int) -> np.ndarray:
+@dataclass
+class WordNumbers:
+    """Numbers of common words, from 1 in order of frequency. They only save space and split the work."""
+
+    words: np.ndarray
+    n_frequent: int  #: so many of the first ones are frequent
+
+    @cached_property
+    def _slots(self) -> tuple[np.ndarray, np.ndarray]:
+        """A word and its number by the first 20 bits of the hash; the most frequent word takes the slot."""
+        word, number = np.zeros(1 << 20, np.uint64), np.zeros(1 << 20, np.uint32)
+        at = (self.words >> np.uint64(44))[::-1]
+        word[at], number[at] = self.words[::-1], np.arange(len(self.words), 0, -1)
+        return word, number
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """The number of each word, 0 for those without one."""
+        word, number = self._slots
+        at = words >> np.uint64(44)
+        return np.where(word[at] == words, number[at], np.uint32(0))
+
+
+def _ranges(keys: np.ndarray, windows: np.ndarray, numbers: WordNumbers, n: int) -> np.ndarray:
     """Which of ``n`` files a window is in. Those with the same last word but one are together, unless it is frequent."""
     if len(windows) > 1:
-        keys = np.where(np.isin(windows[-2], frequent), keys, windows[-2])
-    return ((keys >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
-
+        number = numbers.of(windows[-2])
+        keys = np.where((number > 0) & (number <= numbers.n_frequent), keys, windows[-2])
+    return ((keys >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.uint16 if n <= 1 << 16 else np.int64)
 
-def _packed(windows: np.ndarray, columns: np.ndarray, ranges: np.ndarray, n: int) -> list[dict]:
-    """A row for each range, with its ``n`` windows and their columns as compressed bytes."""
-    order = np.lexsort((windows[0], windows[max(0, len(windows) - 2)], ranges))  # equal words side by side compress well
-    windows, columns = windows[:, order], columns[:, order]
-    edges = np.searchsorted(ranges[order], np.arange(n + 1))
 
-    def small(rows: np.ndarray) -> bytes:
-        return pa.compress(rows.tobytes(), "zstd", asbytes=True)
+def _small(values: np.ndarray) -> bytes:
+    return pa.compress(np.ascontiguousarray(values), "zstd", asbytes=True)
 
-    return [
-        {"range": k, "words": small(windows[:, a:b]), "columns": small(columns[:, a:b]), "n": int(b - a)} for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a
-    ]
 
+def _packed(windows: np.ndarray, columns: np.ndarray, ranges: np.ndarray, numbers: WordNumbers, n: int) -> list[dict]:
+    """A row for each of ``n`` ranges with its windows and their columns, each compressed on its own.
 
-def _summed(keys: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, where each first occurs, and the sum of each column by key."""
-    order = np.argsort(keys, kind="stable")
+    A word is three bytes, its number; the hashes of those without a number follow.
+    """
+    coded = numbers.of(windows)
+    order = np.argsort(coded[max(0, len(coded) - 2)].astype(np.uint64) << np.uint64(32) | coded[0])  # equal words side by side compress well
+    order = order[np.argsort(ranges[order], kind="stable")]
+    windows, coded, columns = (np.take(rows, order, axis=1) for rows in (windows, coded, columns))
+    edges = np.searchsorted(ranges[order], np.arange(n + 1))
+    rows = []
+    for k in np.flatnonzero(np.diff(edges)):
+        part = slice(edges[k], edges[k + 1])
+        words = [_small(number[part].view(np.uint8).reshape(-1, 4)[:, :3].T) for number in coded]
+        rare = windows[:, part][coded[:, part] == 0]
+        kinds = [np.min_scalar_type(column[part].max()) for column in columns]
+        values = [bytes([kind.itemsize]) + _small(column[part].astype(kind)) for kind, column in zip(kinds, columns)]
+        rows.append({"range": int(k), "packed": [*words, _small(rare), *values], "n": int(edges[k + 1] - edges[k])})
+    return rows
+
+
+def _unpacked(packed: list[bytes], n: int, length: int, numbers: WordNumbers) -> tuple[np.ndarray, np.ndarray]:
+    """The ``n`` windows and their columns from a row of :func:`_packed`."""
+
+    def whole(part: bytes, size: int, kind: type | str) -> np.ndarray:
+        return np.frombuffer(pa.decompress(part, size, "zstd"), kind)
+
+    coded = np.zeros((length, n, 4), np.uint8)
+    for number, part in zip(coded, packed):
+        number[:, :3] = whole(part, 3 * n, np.uint8).reshape(3, n).T
+    coded = coded.view(np.uint32)[..., 0]
+    windows = np.concatenate([np.zeros(1, np.uint64), numbers.words])[coded]
+    windows[coded == 0] = whole(packed[length], 8 * int((coded == 0).sum()), np.uint64)
+    return windows, np.stack([whole(part[1:], part[0] * n, f"u{part[0]}").astype(np.int64) for part in packed[length + 1 :]])
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, the order of all keys, and where each distinct one begins in it."""
+    order = np.argsort(keys)
     ordered = keys[order]
     first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    return ordered[first], order[first], np.stack([np.add.reduceat(column[order], first) for column in columns])
+    return ordered[first], order, first
+
 
+def _summed(keys: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, where each occurs, and the sum of each column by key."""
+    keys, order, first = _distinct(keys)
+    return keys, order[first], np.stack([np.add.reduceat(column[order], first) for column in columns])
 
-def _unpacked(parts: pa.Table, name: str, kind: type, rows: int) -> np.ndarray:
-    sizes = (rows * np.dtype(kind).itemsize * n for n in parts["n"].to_pylist())
-    whole = (pa.decompress(part.as_buffer(), size, "zstd") for part, size in zip(parts[name], sizes))
-    return np.concatenate([np.frombuffer(part, kind).reshape(rows, -1) for part in whole], axis=1)
 
+def _write(folder: str, keys: np.ndarray, columns: np.ndarray, exact: bool) -> str:
+    """Write a file of sorted hashes and what is known of each.
 
-def _write(folder: str, *arrays: np.ndarray) -> str:
+    The first bits of a hash lead to its group, so 32 more bits are stored, or
+    with ``exact`` the whole hash. Few different rows of columns occur; each is
+    stored once, and an entry holds its number.
+    """
+    bits = max(1, int(len(keys) // GROUP).bit_length())
+    begins = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64)).astype(np.int64)
+    stored = keys if exact else (keys >> np.uint64(32 - bits)).astype(np.uint32)
+    kinds, order, first = _distinct(_keys(columns.astype(np.uint64)))
+    number = np.empty(len(keys), np.min_scalar_type(len(kinds)))
+    number[order] = np.repeat(np.arange(len(kinds)), np.diff(first, append=len(keys)))
+    head = np.array([bits, len(keys), len(kinds), len(columns)])
     path = f"{folder}/{uuid.uuid4().hex}"
     store, at = fs.FileSystem.from_uri(path)
     store.create_dir(at.rpartition("/")[0])
     with store.open_output_stream(at) as out:
-        for array in arrays:
+        for array in (head, begins, columns[:, order[first]].astype(np.float64), stored, number):
             out.write(np.ascontiguousarray(array))
     return path
 
 
+def _look_up(data: np.ndarray, keys: np.ndarray, exact: bool) -> np.ndarray:
+    """What a file of :func:`_write` holds of each key, a row for each column; 0 for keys that it doesn't have."""
+    at = 0
+
+    def take(n: int, kind: type | np.dtype) -> np.ndarray:
+        nonlocal at
+        at += n * np.dtype(kind).itemsize
+        return data[at - n * np.dtype(kind).itemsize : at].view(kind)
+
+    bits, n, n_kinds, n_columns = map(int, take(4, np.int64))
+    begins, columns = take((1 << bits) + 1, np.int64), take(n_kinds * n_columns, np.float64).reshape(n_columns, -1)
+    stored, number = take(n, np.uint64 if exact else np.uint32), take(n, np.min_scalar_type(n_kinds))
+    group = keys >> np.uint64(64 - bits)
+    wanted = keys if exact else (keys >> np.uint64(32 - bits)).astype(np.uint32)
+    low, high = begins[group], begins[group + np.uint64(1)]
+    end = high
+    while (low < high).any():
+        middle = (low + high) >> 1
+        less = (low < high) & (stored[np.minimum(middle, n - 1)] < wanted)
+        low, high = np.where(less, middle + 1, low), np.where(less, high, np.minimum(middle, high))
+    place = np.minimum(low, n - 1)
+    return np.where((low < end) & (stored[place] == wanted), columns[:, number[place]], 0)
+
+
 @lru_cache(MAPPED_FILES)
 def _mapped(path: str) -> np.ndarray:
     """The bytes of a file, mapped into memory; one in a remote store is first copied next to the worker."""
@@ -152,12 +245,12 @@ def _tally(counts: np.ndarray) -> list[int]:
 
 @dataclass
 class WindowModel:
-    """Files and totals of a trained model; ``files`` has the path and number of entries by length of window and hash range."""
+    """Files and totals of a trained model; ``files`` has the paths by length of window and hash range."""
 
     order: int
-    files: dict[tuple[int, int], tuple[str, int]]
+    files: dict[tuple[int, int], str]
     n_ranges: int
-    frequent: np.ndarray
+    numbers: WordNumbers
     n_tokens: int
     n_words: int
     n_pairs: int
@@ -166,20 +259,16 @@ class WindowModel:
 
     def _known(self, windows: np.ndarray) -> np.ndarray:
         """What the files of this length of window hold of each of ``windows``, a row for each column."""
-        length = len(windows)
-        keys, first, where = np.unique(_keys(windows), return_index=True, return_inverse=True)
-        ranges = _ranges(keys, windows[:, first], self.frequent, self.n_ranges)
+        length, keys = len(windows), _keys(windows)
+        ranges = _ranges(keys, windows, self.numbers, self.n_ranges)
         found = np.zeros((1 if length == self.order else COLUMNS - (length > 1), len(keys)))
         by_range = np.argsort(ranges, kind="stable")
         edges = np.searchsorted(ranges[by_range], np.arange(self.n_ranges + 1))
         for k in np.flatnonzero(np.diff(edges)):
             if (length, k) in self.files:
-                path, n = self.files[length, k]
-                held, values = _mapped(path)[: 8 * n].view(np.uint64), _mapped(path)[8 * n :].view(_kind(length)).reshape(-1, n)
                 asked = by_range[edges[k] : edges[k + 1]]
-                at = np.minimum(np.searchsorted(held, keys[asked]), n - 1)
-                found[:, asked] = np.where(held[at] == keys[asked], values[:, at], 0)
-        return found[:, where]
+                found[:, asked] = _look_up(_mapped(self.files[length, k]), keys[asked], length == 1)
+        return found
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Of each text: tokens, tokens known from training, and the log10 probability by single words and by the model."""
@@ -206,23 +295,21 @@ class WindowModel:
         return np.bincount(document, minlength=len(texts)), per_text(seen > 0).astype(np.int64), per_text(base), per_text(np.log10(chance))
 
 
-def _kind(length: int) -> type:
-    """Type of the counts in the files; those of single words can be too large for short floats."""
-    return np.float64 if length == 1 else np.float32
-
-
-def _frequent_words(docs: DataFrame) -> np.ndarray:
-    """Words that many others follow, in all texts. They only decide how the work is split."""
+def _word_numbers(docs: DataFrame, size: int) -> WordNumbers:
+    """Number the most common words of all texts, ``NUMBERED_WORDS`` at most; ``size`` is the texts' bytes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            words, counts = np.unique(_windows(batch.column("text"), 2)[0][0], return_counts=True)
-            often = counts > counts.sum() / FREQUENT
+        for batch in small_batches(batches, "text", BATCH_BYTES):
+            before = _windows(batch.column("text"), 2)[0][0]
+            words, _, first = _distinct(before)
+            counts = np.diff(first, append=len(before))
+            often = counts >= min(OFTEN, len(before) / FREQUENT)
             yield pa.record_batch([pa.array(words[often].view(np.int64)), pa.array(counts[often])], ["word", "n"])
 
     found = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = found.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    return np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
+    # a word takes two bytes at least, so few words pass and the sort stays small
+    top = found.where(F.col("n") >= size >> 25).orderBy(F.desc("n"), "word").limit(NUMBERED_WORDS).toPandas()
+    return WordNumbers(top["word"].to_numpy(np.int64).view(np.uint64), int((top["n"] > top["n"].sum() / FREQUENT).sum()))
 
 
 def train(docs: DataFrame, order: int = ORDER) -> WindowModel:
@@ -236,38 +323,36 @@ def train(docs: DataFrame, order: int = ORDER) -> WindowModel:
     docs = docs.select("text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, -(-size // RANGE_BYTES))
-    frequent = _frequent_words(docs) if n > 1 else np.zeros(0, np.uint64)
+    numbers = _word_numbers(docs, size)
     folder = new_run_dir(docs.sparkSession, "language_model")
-    schema = pa.schema(
-        {"range": pa.int32(), "words": pa.binary(), "columns": pa.binary(), "length": pa.int32(), "path": pa.string(), "n": pa.int64(), "tally": pa.list_(pa.int64())}
-    )
-    rows = "range int, words binary, columns binary, length int, path string, n long, tally array<long>"
+    schema = pa.schema({"range": pa.int32(), "packed": pa.list_(pa.binary()), "length": pa.int32(), "path": pa.string(), "n": pa.int64(), "tally": pa.list_(pa.int64())})
+    rows = "range int, packed array<binary>, length int, path string, n long, tally array<long>"
 
     def distinct_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES):
             windows, _ = _windows(batch.column("text"), order)
-            keys, first, counts = np.unique(_keys(windows), return_index=True, return_counts=True)
-            windows = windows[:, first]
-            packed = _packed(windows, counts[None].astype(np.uint32), _ranges(keys, windows, frequent, n), n)
+            keys, where, first = _distinct(_keys(windows))
+            counts, windows = np.diff(first, append=len(where)), windows[:, where[first]]
+            packed = _packed(windows, counts[None], _ranges(keys, windows, numbers, n), numbers, n)
             yield pa.RecordBatch.from_pylist(packed, schema)
 
     def merged(length: int) -> Callable[[pa.Table], pa.Table]:
         def merge(table: pa.Table) -> pa.Table:
             files = table.filter(pa.compute.is_valid(table["path"]))
-            parts = table.filter(pa.compute.is_valid(table["words"]))
+            parts = table.filter(pa.compute.is_valid(table["packed"]))
             if not len(parts):
                 return files
-            windows = _unpacked(parts, "words", np.uint64, length)
-            columns = _unpacked(parts, "columns", np.uint32, 1).astype(np.int64) if length == order else _unpacked(parts, "columns", np.int64, COLUMNS)
+            unpacked = [_unpacked(packed.as_py(), n.as_py(), length, numbers) for packed, n in zip(parts["packed"], parts["n"])]
+            windows, columns = (np.concatenate(part, axis=1) for part in zip(*unpacked))
+            del unpacked
             keys, first, columns = _summed(_keys(windows), columns)
             windows, seen = windows[:, first], columns[0]
             counts = seen if length == order else np.where(windows[0] == START, seen, columns[1]) if length > 1 else columns[1]
-            held = [counts, *columns[2:], *([seen] if length == 1 else [])]
-            path = _write(folder, keys, np.stack(held).astype(_kind(length)))
+            path = _write(folder, keys, np.stack([counts, *columns[2:], *([seen] if length == 1 else [])]), length == 1)
             tally = _tally(counts)
             if length == 1:
                 tally += [int(seen.sum()), int((seen > 0).sum()), int(counts.sum()), int((counts > 2).sum())]
-            out = [{"range": table["range"][0].as_py(), "length": length, "path": path, "n": len(keys), "tally": tally}]
+            out = [{"range": table["range"][0].as_py(), "length": length, "path": path, "tally": tally}]
             if length > 1:  # what this file knows of shorter windows, for the files of their hash ranges
                 ended = counts > 0
                 windows, seen, counts = windows[:, ended], seen[ended], counts[ended]
@@ -277,7 +362,7 @@ def train(docs: DataFrame, order: int = ORDER) -> WindowModel:
                 shorter = np.concatenate([windows[1:], windows[:-1]], axis=1)
                 keys, first, columns = _summed(_keys(shorter), np.concatenate([ends, begins], axis=1))
                 shorter = shorter[:, first]
-                out += _packed(shorter, columns, _ranges(keys, shorter, frequent, n), n)
+                out += _packed(shorter, columns, _ranges(keys, shorter, numbers, n), numbers, n)
             return pa.concat_tables([files, pa.Table.from_pylist(out, schema)])
 
         return merge
@@ -285,11 +370,11 @@ def train(docs: DataFrame, order: int = ORDER) -> WindowModel:
     found = docs.mapInArrow(distinct_windows, rows)
     for length in range(order, 0, -1):
         found = found.groupBy("range").applyInArrow(merged(length), rows)
-    files = kept_table(found.select("range", "length", "path", "n", "tally"), "language_model_files")
-    return _model(files.collect(), order, n, frequent)
+    files = kept_table(found.select("range", "length", "path", "tally"), "language_model_files")
+    return _model(files.collect(), order, n, numbers)
 
 
-def _model(files: list, order: int, n: int, frequent: np.ndarray) -> WindowModel:
+def _model(files: list, order: int, n: int, numbers: WordNumbers) -> WindowModel:
     """Put the model together from the list of its files, one at most for each length of window and of ``n`` ranges."""
     tallies = np.zeros((order, 4))
     totals = np.zeros(4, np.int64)
@@ -300,8 +385,8 @@ def _model(files: list, order: int, n: int, frequent: np.ndarray) -> WindowModel
     n_tokens, n_words, n_pairs, often = map(int, totals)
     off = [discounts(tally) for tally in tallies]
     left = off[0][1:] @ [tallies[0, 0], tallies[0, 1], often] / n_pairs if n_pairs else 1.0
-    paths = {(file["length"], file["range"]): (file["path"], file["n"]) for file in files}
-    return WindowModel(order, paths, n, frequent, n_tokens, n_words, n_pairs, off, float(left))
+    paths = {(file["length"], file["range"]): file["path"] for file in files}
+    return WindowModel(order, paths, n, numbers, n_tokens, n_words, n_pairs, off, float(left))
 
 
 def score_texts(docs: DataFrame, model: WindowModel) -> DataFrame:

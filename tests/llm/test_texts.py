@@ -238,4 +238,5 @@ def test_language_model_against_plain_python(spark, monkeypatch, order):
 
 def test_frequent_words_are_found_in_every_text(spark):
     docs = documents(spark, [(k, f"word{k} " * 50) for k in range(20)])
-    assert len(language_model._frequent_words(docs)) == 21  # and the start of a text
+    numbers = language_model._word_numbers(docs, 7000)
+    assert (len(numbers.words), numbers.n_frequent) == (21, 21)  # and the start of a text
