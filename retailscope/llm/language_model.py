@@ -45,8 +45,8 @@ BATCH_BYTES = 6 << 20
 FREQUENT = 4096
 
 #: Words at most that are sent as numbers, and how often a batch must have a word to propose it.
-NUMBERED_WORDS = 1 << 18
-OFTEN = 4
+NUMBERED_WORDS = 1 << 20
+OFTEN = 2
 
 #: Entries of a file that share the first bits of their hash, on average; the place of each such group is stored.
 GROUP = 16
@@ -93,16 +93,16 @@ class WordNumbers:
 
     @cached_property
     def _slots(self) -> tuple[np.ndarray, np.ndarray]:
-        """A word and its number by the first 20 bits of the hash; the most frequent word takes the slot."""
-        word, number = np.zeros(1 << 20, np.uint64), np.zeros(1 << 20, np.uint32)
-        at = (self.words >> np.uint64(44))[::-1]
+        """A word and its number by the first 22 bits of the hash; the most frequent word takes the slot."""
+        word, number = np.zeros(1 << 22, np.uint64), np.zeros(1 << 22, np.uint32)
+        at = (self.words >> np.uint64(42))[::-1]
         word[at], number[at] = self.words[::-1], np.arange(len(self.words), 0, -1)
         return word, number
 
     def of(self, words: np.ndarray) -> np.ndarray:
         """The number of each word, 0 for those without one."""
         word, number = self._slots
-        at = words >> np.uint64(44)
+        at = words >> np.uint64(42)
         return np.where(word[at] == words, number[at], np.uint32(0))
 
 
@@ -151,7 +151,11 @@ def _unpacked(packed: list[bytes], n: int, length: int, numbers: WordNumbers) ->
     coded = coded.view(np.uint32)[..., 0]
     windows = np.concatenate([np.zeros(1, np.uint64), numbers.words])[coded]
     windows[coded == 0] = whole(packed[length], 8 * int((coded == 0).sum()), np.uint64)
-    return windows, np.stack([whole(part[1:], part[0] * n, f"u{part[0]}").astype(np.int64) for part in packed[length + 1 :]])
+    columns = [whole(part[1:], part[0] * n, f"u{part[0]}") for part in packed[length + 1 :]]
+    found = np.zeros((1 if len(columns) == 1 else COLUMNS, n), np.int64)
+    # a longer window tells either of its end, in the first two columns, or of its beginning, in the others
+    found[-len(columns) if len(columns) > 2 else 0 :][: len(columns)] = columns
+    return windows, found
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,7 +169,7 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _summed(keys: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys in order, where each occurs, and the sum of each column by key."""
     keys, order, first = _distinct(keys)
-    return keys, order[first], np.stack([np.add.reduceat(column[order], first) for column in columns])
+    return keys, order[first], np.stack([np.add.reduceat(column[order], first, dtype=np.int64) for column in columns])
 
 
 def _write(folder: str, keys: np.ndarray, columns: np.ndarray, exact: bool) -> str:
@@ -176,7 +180,7 @@ def _write(folder: str, keys: np.ndarray, columns: np.ndarray, exact: bool) -> s
     stored once, and an entry holds its number.
     """
     bits = max(1, int(len(keys) // GROUP).bit_length())
-    begins = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64)).astype(np.int64)
+    begins = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64)).astype(np.uint32)
     stored = keys if exact else (keys >> np.uint64(32 - bits)).astype(np.uint32)
     kinds, order, first = _distinct(_keys(columns.astype(np.uint64)))
     number = np.empty(len(keys), np.min_scalar_type(len(kinds)))
@@ -186,7 +190,7 @@ def _write(folder: str, keys: np.ndarray, columns: np.ndarray, exact: bool) -> s
     store, at = fs.FileSystem.from_uri(path)
     store.create_dir(at.rpartition("/")[0])
     with store.open_output_stream(at) as out:
-        for array in (head, begins, columns[:, order[first]].astype(np.float64), stored, number):
+        for array in (head, columns[:, order[first]].astype(np.float64), stored, begins, number):
             out.write(np.ascontiguousarray(array))
     return path
 
@@ -201,18 +205,21 @@ def _look_up(data: np.ndarray, keys: np.ndarray, exact: bool) -> np.ndarray:
         return data[at - n * np.dtype(kind).itemsize : at].view(kind)
 
     bits, n, n_kinds, n_columns = map(int, take(4, np.int64))
-    begins, columns = take((1 << bits) + 1, np.int64), take(n_kinds * n_columns, np.float64).reshape(n_columns, -1)
-    stored, number = take(n, np.uint64 if exact else np.uint32), take(n, np.min_scalar_type(n_kinds))
-    group = keys >> np.uint64(64 - bits)
+    columns = take(n_kinds * n_columns, np.float64).reshape(n_columns, -1)
+    stored, begins, number = take(n, np.uint64 if exact else np.uint32), take((1 << bits) + 1, np.uint32), take(n, np.min_scalar_type(n_kinds))
+    group = (keys >> np.uint64(64 - bits)).astype(np.int64)
     wanted = keys if exact else (keys >> np.uint64(32 - bits)).astype(np.uint32)
-    low, high = begins[group], begins[group + np.uint64(1)]
-    end = high
-    while (low < high).any():
-        middle = (low + high) >> 1
-        less = (low < high) & (stored[np.minimum(middle, n - 1)] < wanted)
-        low, high = np.where(less, middle + 1, low), np.where(less, high, np.minimum(middle, high))
-    place = np.minimum(low, n - 1)
-    return np.where((low < end) & (stored[place] == wanted), columns[:, number[place]], 0)
+    place, end = begins[group].astype(np.int64), begins[group + 1].astype(np.int64)
+    # all keys at once skip smaller entries of their group, by halving steps
+    step = 1 << int((end - place).max()).bit_length() >> 1
+    while step:
+        last = place + (step - 1)
+        place += step * ((last < end) & (stored.take(last, mode="clip") < wanted))
+        step >>= 1
+    there = np.flatnonzero((place < end) & (stored.take(place, mode="clip") == wanted))
+    found = np.zeros((n_columns, len(keys)))
+    found[:, there] = columns[:, number[place[there]]]
+    return found
 
 
 @lru_cache(MAPPED_FILES)
@@ -225,8 +232,8 @@ def _mapped(path: str) -> np.ndarray:
             while part := source.read(1 << 24):
                 copy.write(part)
         copy.flush()
-        return np.memmap(copy, np.uint8, "r")
-    return np.memmap(at, np.uint8, "r")
+        return np.asarray(np.memmap(copy, np.uint8, "r"))
+    return np.asarray(np.memmap(at, np.uint8, "r"))
 
 
 def discounts(n: np.ndarray) -> np.ndarray:
@@ -356,13 +363,12 @@ def train(docs: DataFrame, order: int = ORDER) -> WindowModel:
             if length > 1:  # what this file knows of shorter windows, for the files of their hash ranges
                 ended = counts > 0
                 windows, seen, counts = windows[:, ended], seen[ended], counts[ended]
-                none, one = np.zeros_like(counts), np.ones_like(counts)
-                ends = np.stack([seen, one, none, none, none, none])
-                begins = np.stack([none, none, counts, counts == 1, counts == 2, counts > 2])
-                shorter = np.concatenate([windows[1:], windows[:-1]], axis=1)
-                keys, first, columns = _summed(_keys(shorter), np.concatenate([ends, begins], axis=1))
-                shorter = shorter[:, first]
-                out += _packed(shorter, columns, _ranges(keys, shorter, numbers, n), numbers, n)
+                ends = np.stack([seen, np.ones_like(seen)])
+                begins = np.stack([counts, counts == 1, counts == 2, counts > 2])
+                for shorter, known in ((windows[1:], ends), (windows[:-1], begins)):
+                    keys, first, known = _summed(_keys(shorter), known)
+                    shorter = shorter[:, first]
+                    out += _packed(shorter, known, _ranges(keys, shorter, numbers, n), numbers, n)
             return pa.concat_tables([files, pa.Table.from_pylist(out, schema)])
 
         return merge
