@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with DuckDB rows."""
+"""Comparison of a Spark result with DuckDB rows, in any order or in the same one."""
 
 from __future__ import annotations
 
@@ -22,9 +22,10 @@ def _key(row):
     )
 
 
-def assert_same_rows(spark_rows, duck_rows, tolerance: float = 1e-9) -> None:
-    ours = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
-    theirs = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_key)
+def assert_same_rows(spark_rows, duck_rows, tolerance: float = 1e-9, ordered: bool = False) -> None:
+    ours, theirs = ([tuple(_norm(v) for v in r) for r in rows] for rows in (spark_rows, duck_rows))
+    if not ordered:
+        ours, theirs = sorted(ours, key=_key), sorted(theirs, key=_key)
     assert len(ours) == len(theirs), f"row count {len(ours)} != {len(theirs)}"
     for a, b in zip(ours, theirs):
         assert len(a) == len(b)
