@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: A visit ends when the visitor is away for longer.
@@ -10,26 +10,50 @@ GAP_MINUTES = 30
 
 VIEW = ("event_id", "anonymous_id", "session_id", "member_id", "channel", "page", "event_time")
 
+#: The part of a visit that lies in one day; ``part`` is its first ``event_time``.
+PART = ("anonymous_id", "part")
 
-def visit_starts(views: DataFrame) -> DataFrame:
-    """The start of the visit that each visitor's views at an ``event_time`` belong to (``visit``).
 
-    Times are put in order day by day; a day needs one row of the days before, so
-    a visitor with very many views, such as a robot, is spread over many tasks.
+def _begins(before: str, at: str) -> Column:
+    """``at`` where a visit begins, because the view ``before`` is missing or too long ago; else null."""
+    goes_on = F.col(at) <= F.col(before) + F.expr(f"interval {GAP_MINUTES} minutes")
+    return F.when(~F.coalesce(goes_on, F.lit(False)), F.col(at))
+
+
+def found_ids(views: DataFrame) -> DataFrame:
+    """The id that each visitor's views without one get, by their ``event_time``.
+
+    Views are put in order day by day, and the parts of a visit that goes on past
+    midnight are linked. A visitor has few parts a day, since there is a long gap
+    between them; so one with very many views, such as a robot, is spread over
+    many tasks.
     """
-    times = views.where("anonymous_id IS NOT NULL").select("anonymous_id", "event_time").distinct().withColumn("day", F.to_date("event_time"))
-    within, days = Window.partitionBy("anonymous_id", "day").orderBy("event_time"), Window.partitionBy("anonymous_id").orderBy("day")
-    lasts = times.groupBy("anonymous_id", "day").agg(F.max("event_time").alias("last"))
-    lasts = lasts.select("anonymous_id", "day", F.lag("last").over(days).alias("day_before"))
-    times = times.withColumn("before", F.lag("event_time").over(within)).join(lasts, ["anonymous_id", "day"])
-    before = F.coalesce("before", "day_before")
-    new = before.isNull() | (F.col("event_time") > before + F.expr(f"interval {GAP_MINUTES} minutes"))
-    times = times.select("anonymous_id", "event_time", "day", F.when(new, F.col("event_time")).alias("start"))
-    starts = times.groupBy("anonymous_id", "day").agg(F.max("start").alias("start"))
-    starts = starts.select("anonymous_id", "day", F.max("start").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"))
-    return times.withColumn("today", F.max("start").over(within)).join(starts, ["anonymous_id", "day"]).select(
-        "anonymous_id", "event_time", F.coalesce("today", "earlier").alias("visit")
+    times = views.where("anonymous_id IS NOT NULL").select("anonymous_id", "event_time", "session_id").distinct()
+    day = Window.partitionBy("anonymous_id", "day")
+    until = day.orderBy("event_time")
+    times = times.withColumn("day", F.to_date("event_time")).withColumn("before", F.lag("event_time").over(until))
+    times = times.withColumn("part", F.max(_begins("before", "event_time")).over(until))
+    times = times.withColumn("own", F.min("session_id").over(Window.partitionBy("anonymous_id", "day", "event_time")))
+    latest = F.last(F.when(F.col("own").isNotNull(), F.struct("part", "own")), ignorenulls=True).over(until)
+    times = times.withColumn("latest", latest)
+
+    known = F.when(F.col("own").isNotNull(), F.col("event_time"))
+    parts = times.groupBy(*PART).agg(
+        F.max("event_time").alias("end"), F.min_by("own", known).alias("first_id"), F.max_by("own", known).alias("last_id"),
+        F.bool_or(F.col("session_id").isNull()).alias("lost"),
     )
+    visitor, visit = Window.partitionBy("anonymous_id").orderBy("part"), Window.partitionBy("anonymous_id", "visit").orderBy("part")
+    parts = parts.withColumn("before", F.lag("end").over(visitor)).withColumn("visit", F.max(_begins("before", "part")).over(visitor))
+    parts = parts.select(
+        *PART, "visit", "lost",
+        F.last("last_id", ignorenulls=True).over(visit.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
+        F.first("first_id", ignorenulls=True).over(visit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("first"),
+    )
+    today = F.when(F.col("latest.part") == F.col("part"), F.col("latest.own"))
+    made = F.concat("anonymous_id", F.lit("_"), F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "visit").cast("string"))
+    lost = times.where("session_id IS NULL").select(*PART, "event_time", today.alias("today"))
+    # where the visit has no id so far, its first one comes later
+    return lost.join(parts.where("lost"), [*PART]).select("anonymous_id", "event_time", F.coalesce("today", "earlier", "first", made).alias("found"))
 
 
 def rebuild_sessions(views: DataFrame) -> DataFrame:
@@ -40,16 +64,8 @@ def rebuild_sessions(views: DataFrame) -> DataFrame:
     then, else the first one after it, else a new one made of the visitor and the
     start of the visit. Views without visitor keep a missing id.
     """
-    views = views.select(*VIEW).distinct()
-    dated = views.join(visit_starts(views), ["anonymous_id", "event_time"], "left")
-    ids = dated.groupBy("anonymous_id", "visit", "event_time").agg(F.min("session_id").alias("own"))
-    order = Window.partitionBy("anonymous_id", "visit").orderBy("event_time")
-    until = F.last("own", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    after = F.first("own", ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
-    made = F.concat("anonymous_id", F.lit("_"), F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "visit").cast("string"))
-    ids = ids.where("anonymous_id IS NOT NULL").select("anonymous_id", "event_time", F.coalesce(until, after, made).alias("found"))
-    whole = dated.join(ids, ["anonymous_id", "event_time"], "left")
-    return whole.select(
-        "event_id", "anonymous_id", F.coalesce("session_id", "found").alias("session_id"), "member_id", "channel", "page", "event_time",
-        (F.col("session_id").isNull() & F.col("found").isNotNull()).alias("rebuilt"),
-    )
+    views = views.select(*VIEW)
+    lost = F.col("session_id").isNull() & F.col("anonymous_id").isNotNull()
+    rebuilt = views.where(lost).distinct().join(found_ids(views), ["anonymous_id", "event_time"], "left")
+    rebuilt = rebuilt.withColumn("session_id", F.col("found")).select(*VIEW, F.col("found").isNotNull().alias("rebuilt"))
+    return views.where(~lost).distinct().withColumn("rebuilt", F.lit(False)).unionByName(rebuilt)

@@ -3,6 +3,7 @@
 import datetime
 import math
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -150,3 +151,15 @@ def test_forecast_of_repeat_orders(spark, medium_dir):
     early = repurchases.customer_orders(sales_jobs.sales_fact_table(spark, medium_dir).where(F.col("updated_at") <= F.lit(cutoff)))
     again = repurchases.forecast(early, cutoff).toPandas().set_index("customer_id").probability
     assert (rows.set_index("customer_id").probability - again).abs().max() < 1e-12
+
+
+def test_a_visit_may_have_very_many_views(spark):
+    """One robot's visit goes on for days; its only session id comes in the middle."""
+    n, start = 300_000, "timestamp_ntz'2024-03-01 00:00:00'"
+    df = spark.range(n).selectExpr(
+        "id AS event_id", "'robot' AS anonymous_id", f"if(id = {n // 2}, 's', null) AS session_id", "null AS member_id", "'web' AS channel",
+        "'home' AS page", f"{start} + make_dt_interval(0, 0, 0, id) AS event_time", f"{start} AS loaded_at",
+    )
+    begun = time.monotonic()
+    assert visits.rebuild_sessions(df).groupBy("session_id").count().collect() == [("s", n)]
+    assert time.monotonic() - begun < 60
