@@ -157,7 +157,7 @@ def test_a_visit_may_have_very_many_views(spark):
     """One robot's visit goes on for days; its only session id comes in the middle."""
     n, start = 300_000, "timestamp_ntz'2024-03-01 00:00:00'"
     df = spark.range(n).selectExpr(
-        "id AS event_id", "'robot' AS anonymous_id", f"if(id = {n // 2}, 's', null) AS session_id", "null AS member_id", "'web' AS channel",
+        "id AS event_id", "'robot' AS anonymous_id", f"if(id = {n // 2}, 's', null) AS session_id", "cast(null AS string) AS member_id", "'web' AS channel",
         "'home' AS page", f"{start} + make_dt_interval(0, 0, 0, id) AS event_time", f"{start} AS loaded_at",
     )
     begun = time.monotonic()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import os
 import tempfile
+import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -133,3 +134,20 @@ def test_sessions_rebuilt_from_a_stream_equal_the_batch(spark, small_dir):
     found = stream_jobs.rebuilt_sessions_stream(spark, source, out)
     batch = funnel_jobs.rebuilt_sessions(spark, small_dir)
     assert found.exceptAll(batch).count() == batch.exceptAll(found).count() == 0 < batch.where("rebuilt").count()
+
+
+def test_sessions_of_a_very_long_visit_are_rebuilt_from_a_stream(spark, tmp_path):
+    """The second file brings the only session id of a visit of days."""
+    n, start = 300_000, "timestamp_ntz'2024-03-01 00:00:00'"
+    views = spark.range(n).selectExpr(
+        "id AS event_id", "'robot' AS anonymous_id", f"if(id = {n - 9}, 's', null) AS session_id", "cast(null AS string) AS member_id", "'web' AS channel",
+        "'home' AS page", f"{start} + make_dt_interval(0, 0, 0, id) AS event_time", f"{start} AS loaded_at",
+    )
+    source, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    for part, session in ((f"event_id < {n // 2}", "robot_1709251200000000"), (f"event_id >= {n // 2}", "s")):
+        views.where(part).write.mode("append").parquet(f"{source}/page_views")
+        begun = time.monotonic()
+        found = stream_jobs.rebuilt_sessions_stream(spark, source, out)
+        assert [row.session_id for row in found.select("session_id").distinct().collect()] == [session]
+        assert time.monotonic() - begun < 60
+    assert found.count() == n
