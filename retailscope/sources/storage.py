@@ -76,12 +76,30 @@ def passing_tables(spark: SparkSession) -> Iterator[None]:
             folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+#: Partitions whose files a task keeps open at a time.
+OPEN_PARTITIONS = 20
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write the rows of a few partitions side by side; they sort whole rows only if there are more."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, OPEN_PARTITIONS)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as parquet to a new location; fails if it already exists."""
     writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        with _unsorted_writes(df.sparkSession):
+            writer.partitionBy(*partition_by).parquet(path)
+    else:
+        writer.parquet(path)
 
 
 def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
