@@ -37,6 +37,9 @@ LINE_COLUMNS = (
 
 NET = MONEY
 
+# Order-to-customer tables up to this size are sent to every task instead of shuffling the lines.
+SMALL_CUSTOMERS_BYTES = 10 * 1024 * 1024
+
 FACT_SCHEMA = StructType([
     StructField("category", StringType()),
     StructField("order_id", StringType()),
@@ -157,8 +160,10 @@ def sales_fact(
     """
     lines = clean_lines(order_lines)
     # Copies are combined map-side; the join then shuffles both sides by order id, where
-    # adaptive execution splits an order id that turns out to be hot.
+    # adaptive execution splits an order id that turns out to be hot. Only the narrow
+    # customer side is held in memory, so the lines need no sort.
     customers = order_customers.select("order_id", "customer_id", "region").distinct()
+    customers = broadcast_if_small(customers.hint("shuffle_hash"), SMALL_CUSTOMERS_BYTES)
     brand_rows = broadcast_if_small(brands.select("sku", "brand").distinct())
     # the id fills in for a missing name first, so a merchant also stored under its id isn't doubled
     names = F.coalesce("merchant_name", "merchant_id").alias("merchant_name")

@@ -5,8 +5,11 @@ from __future__ import annotations
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
+from retailscope.operators import sales
 from retailscope.plans import experiment_jobs, funnel_jobs, marketplace_jobs, sales_jobs
+from retailscope.sources.tables import read_sales_inputs
 
 MODULES = (sales_jobs, marketplace_jobs, funnel_jobs, experiment_jobs)
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -96,3 +99,20 @@ def test_first_shuffle_moves_partial_aggregates(spark, small_dir, capsys, module
     deepest = exchanges[-1]
     below = next(line for line in tree[deepest + 1:] if "Project" not in line and "Filter" not in line)
     assert "HashAggregate" in below, (name, below)
+
+
+def _plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_sales_fact_sorts_no_lines(spark, small_dir, capsys, monkeypatch):
+    monkeypatch.setattr(sales, "broadcast_if_small", lambda df, *limit: df if limit else F.broadcast(df))  # lookup tables stay small
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for large tables
+    try:
+        plan = _plan(sales.sales_fact(**read_sales_inputs(spark, small_dir)), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
