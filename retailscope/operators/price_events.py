@@ -80,8 +80,8 @@ def price_reactions(parsed: DataFrame) -> DataFrame:
     # where one merchant changes its price again and again, the others' latest change is before the first of these
     runs = both.withColumns({"before": F.lag(at).over(order), "alone": alone, "alone_before": F.lag(alone).over(order)})
     begins = F.col("alone").isNull() | ~F.col("alone").eqNullSafe(F.col("alone_before"))
-    runs = runs.withColumn("run", F.sum(begins.cast("int")).over(order))
-    runs = runs.withColumn("before_run", F.first("before").over(Window.partitionBy("sku", "day", "run").orderBy("offered_at")))
+    # all in one order, so that the rows are sorted once
+    runs = runs.withColumn("before_run", F.last(F.when(begins, F.col("before")), ignorenulls=True).over(order))
     runs = runs.withColumn("before_that", F.lag("before_run").over(order)).where("own")
     follower = runs.select("sku", "offered_at", "before", "before_that", "alone_before", F.explode("movers").alias("follower"))
     led = F.when(F.col("alone_before") == F.col("follower.merchant_name"), F.col("before_that")).otherwise(F.col("before"))

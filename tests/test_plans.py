@@ -116,3 +116,9 @@ def test_sales_fact_sorts_no_lines(spark, small_dir, capsys, monkeypatch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_price_reactions_order_the_changes_once(spark, small_dir, capsys):
+    plan = _plan(marketplace_jobs.price_reactions(spark, small_dir), capsys)
+    by_day = [line for line in plan.splitlines() if " Sort [" in line and "sku" in line and "day" in line and "offered_at" in line and "merchant_name" not in line]
+    assert len(by_day) == 1
