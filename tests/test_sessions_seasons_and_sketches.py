@@ -163,3 +163,10 @@ def test_a_visit_may_have_very_many_views(spark):
     begun = time.monotonic()
     assert visits.rebuild_sessions(df).groupBy("session_id").count().collect() == [("s", n)]
     assert time.monotonic() - begun < 60
+
+
+def test_only_visitors_with_lost_ids_are_put_in_order(spark):
+    """Of 10,000 visitors only the first lacks an id; a few others may share its hash."""
+    df = spark.range(30_000).selectExpr("concat('v', id % 10000) AS anonymous_id", "timestamp_ntz'2024-03-01 00:00:00' AS event_time", "if(id = 0, null, concat('s', id)) AS session_id")
+    kept = [row.anonymous_id for row in visits.views_to_order(df).collect()]
+    assert kept.count("v0") == 3 and len(kept) < 30
