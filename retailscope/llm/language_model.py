@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from typing import IO
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailscope.llm.text import kept_table
 from retailscope.llm.tokens import hash_words, mix, small_batches, split_words
-from retailscope.sources.storage import new_run_dir
+from retailscope.sources.storage import new_run_dir, passing_shuffles, passing_tables, write_table
 
 #: Stand for the end of a text, which is a token, and for what comes before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
@@ -38,8 +38,12 @@ ORDER = 3
 #: Bytes of training text for which one file is made of each length of window.
 RANGE_BYTES = 8 << 20
 
-#: Bytes of text whose windows are counted, or looked up, at a time.
+#: What is known of shorter windows is shuffled in so many parts, one after the other, which saves disk.
+PARTS = 3
+
+#: Bytes of text whose windows are counted at a time, and looked up, which takes more memory for each word.
 BATCH_BYTES = 6 << 20
+LOOK_UP_BYTES = 2 << 20
 
 #: Windows are dealt to the files by their last word but one; those of words that are more than one in this many are spread over all files.
 FREQUENT = 4096
@@ -51,8 +55,8 @@ OFTEN = 2
 #: Entries of a file that share the first bits of their hash, on average; the place of each such group is stored.
 GROUP = 16
 
-#: Files that a worker keeps open; others are closed, and their copies removed, when it needs more.
-MAPPED_FILES = 128
+#: Files of a remote store that a worker keeps copies of; others are removed when it needs more.
+NEAR_FILES = 128
 
 #: Added to every count by the baseline, which knows single words only.
 BASE_ADDED = 0.1
@@ -222,18 +226,23 @@ def _look_up(data: np.ndarray, keys: np.ndarray, exact: bool) -> np.ndarray:
     return found
 
 
-@lru_cache(MAPPED_FILES)
-def _mapped(path: str) -> np.ndarray:
-    """The bytes of a file, mapped into memory; one in a remote store is first copied next to the worker."""
+@lru_cache(NEAR_FILES)
+def _near(path: str) -> str | IO[bytes]:
+    """A file to map into memory; one in a remote store is first copied next to the worker."""
     store, at = fs.FileSystem.from_uri(path)
-    if not isinstance(store, fs.LocalFileSystem):
-        copy = tempfile.NamedTemporaryFile()  # goes with the worker
-        with store.open_input_stream(at) as source:
-            while part := source.read(1 << 24):
-                copy.write(part)
-        copy.flush()
-        return np.asarray(np.memmap(copy, np.uint8, "r"))
-    return np.asarray(np.memmap(at, np.uint8, "r"))
+    if isinstance(store, fs.LocalFileSystem):
+        return at
+    copy = tempfile.NamedTemporaryFile()  # goes with the worker
+    with store.open_input_stream(at) as source:
+        while part := source.read(1 << 24):
+            copy.write(part)
+    copy.flush()
+    return copy
+
+
+def _mapped(path: str) -> np.ndarray:
+    """The bytes of a file, mapped into memory for one look-up, so that a worker never holds the whole model."""
+    return np.asarray(np.memmap(_near(path), np.uint8, "r"))
 
 
 def discounts(n: np.ndarray) -> np.ndarray:
@@ -373,11 +382,18 @@ def train(docs: DataFrame, order: int = ORDER) -> WindowModel:
 
         return merge
 
-    found = docs.mapInArrow(distinct_windows, rows)
-    for length in range(order, 0, -1):
-        found = found.groupBy("range").applyInArrow(merged(length), rows)
-    files = kept_table(found.select("range", "length", "path", "tally"), "language_model_files")
-    return _model(files.collect(), order, n, numbers)
+    spark = docs.sparkSession
+    with passing_tables(spark), passing_shuffles(spark):
+        found = docs.mapInArrow(distinct_windows, rows)
+        for length in range(order, 0, -1):
+            # written before the next length is merged, so that the larger shuffle of this one is gone by then
+            parts = 1 if length == order else min(n, PARTS)
+            tables = [new_run_dir(spark, "language_model_windows") for _ in range(parts)]
+            for part, table in enumerate(tables):
+                some = found if parts == 1 else found.where(F.floor(F.col("range") * parts / n) == part)
+                write_table(some.groupBy("range").applyInArrow(merged(length), rows), table)
+            found = spark.read.schema(rows).parquet(*tables)
+        return _model(found.select("range", "length", "path", "tally").collect(), order, n, numbers)
 
 
 def _model(files: list, order: int, n: int, numbers: WordNumbers) -> WindowModel:
@@ -405,7 +421,7 @@ def score_texts(docs: DataFrame, model: WindowModel) -> DataFrame:
     """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", BATCH_BYTES):
+        for batch in small_batches(batches, "text", LOOK_UP_BYTES):
             columns = [batch.column("doc_id"), *map(pa.array, model.score(batch.column("text")))]
             yield pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 

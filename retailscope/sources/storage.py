@@ -16,7 +16,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,17 +81,26 @@ OPEN_PARTITIONS = 20
 
 
 @contextmanager
-def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
-    """Let tasks write the rows of a few partitions side by side; they sort whole rows only if there are more."""
-    name = "spark.sql.maxConcurrentOutputFileWriters"
+def _setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    """Give a setting of the session another value inside this block."""
     before = spark.conf.get(name, None)
-    spark.conf.set(name, OPEN_PARTITIONS)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
+def _unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let tasks write the rows of a few partitions side by side; they sort whole rows only if there are more."""
+    return _setting(spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_PARTITIONS)
+
+
+def passing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark remove the shuffle files of each query begun inside this block as soon as the query ends."""
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as parquet to a new location; fails if it already exists."""
     writer = df.write.mode("errorifexists")

@@ -1,6 +1,7 @@
 """Operators that decide on single texts, against plain-Python versions of their rules."""
 
 import math
+import os
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -240,3 +241,15 @@ def test_frequent_words_are_found_in_every_text(spark):
     docs = documents(spark, [(k, f"word{k} " * 50) for k in range(20)])
     numbers = language_model._word_numbers(docs, 7000)
     assert (len(numbers.words), numbers.n_frequent) == (21, 21)  # and the start of a text
+
+
+def test_training_leaves_only_the_model(spark, monkeypatch):
+    """The windows written on the way are gone afterwards, and so are the files of each shuffle."""
+    monkeypatch.setattr(language_model, "RANGE_BYTES", 5_000)
+    freed = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, written = spark.conf.get(freed), []
+    write = language_model.write_table
+    monkeypatch.setattr(language_model, "write_table", lambda df, path: (written.append((path, spark.conf.get(freed))), write(df, path)))
+    model = language_model.train(documents(spark))
+    assert len(written) == 7 and all(value == "true" and not os.path.exists(path) for path, value in written)
+    assert all(map(os.path.exists, model.files.values())) and spark.conf.get(freed) == before
