@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HORIZON_DAYS = 90
@@ -22,33 +22,43 @@ def customer_orders(fact: DataFrame) -> DataFrame:
     return known.groupBy("customer_id", "order_id").agg(F.min("updated_at").alias("ordered_at"))
 
 
-def _customers(orders: DataFrame, until: datetime.datetime) -> DataFrame:
-    """Customers with an order up to a time, the ``days`` since their last one, and their ``class`` then."""
-    seen = orders.where(F.col("ordered_at") <= F.lit(until)).groupBy("customer_id").agg(F.max("ordered_at").alias("last"))
-    days = F.timestamp_diff("SECOND", "last", F.lit(until)) / 86400
-    return seen.select("customer_id", days.alias("days"), sum((days > end).cast("int") for end in DAYS).alias("class"))
+def last_orders(orders: DataFrame, **times: datetime.datetime) -> DataFrame:
+    """The last order of each customer up to each of these times, in a column of its name; null if there is none."""
+    last = [F.max(F.when(F.col("ordered_at") <= F.lit(time), F.col("ordered_at"))).alias(name) for name, time in times.items()]
+    return orders.groupBy("customer_id").agg(*last)
 
 
-def with_outcome(customers: DataFrame, orders: DataFrame, since: datetime.datetime, until: datetime.datetime) -> DataFrame:
-    """Whether the customers ``bought`` after ``since``, up to ``until``."""
-    later = orders.where((F.col("ordered_at") > F.lit(since)) & (F.col("ordered_at") <= F.lit(until))).select("customer_id").distinct()
-    return customers.join(later.withColumn("bought", F.lit(True)), "customer_id", "left").fillna(False, ["bought"])
+def _days(last: str, until: datetime.datetime) -> Column:
+    """Days from a last order to a time."""
+    return F.timestamp_diff("SECOND", last, F.lit(until)) / 86400
 
 
-def forecast(orders: DataFrame, now: datetime.datetime) -> DataFrame:
-    """The ``probability`` that each customer known at ``now`` orders within ``HORIZON_DAYS``; later orders take no part.
+def _class(days: Column) -> Column:
+    """The class of a customer whose last order was so many days ago."""
+    return sum((days > end).cast("int") for end in DAYS)
+
+
+def with_probability(customers: DataFrame, last: str, earlier: str, now: datetime.datetime) -> DataFrame:
+    """Add the ``probability`` that a customer known at ``now`` orders within ``HORIZON_DAYS``, and drop the others.
 
-    The customers of ``HORIZON_DAYS`` before are classed in the same way, and the
-    share of each class that has ordered since is the forecast, but never more
-    than that of a class with later orders. So the customers with the latest
-    orders come first, also within a class.
+    The columns ``last`` and ``earlier`` hold the customer's last order up to
+    ``now`` and up to ``HORIZON_DAYS`` before. The customers of that time are
+    classed in the same way, and the share of each class that has ordered since
+    is the forecast, but never more than that of a class with later orders. So
+    the customers with the latest orders come first, also within a class.
     """
     before = now - datetime.timedelta(days=HORIZON_DAYS)
-    past = with_outcome(_customers(orders, before), orders, before, now)
-    classes = orders.sparkSession.range(len(DAYS) + 1).select(F.col("id").cast("int").alias("class"))
+    past = customers.where(F.col(earlier).isNotNull()).select(_class(_days(earlier, before)).alias("class"), (F.col(last) > F.lit(before)).alias("bought"))
+    classes = customers.sparkSession.range(len(DAYS) + 1).select(F.col("id").cast("int").alias("class"))
     rates = classes.join(past.groupBy("class").agg(F.count("*").alias("n"), F.count_if("bought").alias("bought")), "class", "left").fillna(0)
     every = F.coalesce(F.try_divide(F.sum("bought").over(Window.partitionBy()), F.sum("n").over(Window.partitionBy())), F.lit(0.5))
     rates = rates.select("class", ((F.col("bought") + SMOOTHING * every) / (F.col("n") + SMOOTHING)).alias("rate"))
     rates = rates.select("class", F.min("rate").over(Window.orderBy("class")).alias("rate"))  # a row for each class
-    known = _customers(orders, now).join(F.broadcast(rates), "class")
-    return known.select("customer_id", (0.999 * F.col("rate") + 0.001 / (1 + F.col("days"))).alias("probability"))
+    known = customers.where(F.col(last).isNotNull()).withColumn("class", _class(_days(last, now))).join(F.broadcast(rates), "class")
+    return known.select(*customers.columns, (0.999 * F.col("rate") + 0.001 / (1 + _days(last, now))).alias("probability"))
+
+
+def forecast(orders: DataFrame, now: datetime.datetime) -> DataFrame:
+    """The ``probability`` that each customer known at ``now`` orders within ``HORIZON_DAYS``; later orders take no part."""
+    customers = last_orders(orders, last=now, earlier=now - datetime.timedelta(days=HORIZON_DAYS))
+    return with_probability(customers, "last", "earlier", now).select("customer_id", "probability")

@@ -161,10 +161,11 @@ def sales_fact(
     lines = clean_lines(order_lines)
     # Copies are combined map-side; the join then shuffles both sides by order id, where
     # adaptive execution splits an order id that turns out to be hot. Only the narrow
-    # customer side is held in memory, so the lines need no sort.
+    # customer side is held in memory, so the lines need no sort. The same goes for brands
+    # that are too many to broadcast.
     customers = order_customers.select("order_id", "customer_id", "region").distinct()
     customers = broadcast_if_small(customers.hint("shuffle_hash"), SMALL_CUSTOMERS_BYTES)
-    brand_rows = broadcast_if_small(brands.select("sku", "brand").distinct())
+    brand_rows = broadcast_if_small(brands.select("sku", "brand").distinct().hint("shuffle_hash"))
     # the id fills in for a missing name first, so a merchant also stored under its id isn't doubled
     names = F.coalesce("merchant_name", "merchant_id").alias("merchant_name")
     merchant_rows = broadcast_if_small(merchants.select("merchant_id", names).distinct())

@@ -80,7 +80,7 @@ def refresh_fact(spark: SparkSession, source_dir: str, folder: str) -> DataFrame
             lines = lines.where((F.col("updated_at") >= f"{min(years):04d}-01-01") & (F.col("updated_at") < f"{max(years) + 1:04d}-01-01"))
         inputs["order_lines"] = lines
     if years is None or years:
-        write_table(sales_fact(**inputs), f"{folder}/rows/run={run}", partition_by=("year",))
+        write_table(sales_fact(**inputs), f"{folder}/rows/run={run}", partition_by=("year",), compression="zstd")
         written = {part: run for part in folder_names(spark, f"{folder}/rows/run={run}") if part.startswith("year=")}
         parts = (parts if grown else {}) | written
     if added["order_lines"]:

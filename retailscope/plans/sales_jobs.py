@@ -57,7 +57,7 @@ def build_sales_fact(
     write_table(invalid_lines(inputs["order_lines"]), quarantine_path)
     fact = sales_fact(inputs["order_lines"], repaired, inputs["brands"], inputs["merchants"], inputs["item_categories"])
     fact_path = f"{out_dir}/{FACT_DIR}"
-    write_table(fact, fact_path, partition_by=("year",))
+    write_table(fact, fact_path, partition_by=("year",), compression="zstd")
     return {"fact": fact_path, "quarantine": quarantine_path, "order_customers": repaired_path}
 
 
@@ -313,12 +313,18 @@ def category_customer_overlap(spark: SparkSession, source_dir: str, first_month:
 
 def repurchase_forecast(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test the forecast of repeat orders on the last 90 days, and write the one for the 90 days to come."""
-    orders_dir = new_run_dir(spark, "customer_orders")
-    write_table(repurchases.customer_orders(sales_fact_table(spark, source_dir)), orders_dir)
+    orders_dir, customers_dir = new_run_dir(spark, "customer_orders"), new_run_dir(spark, "last_orders")
+    orders = repurchases.customer_orders(sales_fact_table(spark, source_dir)).select("customer_id", "ordered_at")
+    write_table(orders, orders_dir, compression="zstd")
     orders = spark.read.parquet(orders_dir)
     latest = orders.agg(F.max("ordered_at")).first()[0]
     if latest is None:
         return spark.createDataFrame([], "customer_id string, bought boolean, probability double")
-    write_table(repurchases.forecast(orders, latest), out_dir or new_run_dir(spark, "repurchase_forecast"))
     cutoff = latest - timedelta(days=repurchases.HORIZON_DAYS)
-    return repurchases.with_outcome(repurchases.forecast(orders, cutoff), orders, cutoff, latest).select("customer_id", "bought", "probability")
+    before = cutoff - timedelta(days=repurchases.HORIZON_DAYS)
+    write_table(repurchases.last_orders(orders, latest=latest, cutoff=cutoff, before=before), customers_dir)  # read for both forecasts
+    customers = spark.read.parquet(customers_dir)
+    coming = repurchases.with_probability(customers, "latest", "cutoff", latest).select("customer_id", "probability")
+    write_table(coming, out_dir or new_run_dir(spark, "repurchase_forecast"))
+    tested = repurchases.with_probability(customers, "cutoff", "before", cutoff)
+    return tested.select("customer_id", (F.col("latest") > F.lit(cutoff)).alias("bought"), "probability")

@@ -101,9 +101,14 @@ def passing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write ``df`` as parquet to a new location; fails if it already exists."""
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), compression: str | None = None) -> None:
+    """Write ``df`` as parquet to a new location; fails if it already exists.
+
+    ``compression`` names a codec other than the session's; ``zstd`` suits tables full of ids.
+    """
     writer = df.write.mode("errorifexists")
+    if compression:
+        writer = writer.option("compression", compression)
     if partition_by:
         with _unsorted_writes(df.sparkSession):
             writer.partitionBy(*partition_by).parquet(path)

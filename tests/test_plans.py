@@ -118,6 +118,23 @@ def test_sales_fact_sorts_no_lines(spark, small_dir, capsys, monkeypatch):
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
 
 
+def test_sales_fact_sorts_no_lines_for_many_brands(spark, small_dir, capsys, monkeypatch):
+    monkeypatch.setattr(sales, "broadcast_if_small", lambda df, *limit: df if limit or "sku" in df.columns else F.broadcast(df))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for large tables
+    try:
+        plan = _plan(sales.sales_fact(**read_sales_inputs(spark, small_dir)), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan
+
+
+def test_forecast_groups_the_orders_by_customer_once(spark, small_dir, capsys):
+    """Both forecasts read the stored last orders, so neither shuffles customers again."""
+    plan = _plan(sales_jobs.repurchase_forecast(spark, small_dir), capsys)
+    assert "hashpartitioning(class" in plan and "hashpartitioning(customer_id" not in plan
+
+
 def test_price_reactions_order_the_changes_once(spark, small_dir, capsys):
     plan = _plan(marketplace_jobs.price_reactions(spark, small_dir), capsys)
     by_day = [line for line in plan.splitlines() if " Sort [" in line and "sku" in line and "day" in line and "offered_at" in line and "merchant_name" not in line]

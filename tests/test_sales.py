@@ -50,6 +50,12 @@ def test_small_fact_rules(spark):
     assert {r.year_month_text for r in fact} == {"2019-01"}
 
 
+def test_fact_is_stored_compactly(spark, small_dir):
+    """Most of the fact is ids, which the default codec leaves as long as they are."""
+    files = sales_jobs.sales_fact_table(spark, small_dir).inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
 def test_customer_reports_agree(spark, medium_dir):
     fact = sales_jobs.sales_fact_table(spark, medium_dir)
     split = {r.customer_type: r.customer_count for r in customers.new_vs_existing_customers(fact).collect()}

@@ -153,6 +153,13 @@ def test_forecast_of_repeat_orders(spark, medium_dir):
     assert (rows.set_index("customer_id").probability - again).abs().max() < 1e-12
 
 
+def test_last_orders_up_to_several_times(spark):
+    day = [datetime.datetime(2020, 1, d) for d in range(1, 6)]
+    orders = spark.createDataFrame([("a", day[0]), ("a", day[2]), ("a", day[4]), ("b", day[3]), ("c", None)], "customer_id string, ordered_at timestamp_ntz")
+    found = {row.customer_id: (row.late, row.early) for row in repurchases.last_orders(orders, late=day[3], early=day[2]).collect()}
+    assert found == {"a": (day[2], day[2]), "b": (day[3], None), "c": (None, None)}
+
+
 def test_a_visit_may_have_very_many_views(spark):
     """One robot's visit goes on for days; its only session id comes in the middle."""
     n, start = 300_000, "timestamp_ntz'2024-03-01 00:00:00'"
